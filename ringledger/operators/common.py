@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a lookup table that may be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
                    columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
@@ -24,10 +20,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
         *keys, *[F.col("_best")[c].alias(c) for c in columns])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup side only after checking its size; otherwise leave the join to AQE."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+def lookup_side(df: DataFrame) -> DataFrame:
+    """The small side of a lookup join, left to the planner's size check.
+
+    Spark broadcasts a join side only when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks that with the
+    runtime size of a shuffled side. Dimension tables fall under it; if one ever grows past it,
+    the join turns into a shuffle join instead of an oversized broadcast.
+    """
     return df
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.common import bounded_broadcast
+from ringledger.operators.common import lookup_side
 
 # Each dimension: table name, id column, name column (the value the feeds carry).
 DIMENSIONS = {
@@ -54,7 +54,7 @@ def resolve_names(df: DataFrame, lookups: dict[str, tuple[DataFrame, str]]) -> D
     """
     out = df
     for id_out, (lookup, name_col) in lookups.items():
-        side = bounded_broadcast(lookup.select(F.col("name").alias(f"_{id_out}_name"),
+        side = lookup_side(lookup.select(F.col("name").alias(f"_{id_out}_name"),
                                                F.col("id").alias(id_out)))
         out = out.join(side, out[name_col] == side[f"_{id_out}_name"], "left").drop(f"_{id_out}_name")
     return out
@@ -115,8 +115,8 @@ def dimension_miss_report(feed_lines: DataFrame, support_areas: DataFrame, custo
         elsewhere = dim.where((F.col("active_flag") == 1) & (F.col("source_id") != source_id)
                               | (F.col("active_flag") != 1) & (F.col("source_id") == source_id)) \
             .select(F.col(name_col).alias("value"), F.lit(True).alias("known_elsewhere")).distinct()
-        missed = values.join(bounded_broadcast(here), "value", "left_anti")
-        parts.append(missed.join(bounded_broadcast(elsewhere), "value", "left").select(
+        missed = values.join(lookup_side(here), "value", "left_anti")
+        parts.append(missed.join(lookup_side(elsewhere), "value", "left").select(
             F.lit(dim_name).alias("dimension"), "value",
             F.col("line_count").cast("bigint").alias("line_count"),
             F.coalesce("known_elsewhere", F.lit(False)).alias("known_elsewhere")))

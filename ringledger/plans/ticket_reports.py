@@ -128,3 +128,34 @@ def surrogate_key_assignment(spark: SparkSession, tables: str) -> DataFrame:
     changed = loading.changed_facts(batch_for(spark, tables).conformed_all)
     return keys.assign_dense_ids(changed.select("source_system_identifier"), int(top), "csd_id") \
         .select("source_system_identifier", "csd_id")
+
+
+def ticket_csv_export(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Write each delivery's distinct lines back out as quoted pipe-delimited CSV and read them back."""
+    from ringledger.session import scratch_path
+    from ringledger.sources.ticket_files import scan_deliveries, write_deliveries
+    feed = tickets.feed_file_lines(_lines(spark, tables), FEED.source_name)
+    folder = folder or scratch_path(spark, "deliveries")
+    write_deliveries(feed, folder)
+    back = scan_deliveries(spark, folder, FEED.source_name)
+    return back.select("file_name", F.col("row_pos").alias("line_no"), *tickets.TICKET_FIELDS)
+
+
+def active_dimensions(spark: SparkSession, tables: str) -> DataFrame:
+    return dimensions.active_dimensions(read_table(spark, tables, "support_areas"),
+                                        read_table(spark, tables, "customer_types"),
+                                        read_table(spark, tables, "agents"))
+
+
+def source_resolution(spark: SparkSession, tables: str, name: str = FEED.source_name) -> DataFrame:
+    """The active source of that name; an error when there is none, never an empty result."""
+    sources = read_table(spark, tables, "feed_sources")
+    dimensions.source_id_of(sources, name)
+    return dimensions.resolve_source(sources, name)
+
+
+def allowed_values(spark: SparkSession, tables: str) -> DataFrame:
+    return dimensions.allowed_values(read_table(spark, tables, "feed_sources"),
+                                     read_table(spark, tables, "support_areas"),
+                                     read_table(spark, tables, "customer_types"),
+                                     read_table(spark, tables, "agents"))

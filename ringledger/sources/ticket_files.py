@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,7 +45,8 @@ def scan_deliveries(spark: SparkSession, folder: str, source_name: str,
     name_rx = r"(?:^|/)(?:file_name=)?([0-9]+_" + re.escape(source_name) + r"_Data_[^/]*\.csv)(?:/|$)"
     raw = (spark.read.schema(_csv_schema())
            .options(sep="|", header="true", quote='"', escape='"', mode="PERMISSIVE",
-                    recursiveFileLookup="true")
+                    recursiveFileLookup="true", ignoreLeadingWhiteSpace="false",
+                    ignoreTrailingWhiteSpace="false")
            .csv(folder))
     path = F.col("_metadata.file_path")
     delivery = F.regexp_extract(path, name_rx, 1)
@@ -64,8 +65,8 @@ def scan_deliveries(spark: SparkSession, folder: str, source_name: str,
     splits = (lines.groupBy("file_name", "_path", "_block")
               .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = F.sum("_n").over(
-        F.Window.partitionBy("file_name").orderBy("_path", "_block")
-        .rowsBetween(F.Window.unboundedPreceding, -1))
+        Window.partitionBy("file_name").orderBy("_path", "_block")
+        .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.select("file_name", "_path", "_block", "_first",
                            F.coalesce(earlier, F.lit(0)).alias("_before"))
     numbered = lines.join(splits, ["file_name", "_path", "_block"])
@@ -88,5 +89,6 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
     (ordered.select("file_name", *[F.col(f).alias(f.upper()) for f in TICKET_FIELDS])
      .write.mode("errorifexists").partitionBy("file_name")
      .options(sep="|", header="true", quote='"', escape='"', quoteAll="true",
-              emptyValue='""', nullValue="")
+              emptyValue='""', nullValue="", ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false")
      .csv(folder))
