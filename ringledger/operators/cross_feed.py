@@ -16,8 +16,10 @@ from ringledger.operators.common import lookup_side
 
 
 def ticket_records(lines: DataFrame, source_name: str, source_id: int) -> DataFrame:
-    scan = tickets.ticket_file_scan(lines, source_name)
-    latest = tickets.dedup_latest(tickets.clean_tickets(scan))
+    raw = tickets.feed_lines_with_copies(lines, source_name)
+    scan = raw.select("file_number", "file_name", "row_pos",
+                      tickets.strict_int("ticket_identifier").alias("ticket_identifier"), *tickets.TICKET_ATTRIBUTES)
+    latest = tickets.dedup_latest(tickets.clean_tickets(scan), f"{source_name} - ")
     return latest.select(F.lit(source_id).cast("bigint").alias("source_id"),
                          F.to_date("interaction_date").alias("contact_day"),
                          F.col("agent_name").alias("agent_code"))

@@ -19,15 +19,22 @@ from ringledger.sources.ticket_files import file_number
 CALL_TIME_LAYOUT = "MMddyyyyHHmmss"
 
 
+def feed_lines_with_copies(lines: DataFrame, source_name: str) -> DataFrame:
+    """Lines of the source's delivery files with ``file_number``, captured copies included.
+
+    Steps that keep one line per ticket need no separate distinct: copies are identical rows,
+    so the per-ticket reduction collapses them for free and the largest table is shuffled once.
+    """
+    number = file_number(F.col("file_name"), source_name)
+    return lines.withColumn("file_number", number).where(F.col("file_number").isNotNull())
+
+
 def feed_file_lines(lines: DataFrame, source_name: str) -> DataFrame:
     """Distinct lines of the source's delivery files, with ``file_number``; other names are not read.
 
     Copies of a captured line share (file_name, row_pos), so the key alone identifies a line.
     """
-    number = file_number(F.col("file_name"), source_name)
-    return (lines.withColumn("file_number", number)
-            .where(F.col("file_number").isNotNull())
-            .dropDuplicates(["file_name", "row_pos"]))
+    return feed_lines_with_copies(lines, source_name).dropDuplicates(["file_name", "row_pos"])
 
 
 def ticket_file_scan(lines: DataFrame, source_name: str) -> DataFrame:
@@ -161,16 +168,21 @@ CLEAN_COLUMNS = ["file_number", "file_name", "row_pos", "ticket_identifier", "su
                  "resolution_category", "rating", "interaction_date", "customer_rating"]
 
 
-def dedup_latest(cleaned: DataFrame) -> DataFrame:
-    """One line per ticket id: the last to arrive (file number, then position, then file name)."""
-    keyed = cleaned.where(F.col("ticket_identifier").isNotNull())
-    latest = latest_per_key(keyed, ["ticket_identifier"], ["file_number", "row_pos", "file_name"],
-                            [c for c in CLEAN_COLUMNS if c != "ticket_identifier"])
-    return latest.select(*CLEAN_COLUMNS)
+def dedup_latest(cleaned: DataFrame, key_prefix: str) -> DataFrame:
+    """One line per ticket id: the last to arrive (file number, then position, then file name).
+
+    The reduction is keyed by the business key (one-to-one with the id), so its output is already
+    partitioned the way the history join needs it and that join shuffles only the history side.
+    A ticket with a huge number of lines is reduced map-side before the shuffle.
+    """
+    keyed = (cleaned.where(F.col("ticket_identifier").isNotNull())
+             .withColumn("source_system_identifier", business_key(key_prefix, F.col("ticket_identifier"))))
+    latest = latest_per_key(keyed, ["source_system_identifier"], ["file_number", "row_pos", "file_name"],
+                            CLEAN_COLUMNS)
+    return latest.select(*CLEAN_COLUMNS, "source_system_identifier")
 
 
-def ticket_row_hash(deduped: DataFrame, key_prefix: str) -> DataFrame:
-    """Business key and change-detection hash of the cleaned feed values of each ticket."""
+def ticket_row_hash(deduped: DataFrame) -> DataFrame:
+    """The change-detection hash of the cleaned feed values of each deduplicated ticket."""
     hashed = row_hash(*[F.col(c) for c in TICKET_FIELDS])
-    return deduped.select("*", business_key(key_prefix, F.col("ticket_identifier"))
-                          .alias("source_system_identifier"), hashed.alias("source_hash_key"))
+    return deduped.withColumn("source_hash_key", hashed)

@@ -70,14 +70,15 @@ class Batch:
 def plan_batch(lines: DataFrame, facts: DataFrame, support_areas: DataFrame, customer_types: DataFrame,
                agents: DataFrame, feed: TicketFeed, source_id: int, mark: int) -> Batch:
     """Plan every step of a load over the delivery lines above ``mark`` (nothing runs yet)."""
-    feed_lines = tickets.feed_file_lines(lines, feed.source_name).where(F.col("file_number") > F.lit(mark))
+    all_lines = tickets.feed_lines_with_copies(lines, feed.source_name).where(F.col("file_number") > F.lit(mark))
+    feed_lines = all_lines.dropDuplicates(["file_name", "row_pos"])
     rejects = tickets.quarantine_rejects(feed_lines)
-    scan = feed_lines.select("file_number", "file_name", "row_pos",
+    scan = all_lines.select("file_number", "file_name", "row_pos",
                              tickets.strict_int("ticket_identifier").alias("ticket_identifier"),
                              *tickets.TICKET_ATTRIBUTES)
     cleaned = tickets.clean_tickets(scan)
-    deduped = tickets.dedup_latest(cleaned)
-    hashed = tickets.ticket_row_hash(deduped, feed.key_prefix)
+    deduped = tickets.dedup_latest(cleaned, feed.key_prefix)
+    hashed = tickets.ticket_row_hash(deduped)
     routed = loading.route_changes(hashed, facts, source_id)
     lookups = dimensions.ticket_lookups(support_areas, customer_types, agents, source_id)
     conformed_all = loading.conform_tickets(routed, lookups, source_id)
@@ -102,17 +103,26 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
 
     ``only_files`` restricts the load to the named new files (one backfill step).
     ``interrupt_after`` ("audit_open" or "fact_write") stops the run there, as a crash would.
+    The audit table and the source registry are small control tables: they are read once into
+    the driver, and every decision about the run is taken from those rows.
     """
     feed = feed or TicketFeed()
     wh = Warehouse(spark, tables, warehouse_root)
-    sources = wh.sources()
-    source_id = dimensions.source_id_of(sources, feed.source_name)
-    runs = wh.load_runs()
-    done = runs.where((F.col("dag_id") == run_id) & (F.col("load_status") == "SUCCESS")).limit(1).collect()
-    if done:
-        return LoadResult("already_loaded", int(done[0]["data_load_id"]))
-
-    mark = source_mark(sources, feed.source_name)
+    run_schema = wh.load_runs().select(*audit.LOAD_RUN_COLUMNS).schema
+    runs = wh.load_runs().collect()
+    for r in runs:
+        if r["dag_id"] == run_id and r["load_status"] == "SUCCESS":
+            return LoadResult("already_loaded", int(r["data_load_id"]))
+    sources = wh.sources(runs)
+    source_rows = sources.collect()
+    matches = [r for r in source_rows if r["source_name"] is not None
+               and r["source_name"].upper() == feed.source_name.upper()]
+    active = sorted((r for r in matches if r["active_flag"] == 1), key=lambda r: r["source_id"])
+    if not active:
+        raise LookupError(f"no active source named {feed.source_name!r}")
+    source_id = int(active[0]["source_id"])
+    mark = max((int(r["last_loaded_record_id"] or 0) for r in matches), default=0)
+
     lines = lines if lines is not None else read_table(spark, tables, "ticket_lines")
     if only_files is not None:
         lines = lines.where(F.col("file_name").isin(*only_files))
@@ -121,13 +131,11 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
         return LoadResult("no_new_files")
     highest = max(int(r["file_number"]) for r in files)
 
-    started = clock()
-    opened = audit.audit_open(runs.select(*audit.LOAD_RUN_COLUMNS), run_id, started) \
-        .where(F.col("dag_id") == run_id).first()
+    local_runs = spark.createDataFrame([[r[c] for c in audit.LOAD_RUN_COLUMNS] for r in runs], run_schema)
+    opened = audit.audit_open(local_runs, run_id, clock()).where(F.col("dag_id") == run_id).first()
     load_id = int(opened["data_load_id"])
-    newest = runs.agg(F.max("data_load_id").alias("m")).first()["m"]
-    if newest is not None and load_id < int(newest) and opened["load_status"] == "RUNNING" \
-            and runs.where(F.col("data_load_id") > load_id).where(F.col("load_status") == "SUCCESS").limit(1).count():
+    newer = [r for r in runs if r["data_load_id"] > load_id and r["load_status"] == "SUCCESS"]
+    if newer:
         raise RuntimeError(f"run {run_id!r} is no longer the newest load; retry it under a new run id")
     event = opened.asDict()
     event.update(source_id=source_id, highest_file_id=None, attempt=None)
@@ -135,8 +143,9 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
     if interrupt_after == "audit_open":
         raise InterruptedLoad("stopped after opening the audit row")
 
+    opened_row = spark.createDataFrame([[opened[c] for c in audit.LOAD_RUN_COLUMNS]], run_schema)
     try:
-        facts = wh.facts()
+        facts = wh.facts(runs)
         batch = plan_batch(lines, facts, read_table(spark, tables, "support_areas"),
                            read_table(spark, tables, "customer_types"),
                            read_table(spark, tables, "agents"), feed, source_id, mark)
@@ -155,15 +164,13 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
         attempt = wh.write_changes(versions.unionByName(closing_rows), load_id)
         if interrupt_after == "fact_write":
             raise InterruptedLoad("stopped after the fact write")
-        closed = audit.audit_close(spark.createDataFrame([opened], runs.select(*audit.LOAD_RUN_COLUMNS).schema),
-                                   metrics, clock(), "SUCCESS").first().asDict()
+        closed = audit.audit_close(opened_row, metrics, clock(), "SUCCESS").first().asDict()
         closed.update(source_id=source_id, highest_file_id=highest, attempt=attempt)
         wh.write_event(closed)
     except InterruptedLoad:
         raise
     except Exception:
-        failed = audit.audit_close(spark.createDataFrame([opened], runs.select(*audit.LOAD_RUN_COLUMNS).schema),
-                                   None, clock(), "FAILED").first().asDict()
+        failed = audit.audit_close(opened_row, None, clock(), "FAILED").first().asDict()
         failed.update(source_id=source_id, highest_file_id=None, attempt=None)
         wh.write_event(failed)
         raise

@@ -66,7 +66,7 @@ def ticket_clean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ticket_dedup_latest(spark: SparkSession, tables: str) -> DataFrame:
-    return batch_for(spark, tables).deduped
+    return batch_for(spark, tables).deduped.select(*tickets.CLEAN_COLUMNS)
 
 
 def ticket_row_hash(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,26 +67,20 @@ class Warehouse:
         ordered = [values.get(name) for name in AUDIT_EVENT_SCHEMA.fieldNames()]
         self.spark.createDataFrame([ordered], AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.audit_path)
 
-    def committed_attempts(self) -> list[tuple[int, str]]:
-        """(load id, attempt) of every SUCCESS load; one row per load, a small control list."""
-        rows = (self.load_runs().where((F.col("load_status") == "SUCCESS") & F.col("attempt").isNotNull())
-                .select("data_load_id", "attempt").collect())
-        return [(int(r["data_load_id"]), r["attempt"]) for r in rows]
-
     # -- facts ---------------------------------------------------------------------------
     def attempt_path(self, load_id: int, attempt: str) -> str:
         return f"{self.changes_path}/load={load_id}/attempt={attempt}"
 
-    def committed_changes(self) -> DataFrame | None:
-        paths = [self.attempt_path(n, a) for n, a in self.committed_attempts()]
+    def committed_changes(self, runs: list | None = None) -> DataFrame | None:
+        paths = [self.attempt_path(n, a) for n, a in self.committed_attempts(runs)]
         if not paths:
             return None
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
 
-    def facts(self) -> DataFrame:
+    def facts(self, runs: list | None = None) -> DataFrame:
         """The fact table as committed loads left it: base and new versions, closings applied."""
         base = read_table(self.spark, self.base, "interaction_versions", FACT_COLUMNS)
-        changes = self.committed_changes()
+        changes = self.committed_changes(runs)
         if changes is None:
             return base
         versions = base.unionByName(changes.where(F.col("change") == "version").select(*FACT_COLUMNS))
@@ -99,18 +93,35 @@ class Warehouse:
             else F.when(closed, F.col("_closed_at")).otherwise(F.col(c)).alias(c) if c == "end_date"
             else F.col(c) for c in FACT_COLUMNS])
 
-    def sources(self) -> DataFrame:
-        """The source registry with each source's mark raised to its highest committed file."""
+    def sources(self, runs: list | None = None) -> DataFrame:
+        """The source registry with each source's mark raised to its highest committed file.
+
+        ``runs`` may pass already collected audit rows (a small control table) to avoid a re-read.
+        """
         base = read_table(self.spark, self.base, "feed_sources")
-        marks = (self.load_runs().where((F.col("load_status") == "SUCCESS")
-                                        & F.col("highest_file_id").isNotNull())
-                 .groupBy("source_id").agg(F.max("highest_file_id").alias("_loaded")))
+        if runs is None:
+            runs = self.load_runs().collect()
+        loaded: dict[int, int] = {}
+        for r in runs:
+            if r["load_status"] == "SUCCESS" and r["highest_file_id"] is not None and r["source_id"] is not None:
+                sid = int(r["source_id"])
+                loaded[sid] = max(loaded.get(sid, 0), int(r["highest_file_id"]))
+        if not loaded:
+            return base
+        marks = self.spark.createDataFrame(list(loaded.items()), "source_id long, _loaded long")
         joined = base.join(F.broadcast(marks), "source_id", "left")
         mark = F.when(F.col("_loaded").isNull(), F.col("last_loaded_record_id")).otherwise(
             F.greatest(F.coalesce("last_loaded_record_id", F.lit(0)), F.col("_loaded")))
         return joined.select(*[mark.cast("bigint").alias(c) if c == "last_loaded_record_id" else F.col(c)
                                for c in base.columns])
 
+    def committed_attempts(self, runs: list | None = None) -> list[tuple[int, str]]:
+        """(load id, attempt) of every SUCCESS load; one row per load, a small control list."""
+        if runs is None:
+            runs = self.load_runs().where(F.col("load_status") == "SUCCESS").collect()
+        return [(int(r["data_load_id"]), r["attempt"]) for r in runs
+                if r["load_status"] == "SUCCESS" and r["attempt"] is not None]
+
     def write_changes(self, changes: DataFrame, load_id: int) -> str:
         attempt = uuid.uuid4().hex[:16]
         changes.select(*CHANGE_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
