@@ -15,14 +15,26 @@ from pyspark.sql import functions as F
 from ringledger.session import checkpoint_root
 
 
-def assign_dense_ids(df: DataFrame, start: int, id_col: str) -> DataFrame:
+def assign_dense_ids(df: DataFrame, start: int, id_col: str, group: str | None = None) -> DataFrame:
+    """Keys start+1 .. start+n; with ``group``, all rows of a lower group value get lower keys.
+
+    With a group, each partition is first sorted by it (a local sort, no shuffle), so a group's
+    rows are consecutive inside every partition and the count table is per (group, partition).
+    """
     checkpoint_root(df.sparkSession)
-    staged = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    source = df.sortWithinPartitions(group) if group else df
+    staged = source.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
-    counts = staged.groupBy(part.alias("_part")).agg(
+    gcols = [group] if group else []
+    counts = staged.groupBy(*gcols, part.alias("_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
-    joined = staged.join(F.broadcast(offsets), part == F.col("_part"))
+    # One row per (group, partition): small enough for a single ordered window and a broadcast.
+    before = F.sum("_n").over(Window.orderBy(*gcols, "_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*gcols, "_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    cond = part == F.col("_part")
+    if group:
+        offsets = offsets.withColumnRenamed(group, "_grp")
+        cond = cond & (F.col(group) == F.col("_grp"))
+    joined = staged.join(F.broadcast(offsets), cond)
     key = F.lit(int(start)) + F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
     return joined.select(key.cast("bigint").alias(id_col), *df.columns)

@@ -47,8 +47,11 @@ def validity_flag() -> F.Column:
     return ok.cast("int")
 
 
-def conform_tickets(routed: DataFrame, lookups: dict, source_id: int) -> DataFrame:
-    """Fact rows of every routed ticket (duplicates included, for counting) with the validity flag."""
+def conform_tickets(routed: DataFrame, lookups: dict, source_id: int, keep: list[str] = ()) -> DataFrame:
+    """Fact rows of every routed ticket (duplicates included, for counting) with the validity flag.
+
+    ``keep`` names extra columns of ``routed`` to carry through (such as a load step).
+    """
     resolved = resolve_names(routed, lookups)
     conformed = resolved.select(
         F.lit(source_id).cast("bigint").alias("source_id"),
@@ -68,6 +71,7 @@ def conform_tickets(routed: DataFrame, lookups: dict, source_id: int) -> DataFra
         "source_hash_key",
         "router_group",
         "historic_csd_id",
+        *keep,
     )
     return conformed.withColumn("is_valid_data", validity_flag())
 

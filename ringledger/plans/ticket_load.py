@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.operators import audit, dimensions, keys, loading, tickets
+from ringledger.operators.common import latest_per_key
 from ringledger.operators.history import close_versions, open_end
 from ringledger.plans.warehouse import Warehouse
 from ringledger.schemas import FACT_COLUMNS, LOAD_COUNT_COLUMNS
@@ -178,22 +179,138 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
 
 
 def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: TicketFeed | None = None,
-                 lines: DataFrame | None = None) -> list[LoadResult]:
-    """Load every new file as its own run, in file-number order.
+                 lines: DataFrame | None = None, clock=None) -> list[LoadResult]:
+    """Replay every new file as its own load, in file-number order, computed in one pass.
 
-    Step k runs as ``backfill__<file number>`` with load time the latest modification time seen
-    so far, so validity intervals never run backwards when files were modified out of order.
+    Step k loads the k-th new file as run ``backfill__<file number>`` with load id ``highest + k``
+    and load time the latest modification time of the files so far, so validity intervals never
+    run backwards. The result equals running the loads one after another, because a ticket's
+    active hash after any step is the hash it had in that step: a ticket's step is an INSERT
+    when it had no active version and no earlier step, a DUPLICATE when its hash equals the one
+    before (its previous step's, or the active history's for its first step), else an UPDATE.
+    That is a lag over the ticket's steps - a window bounded by the number of files - so the
+    whole backfill is a handful of shuffles instead of one full load per file.
+
+    Each step's new versions and closings are written as that step's own change set, and each
+    step gets its own SUCCESS audit row carrying its file number as the mark.
     """
     feed = feed or TicketFeed()
     wh = Warehouse(spark, tables, warehouse_root)
+    runs = wh.load_runs().collect()
+    source_rows = wh.sources(runs).collect()
+    matches = [r for r in source_rows if r["source_name"] is not None
+               and r["source_name"].upper() == feed.source_name.upper()]
+    active_src = sorted((r for r in matches if r["active_flag"] == 1), key=lambda r: r["source_id"])
+    if not active_src:
+        raise LookupError(f"no active source named {feed.source_name!r}")
+    source_id = int(active_src[0]["source_id"])
+    mark = max((int(r["last_loaded_record_id"] or 0) for r in matches), default=0)
     lines = lines if lines is not None else read_table(spark, tables, "ticket_lines")
-    mark = source_mark(wh.sources(), feed.source_name)
     plan = tickets.new_ticket_files(lines, feed.source_name, mark).orderBy("load_order").collect()
-    results, load_time = [], None
-    for f in plan:
+    if not plan:
+        return []
+    top_load = max((int(r["data_load_id"]) for r in runs), default=0)
+    steps, load_time = [], None
+    for k, f in enumerate(plan, start=1):
         modified = f["file_modified"]
         load_time = modified if load_time is None or modified > load_time else load_time
-        results.append(run_ticket_load(spark, tables, warehouse_root, f"backfill__{f['file_number']}",
-                                       load_time, feed, lines, clock=lambda t=load_time: t,
-                                       only_files=[f["file_name"]]))
+        steps.append((k, f["file_name"], int(f["file_number"]), top_load + k, load_time,
+                      f"backfill__{f['file_number']}"))
+    # One row per delivery file: a small table, safe to broadcast.
+    step_df = spark.createDataFrame(
+        steps, "_step int, file_name string, _file_number long, _load_id long, _load_time timestamp_ntz, _run string")
+
+    facts = wh.facts(runs)
+    all_lines = tickets.feed_lines_with_copies(lines, feed.source_name).where(F.col("file_number") > F.lit(mark))
+    scan = all_lines.select("file_number", "file_name", "row_pos",
+                            tickets.strict_int("ticket_identifier").alias("ticket_identifier"),
+                            *tickets.TICKET_ATTRIBUTES)
+    cleaned = tickets.clean_tickets(scan).where(F.col("ticket_identifier").isNotNull())
+    keyed = (cleaned.join(F.broadcast(step_df.select("file_name", "_step")), "file_name")
+             .withColumn("source_system_identifier",
+                         tickets.business_key(feed.key_prefix, F.col("ticket_identifier"))))
+    per_step = latest_per_key(keyed, ["source_system_identifier", "_step"], ["file_number", "row_pos", "file_name"],
+                              tickets.CLEAN_COLUMNS)
+    hashed = tickets.ticket_row_hash(per_step)
+
+    history = loading.active_history(facts, source_id)
+    touched = history.join(hashed.select("source_system_identifier").distinct(), "source_system_identifier",
+                           "left_semi")
+    newest = latest_per_key(touched, ["source_system_identifier"], ["csd_id"], ["csd_id", "source_hash_key"]) \
+        .select("source_system_identifier", F.col("csd_id").alias("historic_csd_id"),
+                F.col("source_hash_key").alias("historic_hash"))
+    joined = hashed.join(newest, "source_system_identifier", "left")
+    w = Window.partitionBy("source_system_identifier").orderBy("_step")
+    first = F.row_number().over(w) == 1
+    prior_hash = F.when(first, F.col("historic_hash")).otherwise(F.lag("source_hash_key").over(w))
+    had_prior = F.when(first, F.col("historic_csd_id").isNotNull()).otherwise(F.lit(True))
+    routed = joined.withColumn("router_group", F.when(~had_prior, "INSERT")
+                               .when(F.col("source_hash_key") == prior_hash, "DUPLICATE").otherwise("UPDATE"))
+    lookups = dimensions.ticket_lookups(read_table(spark, tables, "support_areas"),
+                                        read_table(spark, tables, "customer_types"),
+                                        read_table(spark, tables, "agents"), source_id)
+    checkpoint_root(spark)
+    staged = loading.conform_tickets(routed, lookups, source_id, keep=["_step"]).checkpoint(eager=True)
+
+    per_step_metrics = {r["_step"]: r.asDict() for r in _metrics_by_step(staged).collect()}
+    top = facts.agg(F.coalesce(F.max("csd_id"), F.lit(0)).alias("m")).first()["m"]
+    changed = staged.where(F.col("router_group") != "DUPLICATE")
+    with_ids = keys.assign_dense_ids(changed, int(top), "csd_id", group="_step").join(
+        F.broadcast(step_df.select("_step", "_load_id", "_load_time")), "_step")
+    versions = with_ids.select(*[
+        F.col("_load_id").alias(c) if c == "data_load_id"
+        else F.lit(1).alias(c) if c == "active_flag"
+        else F.col("_load_time").alias(c) if c == "start_date"
+        else open_end().alias(c) if c == "end_date"
+        else F.col(c) for c in FACT_COLUMNS], "_step").withColumn("change", F.lit("version"))
+    # A step's update closes the key's version from its previous change, or, for the key's
+    # first change, every active version the history had.
+    vw = Window.partitionBy("source_system_identifier").orderBy("_step")
+    chain = with_ids.select("source_system_identifier", "_step", "_load_time", "router_group",
+                            F.lag("csd_id").over(vw).alias("_prev_id"))
+    later = chain.where(F.col("_prev_id").isNotNull()).select(
+        F.col("_prev_id").alias("csd_id"), "source_system_identifier", "_step", "_load_time")
+    firsts = chain.where(F.col("_prev_id").isNull() & (F.col("router_group") == "UPDATE"))
+    base_active = facts.where((F.col("source_id") == F.lit(source_id)) & (F.col("active_flag") == 1)) \
+        .select("csd_id", "source_system_identifier")
+    from_history = base_active.join(firsts.select("source_system_identifier", "_step", "_load_time"),
+                                    "source_system_identifier")
+    closing_keys = later.unionByName(from_history.select("csd_id", "source_system_identifier", "_step", "_load_time"))
+    closings = closing_keys.select(*[
+        F.col(c) if c in ("csd_id", "source_system_identifier")
+        else F.lit(0).alias(c) if c == "active_flag"
+        else F.col("_load_time").alias(c) if c == "end_date"
+        else F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in FACT_COLUMNS],
+        "_step").withColumn("change", F.lit("closure"))
+    folder = wh.write_step_changes(versions.unionByName(closings))
+
+    events, results = [], []
+    stamp = clock or (lambda: None)
+    for k, file_name, file_no, load_id, step_time, run_id in steps:
+        m = per_step_metrics.get(k) or {c: 0 for c in LOAD_COUNT_COLUMNS}
+        end = stamp() or step_time
+        opened = {c: None for c in audit.LOAD_RUN_COLUMNS}
+        opened.update(data_load_id=load_id, dag_id=run_id, load_status="SUCCESS", load_start_date=step_time,
+                      load_end_date=end, load_duration=f"{(end - step_time).total_seconds():.2f} seconds")
+        opened.update({c: m[c] for c in LOAD_COUNT_COLUMNS})
+        opened.update(source_id=source_id, highest_file_id=file_no, attempt=f"{folder}/_step={k}")
+        events.append(opened)
+        results.append(LoadResult("SUCCESS", load_id, file_no, {c: m[c] for c in LOAD_COUNT_COLUMNS}))
+    wh.write_events(events)
     return results
+
+
+def _metrics_by_step(staged: DataFrame) -> DataFrame:
+    group = F.col("router_group")
+    change = group != "DUPLICATE"
+    m = staged.groupBy("_step").agg(
+        F.count(F.lit(1)).alias("batch_count"),
+        F.count_if(group == "INSERT").alias("insert_count"),
+        F.count_if(group == "UPDATE").alias("update_count"),
+        F.count_if(group == "DUPLICATE").alias("duplicate_count"),
+        F.count_if(change).alias("upsert_count"),
+        F.count_if(change & (F.col("is_valid_data") == 1)).alias("valid_count"),
+        F.count_if(change & (F.col("is_valid_data") == 0)).alias("invalid_count"))
+    pct = F.when(F.col("upsert_count") == 0, F.lit(0)).otherwise(
+        F.round(F.col("valid_count").cast("decimal(20,0)") * 100 / F.col("upsert_count"), 0))
+    return m.withColumn("data_valid_percentage", pct.cast("int"))

@@ -68,11 +68,9 @@ class Warehouse:
         self.spark.createDataFrame([ordered], AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.audit_path)
 
     # -- facts ---------------------------------------------------------------------------
-    def attempt_path(self, load_id: int, attempt: str) -> str:
-        return f"{self.changes_path}/load={load_id}/attempt={attempt}"
-
     def committed_changes(self, runs: list | None = None) -> DataFrame | None:
-        paths = [self.attempt_path(n, a) for n, a in self.committed_attempts(runs)]
+        """Changes of committed loads; an audit row's ``attempt`` is its change folder's relative path."""
+        paths = [f"{self.changes_path}/{a}" for _, a in self.committed_attempts(runs)]
         if not paths:
             return None
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
@@ -123,7 +121,28 @@ class Warehouse:
                 if r["load_status"] == "SUCCESS" and r["attempt"] is not None]
 
     def write_changes(self, changes: DataFrame, load_id: int) -> str:
-        attempt = uuid.uuid4().hex[:16]
+        """Write one attempt's new and closed versions in one write; returns its relative folder."""
+        attempt = f"load={load_id}/attempt={uuid.uuid4().hex[:16]}"
         changes.select(*CHANGE_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
-            self.attempt_path(load_id, attempt))
+            f"{self.changes_path}/{attempt}")
         return attempt
+
+    def write_step_changes(self, changes: DataFrame) -> str:
+        """Write the change sets of several loads at once, one folder per ``_step`` value.
+
+        Returns the relative folder; step ``k``'s changes are under ``<folder>/_step=<k>``.
+        """
+        folder = f"backfill={uuid.uuid4().hex[:16]}"
+        (changes.select(*CHANGE_SCHEMA.fieldNames(), "_step").write.mode("errorifexists")
+         .partitionBy("_step").parquet(f"{self.changes_path}/{folder}"))
+        return folder
+
+    def write_events(self, rows: list[dict]) -> None:
+        """Append several audit events in one write, in list order."""
+        base = time.time_ns() // 1000
+        ordered = []
+        for i, row in enumerate(rows):
+            values = dict(row)
+            values["event_seq"] = base + i
+            ordered.append([values.get(name) for name in AUDIT_EVENT_SCHEMA.fieldNames()])
+        self.spark.createDataFrame(ordered, AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.audit_path)
