@@ -107,3 +107,19 @@ def load_metrics(conformed_all: DataFrame) -> DataFrame:
             "valid_count", "invalid_count"]
     return m.select(*[F.col(c).cast("bigint").alias(c) for c in cols],
                     pct.cast("int").alias("data_valid_percentage"))
+
+
+def conform_records(routed: DataFrame, lookups: dict, source_id: int) -> DataFrame:
+    """Fact rows of routed records that already carry fact attributes and lookup names."""
+    resolved = resolve_names(routed, lookups)
+    conformed = resolved.select(
+        F.lit(source_id).cast("bigint").alias("source_id"), "source_system_identifier",
+        F.col("agent_id").cast("bigint").alias("agent_id"), "interaction_date",
+        F.col("support_area_id").cast("bigint").alias("support_area_id"),
+        "interaction_status", "interaction_type",
+        F.col("customer_type_id").cast("bigint").alias("customer_type_id"),
+        F.col("handle_time").cast("int").alias("handle_time"), F.col("work_time").cast("int").alias("work_time"),
+        F.col("first_contact_resolution").cast("int").alias("first_contact_resolution"),
+        "query_status", "solution_type", F.col("customer_rating").cast("int").alias("customer_rating"),
+        "source_hash_key", "router_group", "historic_csd_id")
+    return conformed.withColumn("is_valid_data", validity_flag())

@@ -96,41 +96,35 @@ def new_versions(changed_with_ids: DataFrame, load_id: int, load_time) -> DataFr
         else F.col(c) for c in FACT_COLUMNS])
 
 
-def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str, load_time,
-                    feed: TicketFeed | None = None, lines: DataFrame | None = None,
-                    rejects_path: str | None = None, clock=_utc_now,
-                    interrupt_after: str | None = None, only_files: list[str] | None = None) -> LoadResult:
-    """Run one incremental load. ``lines`` defaults to the ``ticket_lines`` table of ``tables``.
-
-    ``only_files`` restricts the load to the named new files (one backfill step).
-    ``interrupt_after`` ("audit_open" or "fact_write") stops the run there, as a crash would.
+def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str, load_time, source_name: str,
+             new_mark, build_batch, clock=_utc_now, interrupt_after: str | None = None,
+             rejects_path: str | None = None) -> LoadResult:
+    """The audited, retry-safe frame of one incremental load of any feed.
+
+    ``new_mark(mark)`` returns the highest new mark value above ``mark`` (None when there is
+    nothing new); ``build_batch(facts, source_id, mark)`` returns the planned conformed rows of
+    every routed record (duplicates included) and optionally the rejected input rows.
     The audit table and the source registry are small control tables: they are read once into
     the driver, and every decision about the run is taken from those rows.
+    ``interrupt_after`` ("audit_open" or "fact_write") stops the run there, as a crash would.
     """
-    feed = feed or TicketFeed()
     wh = Warehouse(spark, tables, warehouse_root)
     run_schema = wh.load_runs().select(*audit.LOAD_RUN_COLUMNS).schema
     runs = wh.load_runs().collect()
     for r in runs:
         if r["dag_id"] == run_id and r["load_status"] == "SUCCESS":
             return LoadResult("already_loaded", int(r["data_load_id"]))
-    sources = wh.sources(runs)
-    source_rows = sources.collect()
+    source_rows = wh.sources(runs).collect()
     matches = [r for r in source_rows if r["source_name"] is not None
-               and r["source_name"].upper() == feed.source_name.upper()]
+               and r["source_name"].upper() == source_name.upper()]
     active = sorted((r for r in matches if r["active_flag"] == 1), key=lambda r: r["source_id"])
     if not active:
-        raise LookupError(f"no active source named {feed.source_name!r}")
+        raise LookupError(f"no active source named {source_name!r}")
     source_id = int(active[0]["source_id"])
     mark = max((int(r["last_loaded_record_id"] or 0) for r in matches), default=0)
-
-    lines = lines if lines is not None else read_table(spark, tables, "ticket_lines")
-    if only_files is not None:
-        lines = lines.where(F.col("file_name").isin(*only_files))
-    files = tickets.new_ticket_files(lines, feed.source_name, mark).select("file_number").collect()
-    if not files:
+    highest = new_mark(mark)
+    if highest is None:
         return LoadResult("no_new_files")
-    highest = max(int(r["file_number"]) for r in files)
 
     local_runs = spark.createDataFrame([[r[c] for c in audit.LOAD_RUN_COLUMNS] for r in runs], run_schema)
     opened = audit.audit_open(local_runs, run_id, clock()).where(F.col("dag_id") == run_id).first()
@@ -147,13 +141,11 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
     opened_row = spark.createDataFrame([[opened[c] for c in audit.LOAD_RUN_COLUMNS]], run_schema)
     try:
         facts = wh.facts(runs)
-        batch = plan_batch(lines, facts, read_table(spark, tables, "support_areas"),
-                           read_table(spark, tables, "customer_types"),
-                           read_table(spark, tables, "agents"), feed, source_id, mark)
-        if rejects_path:
-            batch.rejects.write.mode("errorifexists").parquet(f"{rejects_path}/load={load_id}-{run_id}")
+        conformed_all, rejects = build_batch(facts, source_id, mark)
+        if rejects_path and rejects is not None:
+            rejects.write.mode("errorifexists").parquet(f"{rejects_path}/load={load_id}-{run_id}")
         checkpoint_root(spark)
-        staged = batch.conformed_all.checkpoint(eager=True)
+        staged = conformed_all.checkpoint(eager=True)
         metrics = loading.load_metrics(staged).first().asDict()
         top = facts.agg(F.coalesce(F.max("csd_id"), F.lit(0)).alias("m")).first()["m"]
         with_ids = keys.assign_dense_ids(loading.changed_facts(staged), int(top), "csd_id")
@@ -178,6 +170,34 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
     return LoadResult("SUCCESS", load_id, highest, {c: metrics[c] for c in LOAD_COUNT_COLUMNS})
 
 
+def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str, load_time,
+                    feed: TicketFeed | None = None, lines: DataFrame | None = None,
+                    rejects_path: str | None = None, clock=_utc_now,
+                    interrupt_after: str | None = None, only_files: list[str] | None = None) -> LoadResult:
+    """Run one incremental ticket load. ``lines`` defaults to the ``ticket_lines`` table of ``tables``.
+
+    The mark is the highest delivery file number loaded; ``only_files`` restricts the load to the
+    named new files (one backfill step).
+    """
+    feed = feed or TicketFeed()
+    lines = lines if lines is not None else read_table(spark, tables, "ticket_lines")
+    if only_files is not None:
+        lines = lines.where(F.col("file_name").isin(*only_files))
+
+    def new_mark(mark):
+        files = tickets.new_ticket_files(lines, feed.source_name, mark).select("file_number").collect()
+        return max(int(r["file_number"]) for r in files) if files else None
+
+    def build_batch(facts, source_id, mark):
+        batch = plan_batch(lines, facts, read_table(spark, tables, "support_areas"),
+                           read_table(spark, tables, "customer_types"),
+                           read_table(spark, tables, "agents"), feed, source_id, mark)
+        return batch.conformed_all, batch.rejects
+
+    return run_load(spark, tables, warehouse_root, run_id, load_time, feed.source_name, new_mark, build_batch,
+                    clock, interrupt_after, rejects_path)
+
+
 def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: TicketFeed | None = None,
                  lines: DataFrame | None = None, clock=None) -> list[LoadResult]:
     """Replay every new file as its own load, in file-number order, computed in one pass.
