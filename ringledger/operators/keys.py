@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from ringledger.session import checkpoint_root
 
 
-def assign_dense_ids(df: DataFrame, start: int, id_col: str, group: str | None = None) -> DataFrame:
-    """Keys start+1 .. start+n; with ``group``, all rows of a lower group value get lower keys.
+def stage_positions(df: DataFrame, group: str | None = None) -> DataFrame:
+    """Checkpoint the rows with their position (``_mid``); with ``group``, each partition sorted by it.
 
-    With a group, each partition is first sorted by it (a local sort, no shuffle), so a group's
-    rows are consecutive inside every partition and the count table is per (group, partition).
+    The local sort (no shuffle) makes a group's rows consecutive inside every partition, so any
+    group's rows can later be numbered densely from the staged positions alone.
     """
     checkpoint_root(df.sparkSession)
     source = df.sortWithinPartitions(group) if group else df
-    staged = source.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return source.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def ids_from_positions(staged: DataFrame, start: int, id_col: str, group: str | None = None) -> DataFrame:
+    """Dense keys start+1 .. start+n over staged rows (or a filter of whole groups of them)."""
     part = F.shiftright(F.col("_mid"), 33)
     gcols = [group] if group else []
     counts = staged.groupBy(*gcols, part.alias("_part")).agg(
@@ -37,4 +41,10 @@ def assign_dense_ids(df: DataFrame, start: int, id_col: str, group: str | None =
         cond = cond & (F.col(group) == F.col("_grp"))
     joined = staged.join(F.broadcast(offsets), cond)
     key = F.lit(int(start)) + F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
-    return joined.select(key.cast("bigint").alias(id_col), *df.columns)
+    columns = [c for c in staged.columns if c != "_mid"]
+    return joined.select(key.cast("bigint").alias(id_col), *columns)
+
+
+def assign_dense_ids(df: DataFrame, start: int, id_col: str, group: str | None = None) -> DataFrame:
+    """Keys start+1 .. start+n; with ``group``, all rows of a lower group value get lower keys."""
+    return ids_from_positions(stage_positions(df, group), start, id_col, group)

@@ -144,11 +144,14 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
         conformed_all, rejects = build_batch(facts, source_id, mark)
         if rejects_path and rejects is not None:
             rejects.write.mode("errorifexists").parquet(f"{rejects_path}/load={load_id}-{run_id}")
-        checkpoint_root(spark)
-        staged = conformed_all.checkpoint(eager=True)
+        # One checkpoint serves the counts, the closings and the surrogate keys: unchanged rows
+        # sort after changed ones inside each partition, so changed rows number densely.
+        staged = keys.stage_positions(
+            conformed_all.withColumn("_unchanged", F.col("router_group") == "DUPLICATE"), "_unchanged")
         metrics = loading.load_metrics(staged).first().asDict()
         top = facts.agg(F.coalesce(F.max("csd_id"), F.lit(0)).alias("m")).first()["m"]
-        with_ids = keys.assign_dense_ids(loading.changed_facts(staged), int(top), "csd_id")
+        changed = staged.where(~F.col("_unchanged"))
+        with_ids = keys.ids_from_positions(changed, int(top), "csd_id", "_unchanged")
         versions = new_versions(with_ids, load_id, load_time).withColumn("change", F.lit("version"))
         closings = close_versions(staged, facts, source_id, load_time)
         closing_rows = closings.select(*[
