@@ -92,3 +92,30 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
               emptyValue='""', nullValue="", ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false")
      .csv(folder))
+
+
+def list_deliveries(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
+    """The delivery files of a source in a folder, from a file listing (contents are not read).
+
+    One row per delivery: ``file_name``, ``file_number``, ``modified`` (its newest file's
+    modification time) and ``bytes``.
+    """
+    name_rx = r"(?:^|/)(?:file_name=)?([0-9]+_" + re.escape(source_name) + r"_Data_[^/]*\.csv)(?:/|$)"
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+               .select("path", "modificationTime", "length"))
+    named = listing.select(F.regexp_extract("path", name_rx, 1).alias("file_name"), "modificationTime", "length") \
+        .where(F.col("file_name") != "")
+    return named.groupBy("file_name").agg(
+        F.max("modificationTime").cast("timestamp_ntz").alias("modified"),
+        F.sum("length").cast("bigint").alias("bytes")).withColumn(
+        "file_number", F.regexp_extract("file_name", r"^([0-9]+)_", 1).cast("bigint"))
+
+
+def delivery_inventory(listing: DataFrame) -> DataFrame:
+    """File count, most recently modified delivery (ties to the higher number), next free number."""
+    latest = F.max(F.struct("modified", "file_number", "file_name"))
+    one = listing.agg(F.count(F.lit(1)).cast("bigint").alias("file_count"), latest.alias("_l"),
+                      F.coalesce(F.max("file_number"), F.lit(0)).cast("bigint").alias("max_file_number"))
+    return one.select("file_count", F.col("_l.file_name").alias("latest_file"),
+                      F.col("_l.modified").alias("latest_modified"), "max_file_number",
+                      (F.col("max_file_number") + 1).alias("next_file_number"))

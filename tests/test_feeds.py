@@ -153,3 +153,17 @@ def test_inventory_next_number_is_max_plus_one(spark):
     files = ticket_reports.new_ticket_files(spark, tables).collect()
     assert [r.load_order for r in sorted(files, key=lambda r: (r.file_number, r.file_name))] == \
         list(range(1, len(files) + 1))
+
+
+def test_files_at_or_below_mark_are_never_opened(spark):
+    import os
+    folder = new_folder()
+    os.makedirs(f"{folder}/5_TELVANA_Data_x.csv")
+    os.makedirs(f"{folder}/3_TELVANA_Data_x.csv")
+    with open(f"{folder}/5_TELVANA_Data_x.csv/part-0.csv", "w") as fh:
+        fh.write('"TICKET_IDENTIFIER"|"SUPPORT_CATEGORY"\n"1"|"A"\n')
+    # Made-up corrupt part: reading it would fail, so a passing scan proves it was pruned unread.
+    with open(f"{folder}/3_TELVANA_Data_x.csv/part-0.csv.gz", "w") as fh:
+        fh.write("not a gzip stream")
+    rows = scan_deliveries(spark, folder, "TELVANA", above_mark=4).collect()
+    assert [(r.file_name, r.ticket_identifier) for r in rows] == [("5_TELVANA_Data_x.csv", "1")]
