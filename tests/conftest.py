@@ -6,14 +6,11 @@ import datetime as dt
 import decimal
 import math
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from ringledger.session import build_session  # noqa: E402
+from ringledger.session import build_session
 
 
 def data_dir(scale: str) -> str:
