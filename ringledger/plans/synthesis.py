@@ -97,6 +97,5 @@ def xml_feed_synthesis(spark: SparkSession, tables: str, n: int | None = None, s
     published.write.mode("errorifexists").parquet(f"{folder}/messages")
     (out.agg(F.max("serial_number").alias("max_serial_number"), F.max("support_identifier").alias("max_record_id"))
      .coalesce(1).write.mode("errorifexists").json(f"{folder}/marks"))
-    return spark.read.parquet(f"{folder}/messages").select(
-        F.col("value").cast("string").alias("message")).join(out, "message").select(
-        "serial_number", "support_identifier", "message")
+    # Draws are keyed by (seed, row, field), so recomputing the batch gives the published rows.
+    return out

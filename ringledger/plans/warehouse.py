@@ -43,6 +43,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.changes_path = f"{self.root}/fact_changes"
         self.audit_path = f"{self.root}/load_audit"
+        self.snapshot_log = f"{self.root}/fact_snapshots"
 
     # -- audit log -------------------------------------------------------------------------
     def audit_events(self) -> DataFrame:
@@ -75,10 +76,28 @@ class Warehouse:
             return None
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
 
+    def latest_snapshot(self) -> tuple[str, int] | None:
+        """(folder, highest load id folded in) of the newest compacted fact snapshot, if any."""
+        try:
+            rows = self.spark.read.schema("path string, up_to_load long, made_at long") \
+                .parquet(self.snapshot_log).orderBy(F.col("made_at").desc()).limit(1).collect()
+        except AnalysisException:
+            return None
+        return (rows[0]["path"], int(rows[0]["up_to_load"])) if rows else None
+
     def facts(self, runs: list | None = None) -> DataFrame:
-        """The fact table as committed loads left it: base and new versions, closings applied."""
-        base = read_table(self.spark, self.base, "interaction_versions", FACT_COLUMNS)
-        changes = self.committed_changes(runs)
+        """The fact table as committed loads left it: base and new versions, closings applied.
+
+        After a compaction the base is the newest snapshot and only later loads are applied.
+        """
+        snapshot = self.latest_snapshot()
+        if snapshot is None:
+            base = read_table(self.spark, self.base, "interaction_versions", FACT_COLUMNS)
+            changes = self.committed_changes(runs)
+        else:
+            base = self.spark.read.schema(FACT_SCHEMA).parquet(snapshot[0])
+            runs = runs if runs is not None else self.load_runs().collect()
+            changes = self.committed_changes([r for r in runs if int(r["data_load_id"]) > snapshot[1]])
         if changes is None:
             return base
         versions = base.unionByName(changes.where(F.col("change") == "version").select(*FACT_COLUMNS))
@@ -91,6 +110,22 @@ class Warehouse:
             else F.when(closed, F.col("_closed_at")).otherwise(F.col(c)).alias(c) if c == "end_date"
             else F.col(c) for c in FACT_COLUMNS])
 
+    def compact(self) -> str:
+        """Fold every committed load into a new fact snapshot so reads stop growing with loads.
+
+        The snapshot is written to a folder of its own and registered afterwards; readers switch
+        to it only once it is complete, and nothing older is deleted.
+        """
+        runs = self.load_runs().collect()
+        committed = [int(r["data_load_id"]) for r in runs if r["load_status"] == "SUCCESS"]
+        up_to = max(committed, default=0)
+        folder = f"{self.root}/fact_snapshot-{uuid.uuid4().hex[:16]}"
+        self.facts(runs).write.mode("errorifexists").parquet(folder)
+        self.spark.createDataFrame([(folder, up_to, time.time_ns() // 1000)],
+                                   "path string, up_to_load long, made_at long") \
+            .write.mode("append").parquet(self.snapshot_log)
+        return folder
+
     def sources(self, runs: list | None = None) -> DataFrame:
         """The source registry with each source's mark raised to its highest committed file.
 

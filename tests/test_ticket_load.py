@@ -124,3 +124,16 @@ def test_backfill_equals_file_by_file_loads(spark):
     assert sorted(a.load_runs().drop(*drop).collect()) == sorted(b.load_runs().drop(*drop).collect())
     marks = a.sources().where(F.col("source_name") == "TELVANA").first()
     assert marks.last_loaded_record_id == 10
+
+
+def test_compaction_keeps_the_fact_table(spark):
+    tables = call_centre(spark, FIRST + SECOND)
+    root = new_folder()
+    run_ticket_load(spark, tables, root, "run-1", LOAD1, clock=lambda: LOAD1, only_files=[F1])
+    wh = Warehouse(spark, tables, root)
+    before = sorted(wh.facts().collect())
+    wh.compact()
+    assert sorted(wh.facts().collect()) == before
+    run_ticket_load(spark, tables, root, "run-2", LOAD2, clock=lambda: LOAD2)
+    rows = wh.facts().collect()
+    assert len(rows) == 7 and sum(r.active_flag for r in rows) == 5
