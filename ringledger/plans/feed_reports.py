@@ -17,7 +17,7 @@ from ringledger.operators import cross_feed, documents, messages, quality, ticke
 from ringledger.session import scratch_path
 from ringledger.sources.documents import read_collection
 from ringledger.sources.tables import read_table, table_path
-from ringledger.sources.topic import decode
+from ringledger.sources.topic import decode, publish
 from ringledger.streaming import archive as stream
 
 TICKET_SOURCE, TICKET_SOURCE_ID = "TELVANA", 3
@@ -72,8 +72,15 @@ def archive_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
     return messages.archive_latest_revision(_archive(spark, tables))
 
 
-def xml_message_export(spark: SparkSession, tables: str) -> DataFrame:
-    return messages.export_messages(_archive(spark, tables))
+def xml_message_export(spark: SparkSession, tables: str, topic: str = "kestrel-interactions",
+                       folder: str | None = None) -> DataFrame:
+    """Rebuild archived records as RECORD messages and publish them to a topic folder."""
+    exported = messages.export_messages(_archive(spark, tables))
+    folder = folder or scratch_path(spark, "topic")
+    publish(exported.select(F.col("message").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+                            F.lit(0).alias("partition"), F.col("archive_id").alias("offset"),
+                            F.current_timestamp().cast("timestamp_ntz").alias("timestamp")), folder)
+    return exported
 
 
 def _topic_source(tables: str) -> tuple[str, str | None]:

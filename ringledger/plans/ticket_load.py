@@ -9,6 +9,7 @@ audit row with the counts and the new mark. With no new file nothing at all is w
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -143,7 +144,9 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
         facts = wh.facts(runs)
         conformed_all, rejects = build_batch(facts, source_id, mark)
         if rejects_path and rejects is not None:
-            rejects.write.mode("errorifexists").parquet(f"{rejects_path}/load={load_id}-{run_id}")
+            # Each attempt writes its own folder; the committed attempt's rejects are the load's.
+            rejects.write.mode("errorifexists").parquet(
+                f"{rejects_path}/load={load_id}/attempt={uuid.uuid4().hex[:16]}")
         # One checkpoint serves the counts, the closings and the surrogate keys: unchanged rows
         # sort after changed ones inside each partition, so changed rows number densely.
         staged = keys.stage_positions(
@@ -183,6 +186,7 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
     named new files (one backfill step).
     """
     feed = feed or TicketFeed()
+    rejects_path = rejects_path or f"{warehouse_root.rstrip('/')}/ticket_rejects"
     lines = lines if lines is not None else read_table(spark, tables, "ticket_lines")
     if only_files is not None:
         lines = lines.where(F.col("file_name").isin(*only_files))

@@ -46,3 +46,16 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
         return raw.select("value", "topic", "partition", "offset",
                           F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
     return spark.readStream.schema(TOPIC_SCHEMA).options(**options).format(fmt).load(source)
+
+
+def publish(messages: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Publish rows of (value, topic, partition, offset, timestamp) to a topic folder or to Kafka.
+
+    For Kafka, ``target`` is the topic and ``options`` must include ``kafka.bootstrap.servers``;
+    the broker assigns partitions and offsets, so only the value is sent.
+    """
+    if fmt == "kafka":
+        (messages.select("value").write.format("kafka").option("topic", target)
+         .options(**(options or {})).save())
+        return
+    messages.select(*TOPIC_COLUMNS).write.mode("errorifexists").format(fmt).save(target)
