@@ -43,32 +43,39 @@ def _lines(spark, tables):
 
 # -- messages ----------------------------------------------------------------------------
 def xml_key_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """Each topic message's serial number and support identifier as integers, with the payload."""
     return messages.key_extract(_messages(spark, tables))
 
 
 def xml_reject_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Topic messages the archive drops, with the reason (malformed, missing element, not an integer)."""
     return messages.reject_quarantine(_messages(spark, tables))
 
 
 def xml_record_flatten(spark: SparkSession, tables: str) -> DataFrame:
+    """Each archivable message flattened into typed columns."""
     return messages.flatten_records(_messages(spark, tables))
 
 
 def out_of_order_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages whose serial is at or below one already seen earlier in the same partition."""
     return messages.out_of_order(_messages(spark, tables))
 
 
 def repeated_serial_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Serials delivered more than once and whether the copies carry the same payload."""
     return messages.repeated_serials(_messages(spark, tables))
 
 
 def stream_monotonic_filter(spark: SparkSession, tables: str, mark: int = 0) -> DataFrame:
+    """Messages accepted by the monotonic serial rule, per partition in offset order."""
     keyed = messages.archivable(_messages(spark, tables)).select(
         "partition", "offset", "archive_id", "stream_record_id")
     return messages.monotonic_filter(keyed, mark)
 
 
 def archive_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
+    """The archive's latest revision of each support identifier."""
     return messages.archive_latest_revision(_archive(spark, tables))
 
 
@@ -102,11 +109,13 @@ def _run_archive(spark: SparkSession, tables: str, monotonic: bool, interrupt_af
 
 
 def stream_archive_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The archive stream run over the whole topic; returns the archive."""
     root = _run_archive(spark, tables, monotonic=False)
     return stream.read_archive(spark, f"{root}/archive")
 
 
 def stream_archive_monotonic_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The monotonic variant of the archive stream; returns the archive."""
     root = _run_archive(spark, tables, monotonic=True)
     return stream.read_archive(spark, f"{root}/archive")
 
@@ -124,20 +133,26 @@ def stream_archive_restart(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- documents ---------------------------------------------------------------------------
 def document_collection_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """The document collection after applying every recorded write (last write wins), exported as JSON and
+    read back.
+    """
     path = scratch_path(spark, "collection")
     documents.write_collection(_collection(spark, tables), path)
     return read_collection(spark, path)
 
 
 def document_scan(spark: SparkSession, tables: str, fields: list[str] | None = None) -> DataFrame:
+    """The exported collection read with an explicit schema and a field projection."""
     return document_collection_upsert(spark, tables).select(*(fields or documents.DOCUMENT_COLUMNS))
 
 
 def document_top_marks(spark: SparkSession, tables: str) -> DataFrame:
+    """The highest serial number and record id, the marks new documents continue from."""
     return documents.top_marks(read_table(spark, tables, "contact_documents", ["serial_number", "record_id"]))
 
 
 def document_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest revision (highest serial) of each interaction in the collection."""
     return documents.latest_revision(_collection(spark, tables))
 
 
@@ -150,30 +165,36 @@ def _records(spark, tables):
 
 
 def cross_feed_daily_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest-revision interactions per contact day for the three feeds side by side."""
     return cross_feed.daily_volume(_records(spark, tables))
 
 
 def agent_activity_across_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest-revision interactions per agent code and feed, flagging codes unknown to the source."""
     return cross_feed.agent_activity(_records(spark, tables), read_table(spark, tables, "agents"))
 
 
 def revision_rate_by_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each feed revises its records."""
     scan = tickets.ticket_file_scan(_lines(spark, tables), TICKET_SOURCE)
     return quality.revision_rate_by_feed(scan, _collection(spark, tables), _archive(spark, tables))
 
 
 def field_null_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing values per field of each raw feed."""
     feed_lines = tickets.feed_file_lines(_lines(spark, tables), TICKET_SOURCE)
     keyed = messages.archivable(_messages(spark, tables))
     return quality.field_null_profile(feed_lines, _collection(spark, tables), keyed)
 
 
 def high_water_marks(spark: SparkSession, tables: str) -> DataFrame:
+    """The marks the feeds continue from: highest file number, ticket id and archived serial."""
     scan = tickets.ticket_file_scan(_lines(spark, tables), TICKET_SOURCE)
     return quality.high_water_marks(scan, messages.archivable(_messages(spark, tables)))
 
 
 def distinct_tickets_daily_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct tickets per call day (HyperLogLog, about 1% error)."""
     scan = tickets.ticket_file_scan(_lines(spark, tables), TICKET_SOURCE)
     return quality.distinct_tickets_daily(tickets.clean_tickets(scan))
 
@@ -183,4 +204,5 @@ WAREHOUSE_TABLES = ["feed_sources", "support_areas", "customer_types", "agents",
 
 
 def constraint_violations(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of the warehouse tables breaking key, uniqueness, not-null, length and reference rules."""
     return quality.constraint_violations({t: read_table(spark, tables, t) for t in WAREHOUSE_TABLES})

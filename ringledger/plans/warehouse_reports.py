@@ -28,60 +28,75 @@ def _facts(spark, tables):
 
 
 def fact_snapshot_as_of(spark: SparkSession, tables: str, at: str = DEFAULT_AS_OF) -> DataFrame:
+    """The fact table as it stood at a moment: per key the version valid then."""
     return history.snapshot_as_of(_facts(spark, tables), at)
 
 
 def ticket_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each key's versions numbered in order, with how long each was valid and whether its content changed."""
     return history.version_history(_facts(spark, tables))
 
 
 def agent_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard KPIs per agent over current valid interactions."""
     return kpis.dimension_kpis(_facts(spark, tables), read_table(spark, tables, "agents"),
                                "agent_id", "pseudo_code")
 
 
 def support_area_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard KPIs per support area over current valid interactions."""
     return kpis.dimension_kpis(_facts(spark, tables), read_table(spark, tables, "support_areas"),
                                "support_area_id", "support_area_name")
 
 
 def customer_type_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard KPIs per customer type over current valid interactions."""
     return kpis.dimension_kpis(_facts(spark, tables), read_table(spark, tables, "customer_types"),
                                "customer_type_id", "customer_type_name")
 
 
 def daily_interaction_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Current interactions per day and channel with dropped, transferred and invalid counts."""
     return kpis.daily_interaction_volume(_facts(spark, tables))
 
 
 def invalid_reason_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each checked attribute is missing among current invalid versions."""
     return kpis.invalid_reason_breakdown(_facts(spark, tables))
 
 
 def handle_time_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile handle time per support area."""
     return kpis.handle_time_quantiles(_facts(spark, tables))
 
 
 def fact_history_integrity(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys whose type-2 history breaks a rule: several or no active versions, overlaps, gaps, bad open
+    ends, backwards intervals.
+    """
     return history.history_integrity(_facts(spark, tables))
 
 
 def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Each successful load's recorded insert and update counts against the versions it left."""
     return history.load_reconciliation(read_table(spark, tables, "load_runs"), _facts(spark, tables))
 
 
 def stuck_load_runs(spark: SparkSession, tables: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Runs left RUNNING beyond the task timeout, to be failed before a retry."""
     return audit.stuck_load_runs(read_table(spark, tables, "load_runs"), now)
 
 
 def audit_open(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID,
                start_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The audit table after opening (or reopening) a run as RUNNING."""
     return audit.audit_open(read_table(spark, tables, "load_runs", LOAD_RUN_COLUMNS), run_id, start_time)
 
 
 def audit_close(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID,
                 start_time: str = DEFAULT_LOAD_TIME, end_time: str = "2026-01-01 00:01:02.857571",
                 outcome: str = "SUCCESS") -> DataFrame:
+    """A run's audit row after closing it with its outcome, end time, duration and the load counts."""
     opened = audit.audit_open(read_table(spark, tables, "load_runs", LOAD_RUN_COLUMNS), run_id, start_time)
     row = opened.where(F.col("dag_id") == run_id)
     metrics = None
@@ -91,6 +106,7 @@ def audit_close(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID,
 
 
 def advance_watermark(spark: SparkSession, tables: str) -> DataFrame:
+    """The source registry after storing the highest loaded file number as the source's mark."""
     files = ticket_reports.new_ticket_files(spark, tables).agg(F.max("file_number").alias("m")).first()["m"]
     return audit.advance_watermark(read_table(spark, tables, "feed_sources"),
                                    ticket_reports.FEED.source_name, files)
@@ -98,6 +114,7 @@ def advance_watermark(spark: SparkSession, tables: str) -> DataFrame:
 
 def incremental_ticket_load(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID,
                             load_time: str = DEFAULT_LOAD_TIME, warehouse_root: str | None = None) -> DataFrame:
+    """The scheduled load into a fresh warehouse log; returns the fact table after the load."""
     root = warehouse_root or scratch_path(spark, "warehouse")
     run_ticket_load(spark, tables, root, run_id, load_time,
                     clock=lambda: _ts(load_time))
@@ -105,6 +122,7 @@ def incremental_ticket_load(spark: SparkSession, tables: str, run_id: str = DEFA
 
 
 def ticket_backfill(spark: SparkSession, tables: str, warehouse_root: str | None = None) -> DataFrame:
+    """Every new file replayed as its own load in file-number order; returns the fact table afterwards."""
     root = warehouse_root or scratch_path(spark, "warehouse")
     run_backfill(spark, tables, root)
     return Warehouse(spark, tables, root).facts()
