@@ -128,3 +128,18 @@ def test_monotonic_stream_keeps_first_accepted(spark):
     _run(spark, source, root, monotonic=True)
     rows = sorted((r.archive_id, r.stream_record_id) for r in stream.read_archive(spark, f"{root}/archive").collect())
     assert rows == [(1, 7), (3, 7), (4, 1)]
+
+
+def test_archive_compaction_keeps_the_archive(spark):
+    source = new_folder()
+    _write_topic(spark, source, [[record("1", "7"), record("2", "7")], [record("2", "9"), record("3", "1")]])
+    root = new_folder()
+    _run(spark, source, root)
+    before = sorted(stream.read_archive(spark, f"{root}/archive").collect())
+    stream.compact_archive(spark, f"{root}/archive")
+    assert sorted(stream.read_archive(spark, f"{root}/archive").collect()) == before
+    _write_topic_more = topic(spark, [record("3", "5")], start_offset=900, seconds=[900])
+    _write_topic_more.coalesce(1).write.parquet(f"{source}/part9")
+    _run(spark, source, root)
+    rows = sorted((r.archive_id, r.stream_record_id) for r in stream.read_archive(spark, f"{root}/archive").collect())
+    assert rows == [(1, 7), (2, 9), (3, 5)]
