@@ -45,3 +45,18 @@ def text_or_null(parsed: Column, element: str) -> Column:
     """An element's text, NULL when it is empty or absent."""
     value = parsed[element]
     return F.when(value != "", value)
+
+
+def escape_text(c: Column) -> Column:
+    """Text escaped for an XML element: & < > become entities."""
+    return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
+                     F.lit(">"), F.lit("&gt;"))
+
+
+def record_text(children: list[tuple[str, Column]]) -> Column:
+    """One ``<RECORD>`` element with the given children in order; NULL or '' is an empty element."""
+    parts = []
+    for name, value in children:
+        parts.append(F.when(value.isNull() | (value == ""), F.lit(f"<{name} />"))
+                     .otherwise(F.concat(F.lit(f"<{name}>"), escape_text(value), F.lit(f"</{name}>"))))
+    return F.concat(F.lit("<RECORD>"), *parts, F.lit("</RECORD>"))

@@ -155,9 +155,11 @@ def archive_latest_revision(archive: DataFrame) -> DataFrame:
 
 
 def export_messages(archive: DataFrame) -> DataFrame:
-    """Rebuild each archived record as a RECORD message with the fifteen feed elements."""
+    """Rebuild each archived record as a RECORD message with the fifteen feed elements in order.
+
+    Each child holds the archived element's text (entities decoded by the parser, then & < >
+    escaped again); an empty or missing element is written empty and other elements are dropped.
+    """
     p = archive.withColumn("_x", X.parse_record(F.col("streaming_data"), XML_ELEMENTS))
-    fields = [F.coalesce(F.col("_x")[e], F.lit("")).alias(e) for e in XML_ELEMENTS]
-    message = F.regexp_replace(F.to_xml(F.struct(*fields), {"rowTag": "RECORD", "nullValue": "", "indent": ""}),
-                               r"\s+$", "")
+    message = X.record_text([(e, F.col("_x")[e]) for e in XML_ELEMENTS])
     return p.select("archive_id", message.alias("message"))

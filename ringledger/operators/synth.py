@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringledger.functions import xml as X
 from ringledger.functions.draws import choice, randint, uniform
 from ringledger.functions.text import seconds_to_hms
 from ringledger.schemas import (CALL_STATUSES, CSV_CALL_TYPES, CSV_TICKET_STATUSES, DOC_INTERACTION_TYPES,
@@ -178,9 +179,7 @@ def _message_fields(seed: int, key: Column, tag: str, clock: Column, categories,
 
 def record_message(fields: dict[str, Column]) -> Column:
     """One RECORD element with the fifteen children in feed order; NULL becomes an empty element."""
-    children = [F.coalesce(fields[e].cast("string"), F.lit("")).alias(e) for e in XML_ELEMENTS]
-    text = F.to_xml(F.struct(*children), {"rowTag": "RECORD", "nullValue": "", "indent": ""})
-    return F.regexp_replace(text, r"\s+$", "")
+    return X.record_text([(e, fields[e].cast("string")) for e in XML_ELEMENTS])
 
 
 def synthesize_messages(spark: SparkSession, n: int, seed: int, clock, start_serial: int, start_ident: int,

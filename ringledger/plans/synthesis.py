@@ -15,7 +15,7 @@ from ringledger.operators import dimensions, documents, messages, synth, tickets
 from ringledger.session import scratch_path
 from ringledger.sources.documents import read_collection
 from ringledger.sources.tables import read_table
-from ringledger.sources.ticket_files import scan_deliveries, write_deliveries
+from ringledger.sources.ticket_files import scan_deliveries, write_delivery
 
 DEFAULT_SEED = 42
 DEFAULT_CLOCK = "2026-01-01 00:00:00"
@@ -52,8 +52,7 @@ def csv_feed_synthesis(spark: SparkSession, tables: str, n: int | None = None, s
                                               values["support_area"], values["agent"], values["customer_type"])
     name = f"{int(marks['max_file']) + 1}_{source_name}_Data_{_stamp(clock)}.csv"
     folder = folder or scratch_path(spark, "deliveries")
-    write_deliveries(generated.withColumn("file_name", F.lit(name)).withColumnRenamed("line_key", "row_pos")
-                     .withColumn("file_modified", F.lit(clock).cast("timestamp_ntz")), folder)
+    write_delivery(generated.withColumnRenamed("line_key", "row_pos"), folder, name)
     back = scan_deliveries(spark, folder, source_name)
     return tickets.ticket_file_scan(back, source_name).drop("file_number", "file_name", "row_pos")
 

@@ -119,3 +119,17 @@ def delivery_inventory(listing: DataFrame) -> DataFrame:
     return one.select("file_count", F.col("_l.file_name").alias("latest_file"),
                       F.col("_l.modified").alias("latest_modified"), "max_file_number",
                       (F.col("max_file_number") + 1).alias("next_file_number"))
+
+
+def write_delivery(lines: DataFrame, folder: str, name: str) -> str:
+    """Write one delivery as a directory named exactly like the delivery, parts in line order."""
+    target = f"{folder.rstrip('/')}/{name}"
+    ordered = (lines.select("row_pos", *TICKET_FIELDS).repartitionByRange("row_pos")
+               .sortWithinPartitions("row_pos"))
+    (ordered.select(*[F.col(f).alias(f.upper()) for f in TICKET_FIELDS])
+     .write.mode("errorifexists")
+     .options(sep="|", header="true", quote='"', escape='"', quoteAll="true",
+              emptyValue='""', nullValue="", ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false")
+     .csv(target))
+    return target
