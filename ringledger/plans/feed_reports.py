@@ -17,7 +17,7 @@ from ringledger.operators import cross_feed, documents, messages, quality, ticke
 from ringledger.session import scratch_path
 from ringledger.sources.documents import read_collection
 from ringledger.sources.tables import read_table, table_path
-from ringledger.sources.topic import decode, publish
+from ringledger.sources.topic import publish
 from ringledger.streaming import archive as stream
 
 TICKET_SOURCE, TICKET_SOURCE_ID = "TELVANA", 3

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.operators import audit, history, kpis, loading
+from ringledger.operators import audit, history, kpis
 from ringledger.plans import ticket_reports
 from ringledger.plans.ticket_load import InterruptedLoad, run_backfill, run_ticket_load
 from ringledger.plans.warehouse import Warehouse

@@ -5,10 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ringledger.operators import documents, keys, kpis, quality, synth, tickets
+from ringledger.operators import documents, keys, kpis, synth, tickets
 from ringledger.plans import feed_reports, ticket_reports, warehouse_reports
 from ringledger.sources.documents import read_collection
 from ringledger.sources.ticket_files import scan_deliveries, write_deliveries
