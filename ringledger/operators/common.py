@@ -1,10 +1,11 @@
-"""Small building blocks shared by operators: skew-proof latest-per-key, size-checked broadcast."""
+"""Small building blocks shared by operators: skew-proof latest-per-key and lookup join sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
                    columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.

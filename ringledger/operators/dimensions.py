@@ -1,8 +1,9 @@
 """Dimension and source-registry operators: active lookups, resolution, allowed values, seeding.
 
 Dimension tables are small reference tables (hundreds of rows per source). Lookups are made
-unique by name first (the highest id wins), then joined with a size-checked broadcast, so a hot
-agent code never concentrates a shuffle partition.
+unique by name first (the highest id wins), then joined as the small side of a join that the
+planner broadcasts while it stays under the size threshold, so a hot agent code never
+concentrates a shuffle partition.
 """
 
 from __future__ import annotations
