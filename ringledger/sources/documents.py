@@ -13,11 +13,20 @@ from ringledger.operators.documents import NTZ_FORMAT
 from ringledger.schemas import DOCUMENT_SCHEMA, DOCUMENT_COLUMNS
 
 
-def read_collection(spark: SparkSession, path: str, fields: list[str] | None = None) -> DataFrame:
+def read_collection(spark: SparkSession, path: str, fields: list[str] | None = None, fmt: str = "json",
+                    options: dict | None = None) -> DataFrame:
+    """Read the collection with the document schema and keep only ``fields``.
+
+    ``fmt="mongodb"`` reads a live collection through the MongoDB connector (``options`` naming the
+    connection, database and collection); the default reads exported JSON documents at ``path``.
+    """
     fields = fields or DOCUMENT_COLUMNS
     unknown = [f for f in fields if f not in DOCUMENT_COLUMNS]
     if unknown:
         raise ValueError(f"unknown document fields: {unknown}")
-    df = (spark.read.schema(DOCUMENT_SCHEMA)
-          .options(mode="PERMISSIVE", timestampNTZFormat=NTZ_FORMAT).json(path))
+    if fmt == "json":
+        df = (spark.read.schema(DOCUMENT_SCHEMA)
+              .options(mode="PERMISSIVE", timestampNTZFormat=NTZ_FORMAT).json(path))
+    else:
+        df = spark.read.format(fmt).schema(DOCUMENT_SCHEMA).options(**(options or {})).load()
     return df.select(*fields)

@@ -21,3 +21,27 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
+                    where: str | None = None, partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int = 8, properties: dict | None = None) -> DataFrame:
+    """Read a relational table over JDBC, split into ranges of a numeric column when one is given.
+
+    The column list and predicate are pushed into the database query; an empty result keeps the
+    table's schema. Requires the database's JDBC driver on the cluster.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {}))
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    df = reader.load()
+    if where:
+        df = df.where(where)
+    return df.select(*columns) if columns else df
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, properties: dict | None = None) -> None:
+    """Append rows to a relational table, committing ``batch_size`` rows per round trip."""
+    (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+     .option("batchsize", batch_size).options(**(properties or {})).save())

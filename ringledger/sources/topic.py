@@ -40,6 +40,8 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     if file_glob:
         options["pathGlobFilter"] = file_glob
     if fmt == "kafka":
+        # Bound each micro-batch so its per-partition ordering work stays in memory.
+        options.setdefault("maxOffsetsPerTrigger", "5000000")
         reader = (spark.readStream.format("kafka").option("subscribe", source)
                   .option("startingOffsets", "earliest").options(**options))
         raw = reader.load()
