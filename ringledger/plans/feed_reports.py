@@ -131,6 +131,16 @@ def stream_archive_restart(spark: SparkSession, tables: str) -> DataFrame:
     return stream.read_archive(spark, f"{root}/archive")
 
 
+def archive_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the archive stream, fold its micro-batch log into a snapshot, and read the archive back.
+
+    The result equals the stream's archive; later reads scan one snapshot instead of every batch.
+    """
+    root = _run_archive(spark, tables, monotonic=False)
+    stream.compact_archive(spark, f"{root}/archive")
+    return stream.read_archive(spark, f"{root}/archive")
+
+
 # -- documents ---------------------------------------------------------------------------
 def document_collection_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The document collection after applying every recorded write (last write wins), exported as JSON and

@@ -128,6 +128,17 @@ def ticket_backfill(spark: SparkSession, tables: str, warehouse_root: str | None
     return Warehouse(spark, tables, root).facts()
 
 
+def load_audit_history(spark: SparkSession, tables: str, warehouse_root: str | None = None) -> DataFrame:
+    """The audit table after replaying every new file as its own load: one row per run.
+
+    Operations dashboards read this view: earlier runs as stored, then each replayed step with its
+    status, times, duration and counts, and the source and file number it committed.
+    """
+    root = warehouse_root or scratch_path(spark, "warehouse")
+    run_backfill(spark, tables, root)
+    return Warehouse(spark, tables, root).load_runs().drop("attempt", "event_seq")
+
+
 def load_retry_after_failure(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID,
                              load_time: str = DEFAULT_LOAD_TIME, stop_at: str = "fact_write",
                              warehouse_root: str | None = None) -> DataFrame:
