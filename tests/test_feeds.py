@@ -12,7 +12,7 @@ from ringledger.plans import feed_reports, ticket_reports, warehouse_reports
 from ringledger.sources.documents import read_collection
 from ringledger.sources.ticket_files import scan_deliveries, write_deliveries
 from tests.builders import LINES_DDL, new_folder
-from tests.conftest import data_dir
+from tests.conftest import data_dir, normalized
 
 M = dt.datetime(2025, 1, 1)
 
@@ -166,3 +166,16 @@ def test_files_at_or_below_mark_are_never_opened(spark):
         fh.write("not a gzip stream")
     rows = scan_deliveries(spark, folder, "TELVANA", above_mark=4).collect()
     assert [(r.file_name, r.ticket_identifier) for r in rows] == [("5_TELVANA_Data_x.csv", "1")]
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    tables = data_dir("odd")
+    results = []
+    for parts in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        results.append((normalized(ticket_reports.ticket_dedup_latest(spark, tables).collect()),
+                        ticket_reports.load_metrics(spark, tables).collect(),
+                        normalized(feed_reports.out_of_order_messages(spark, tables).collect()),
+                        normalized(warehouse_reports.agent_kpis(spark, tables).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
