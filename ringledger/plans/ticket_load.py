@@ -74,7 +74,10 @@ def plan_batch(lines: DataFrame, facts: DataFrame, support_areas: DataFrame, cus
     """Plan every step of a load over the delivery lines above ``mark`` (nothing runs yet)."""
     all_lines = tickets.feed_lines_with_copies(lines, feed.source_name).where(F.col("file_number") > F.lit(mark))
     feed_lines = all_lines.dropDuplicates(["file_name", "row_pos"])
-    rejects = tickets.quarantine_rejects(feed_lines)
+    # Copies are identical rows, so picking the rejects before removing copies gives the same
+    # rows while only the (few) rejected lines go through the distinct.
+    rejects = tickets.quarantine_rejects(
+        all_lines.where(tickets.strict_int("ticket_identifier").isNull()).dropDuplicates(["file_name", "row_pos"]))
     scan = all_lines.select("file_number", "file_name", "row_pos",
                              tickets.strict_int("ticket_identifier").alias("ticket_identifier"),
                              *tickets.TICKET_ATTRIBUTES)
