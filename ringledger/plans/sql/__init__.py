@@ -13,7 +13,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def _compose(text: str) -> str:
+def compose(text: str) -> str:
+    """Expand a ``-- uses:`` header into the named fragments' common table expressions."""
     first, _, rest = text.partition("\n")
     if not first.startswith("-- uses:"):
         return text
@@ -26,7 +27,7 @@ def _compose(text: str) -> str:
 
 
 def statement(name: str) -> str:
-    return _compose((_HERE / f"{name}.sql").read_text())
+    return compose((_HERE / f"{name}.sql").read_text())
 
 
 def statements() -> dict[str, str]:

@@ -22,6 +22,34 @@ DEFAULT_NOW = "2026-01-01 00:00:00"
 DEFAULT_LOAD_TIME = ticket_reports.DEFAULT_LOAD_TIME
 DEFAULT_RUN_ID = "manual__2026-01-01T00:00:00+00:00"
 
+# The fact table after one load at 2026-01-01 00:00:00, in DuckDB SQL, without csd_id (which new
+# versions get which new key is open): stored versions with the updated keys' active versions
+# closed at the load time, plus one open version per changed ticket under the next load id.
+FACTS_AFTER_LOAD_WITHOUT_KEYS_SQL = """-- uses: _ticket_batch
+WITH closed AS (
+    SELECT v.* REPLACE (
+        CASE WHEN v.source_id = 3 AND v.active_flag = 1 AND v.source_system_identifier IN
+                  (SELECT source_system_identifier FROM routed WHERE router_group = 'UPDATE') THEN 0
+             ELSE v.active_flag END AS active_flag,
+        CASE WHEN v.source_id = 3 AND v.active_flag = 1 AND v.source_system_identifier IN
+                  (SELECT source_system_identifier FROM routed WHERE router_group = 'UPDATE')
+             THEN TIMESTAMP '2026-01-01 00:00:00' ELSE v.end_date END AS end_date)
+    FROM interaction_versions v
+),
+added AS (
+    SELECT source_id, source_system_identifier, agent_id, interaction_date, support_area_id,
+           interaction_status, interaction_type, customer_type_id, handle_time, work_time,
+           first_contact_resolution, query_status, solution_type, customer_rating, source_hash_key,
+           (SELECT coalesce(max(data_load_id), 0) + 1 FROM load_runs) AS data_load_id, is_valid_data,
+           1 AS active_flag, TIMESTAMP '2026-01-01 00:00:00' AS start_date,
+           TIMESTAMP '2099-12-31 00:00:00' AS end_date
+    FROM conformed
+)
+SELECT * EXCLUDE (csd_id) FROM closed
+UNION ALL
+SELECT * FROM added
+"""
+
 
 def _facts(spark, tables):
     return read_table(spark, tables, "interaction_versions")

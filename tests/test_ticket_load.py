@@ -137,3 +137,19 @@ def test_compaction_keeps_the_fact_table(spark):
     run_ticket_load(spark, tables, root, "run-2", LOAD2, clock=lambda: LOAD2)
     rows = wh.facts().collect()
     assert len(rows) == 7 and sum(r.active_flag for r in rows) == 5
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_load_matches_sql_apart_from_new_keys(spark, scale):
+    from ringledger.plans import warehouse_reports
+    from ringledger.plans.sql import compose
+    from tests.conftest import data_dir, duck_rows, normalized
+
+    tables = data_dir(scale)
+    facts = warehouse_reports.incremental_ticket_load(spark, tables)
+    _, expected = duck_rows(compose(warehouse_reports.FACTS_AFTER_LOAD_WITHOUT_KEYS_SQL), tables)
+    assert normalized(facts.drop("csd_id").collect()) == normalized(expected)
+    base = spark.read.parquet(f"{tables}/interaction_versions.parquet")
+    top = base.agg(F.max("csd_id")).first()[0] or 0
+    new_ids = sorted(r.csd_id for r in facts.where(F.col("csd_id") > top).collect())
+    assert new_ids == list(range(top + 1, top + 1 + len(new_ids)))
