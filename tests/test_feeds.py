@@ -179,3 +179,17 @@ def test_results_do_not_depend_on_partition_count(spark):
                         normalized(warehouse_reports.agent_kpis(spark, tables).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_document_and_message_rates(spark):
+    n = 100_000
+    docs = synth.synthesize_documents(spark, n, 11, "2026-01-01 00:00:00", 0, 0, ["A"], ["B"], ["C"])
+    total = docs.count()
+    assert abs((total - n) / n - 0.25) < 0.01
+    nulls = docs.where(F.greatest(*[F.col(c).isNull().cast("int") for c in synth.DOCUMENT_NULLABLE]) == 1).count()
+    assert abs(nulls / n - 0.1) < 0.01
+    msgs = synth.synthesize_messages(spark, n, 11, "2026-01-01 00:00:00", 0, 0, ["A"], ["B"], ["C"])
+    assert abs((msgs.count() - n) / n - 0.25) < 0.01
+    empty = msgs.where(F.col("serial_number") <= n).where(F.col("message").contains(" />")).count()
+    assert abs(empty / n - 0.1) < 0.01
+    assert msgs.where(F.col("serial_number") > n).where(F.col("message").contains(" />")).count() == 0
