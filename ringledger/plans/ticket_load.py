@@ -19,7 +19,7 @@ from ringledger.operators import audit, dimensions, keys, loading, tickets
 from ringledger.operators.common import latest_per_key
 from ringledger.operators.history import close_versions, open_end
 from ringledger.plans.warehouse import Warehouse
-from ringledger.schemas import FACT_COLUMNS, LOAD_COUNT_COLUMNS
+from ringledger.schemas import FACT_COLUMNS, LOAD_COUNT_COLUMNS, LOAD_RUN_SCHEMA
 from ringledger.session import checkpoint_root
 from ringledger.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
     ``interrupt_after`` ("audit_open" or "fact_write") stops the run there, as a crash would.
     """
     wh = Warehouse(spark, tables, warehouse_root)
-    run_schema = wh.load_runs().select(*audit.LOAD_RUN_COLUMNS).schema
+    run_schema = LOAD_RUN_SCHEMA
     runs = wh.load_runs().collect()
     for r in runs:
         if r["dag_id"] == run_id and r["load_status"] == "SUCCESS":
