@@ -23,21 +23,20 @@ def active_history(facts: DataFrame, source_id: int) -> DataFrame:
 def route_changes(hashed: DataFrame, facts: DataFrame, source_id: int) -> DataFrame:
     """Label each ticket INSERT (no active version), DUPLICATE (same hash) or UPDATE.
 
-    The active history is first reduced to the keys of the batch, then to the newest active
-    version per key, so only the batch's keys travel through the shuffle twice.
+    The batch arrives partitioned by business key (its dedup reduction), so it is joined to the
+    source's active versions without being shuffled again, and the newest matching version per key
+    is picked by a reduction on that same partitioning. The delivery lines are read only once.
     """
-    history = active_history(facts, source_id)
-    keys = hashed.select("source_system_identifier")
-    touched = history.join(keys, "source_system_identifier", "left_semi")
-    newest = latest_per_key(touched, ["source_system_identifier"], ["csd_id"],
-                            ["csd_id", "source_hash_key"])
-    newest = newest.select("source_system_identifier", F.col("csd_id").alias("historic_csd_id"),
-                           F.col("source_hash_key").alias("historic_hash"))
-    joined = hashed.join(newest, "source_system_identifier", "left")
+    history = active_history(facts, source_id).select(
+        "source_system_identifier", F.col("csd_id").alias("historic_csd_id"),
+        F.col("source_hash_key").alias("historic_hash"))
+    joined = hashed.join(history, "source_system_identifier", "left")
+    payload = [c for c in hashed.columns if c != "source_system_identifier"] + ["historic_csd_id", "historic_hash"]
+    newest = latest_per_key(joined, ["source_system_identifier"], ["historic_csd_id"], payload)
     group = (F.when(F.col("historic_csd_id").isNull(), "INSERT")
              .when(F.col("source_hash_key") == F.col("historic_hash"), "DUPLICATE")
              .otherwise("UPDATE"))
-    return joined.withColumn("router_group", group)
+    return newest.select(*hashed.columns, "historic_csd_id", "historic_hash").withColumn("router_group", group)
 
 
 def validity_flag() -> F.Column:
