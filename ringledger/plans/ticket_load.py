@@ -263,13 +263,16 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
                               tickets.CLEAN_COLUMNS)
     hashed = tickets.ticket_row_hash(per_step)
 
-    history = loading.active_history(facts, source_id)
-    touched = history.join(hashed.select("source_system_identifier").distinct(), "source_system_identifier",
-                           "left_semi")
-    newest = latest_per_key(touched, ["source_system_identifier"], ["csd_id"], ["csd_id", "source_hash_key"]) \
-        .select("source_system_identifier", F.col("csd_id").alias("historic_csd_id"),
-                F.col("source_hash_key").alias("historic_hash"))
-    joined = hashed.join(newest, "source_system_identifier", "left")
+    # Join the history to the per-step tickets and keep the newest active version per (key, step):
+    # both the reduction and the per-key window below reuse the join's partitioning by key, and
+    # the delivery lines are read once.
+    history = loading.active_history(facts, source_id).select(
+        "source_system_identifier", F.col("csd_id").alias("historic_csd_id"),
+        F.col("source_hash_key").alias("historic_hash"))
+    payload = [c for c in hashed.columns if c not in ("source_system_identifier", "_step")] + \
+        ["historic_csd_id", "historic_hash"]
+    joined = latest_per_key(hashed.join(history, "source_system_identifier", "left"),
+                            ["source_system_identifier", "_step"], ["historic_csd_id"], payload)
     w = Window.partitionBy("source_system_identifier").orderBy("_step")
     first = F.row_number().over(w) == 1
     prior_hash = F.when(first, F.col("historic_hash")).otherwise(F.lag("source_hash_key").over(w))
