@@ -73,18 +73,24 @@ class Words(NamedTuple):
     ends: np.ndarray    #: int64, byte offset behind each word in its text
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """Hash every word of every text; a null text has no words."""
+def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, each closed by a line feed, and where each text starts and the last ends."""
     large = pc.fill_null(texts, "").cast(pa.large_string())
     closed = pc.binary_join_element_wise(large, pa.scalar("", large.type), pa.scalar("\n", large.type))
     if isinstance(closed, pa.ChunkedArray):
         closed = closed.combine_chunks()
-    offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset:closed.offset + len(closed) + 1]
     if not len(closed):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset:closed.offset + len(closed) + 1]
+    return np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
+    """Hash every word of every text; a null text has no words."""
+    data, offsets = flat_text(texts)
+    if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, none)
-    data = np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
     hashes, starts, ends = [], [], []
     at = 0
     while at < len(data):
