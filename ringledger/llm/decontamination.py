@@ -100,7 +100,7 @@ def _matches(batches, items: list, hashes: np.ndarray, bounds: np.ndarray, seeds
         new = np.ones(len(text), bool)
         new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) > SHIFT)
         starts = np.flatnonzero(new)
-        ends = np.append(starts[1:], len(text))
+        ends = np.append(starts[1:], len(text))[:len(starts)]
         begins = np.cumsum(words.counts) - words.counts
         best: dict[tuple[int, int], tuple] = {}
         for a, b in zip(starts.tolist(), ends.tolist(), strict=True):

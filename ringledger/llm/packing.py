@@ -27,12 +27,13 @@ from ringledger.llm.words import text_slices
 
 #: Characters of distinct words whose ids a worker remembers; it forgets them all beyond that.
 REMEMBERED_CHARACTERS = 8_000_000
+MARKS = ".,;:!?*#$%&)\"-"
 
 
 class WordIds(dict):
     """Token ids of blank-separated words as little-endian 32-bit integers, remembered by word.
 
-    Right for tokenizers that drop white space and never join characters across it.
+    Right for lower-casing tokenizers that drop white space and never join words with marks or across blanks.
     """
 
     def __init__(self, tokenizer: str):
@@ -48,11 +49,22 @@ class WordIds(dict):
             if self.characters > REMEMBERED_CHARACTERS:
                 self.clear()
                 self.characters, new = 0, list(set(words))
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found, strict=True))
-            self.characters += sum(map(len, new))
+            parts = {w: self._parts(w) for w in new}
+            unknown = list({p for pair in parts.values() for p in pair if p not in self})
+            found = self.tokenizer.encode_batch(unknown, add_special_tokens=False)
+            self.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(unknown, found, strict=True))
+            self.update((w, b"".join(map(self.__getitem__, pair))) for w, pair in parts.items())
+            self.characters += sum(map(len, new)) + sum(map(len, unknown))
         return b"".join(map(self.__getitem__, words))
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A word and the marks behind it, which the tokenizer never joins; many words then share an entry."""
+        if "<|" in word or not word.isascii():
+            return (word,)
+        stem = word.rstrip(MARKS)
+        return (stem.lower(), word[len(stem):]) if stem[-1:].isalpha() else (word,)
+
 
 _READY: dict[int, WordIds] = {}
 
