@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ringledger.schemas import RATING_WORDS
 
-_INT_TEXT = r"^-?[0-9]+$"
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_NUMBER_TEXT = r"^(-?[0-9]+)(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -31,8 +31,7 @@ def strict_int(c) -> Column:
 def lenient_int(c) -> Column:
     """Digits with an optional fraction as an int truncated toward zero ("120.0" is 120); else NULL."""
     c = _col(c)
-    as_decimal = c.try_cast("decimal(38,6)")
-    return F.when(c.rlike(_NUMBER_TEXT), as_decimal.try_cast("int"))
+    return F.when(c.rlike(_NUMBER_TEXT), F.regexp_extract(c, _NUMBER_TEXT, 1).try_cast("int"))
 
 
 def strict_long(c) -> Column:
@@ -82,7 +81,7 @@ def parse_fixed_timestamp(c, layout: str) -> Column:
             pattern += re.escape(layout[i])
             pos += 1
             i += 1
-    pattern += "$"
+    pattern += r"\z"
 
     def part(token):
         start, width = positions[token]
@@ -97,7 +96,7 @@ def parse_fixed_timestamp(c, layout: str) -> Column:
 def hms_to_seconds(c) -> Column:
     """``H:MM:SS`` text to whole seconds; any other form is NULL."""
     c = _col(c)
-    rx = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
+    rx = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
     hours = F.regexp_extract(c, rx, 1).try_cast("int")
     total = (hours.try_cast("bigint") * 3600 + F.regexp_extract(c, rx, 2).cast("int") * 60
              + F.regexp_extract(c, rx, 3).cast("int"))

@@ -16,8 +16,12 @@ from ringledger.functions.text import strict_long
 CORRUPT = "_corrupt_record"
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                 "ignoreSurroundingSpaces": "false"}
-# One RECORD element, optionally after an XML declaration, with nothing but blanks after it.
-_RECORD_SHAPE = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<RECORD(\s[^>]*)?>.*</RECORD>\s*$"
+# Comments, character data sections and processing instructions may hold anything that looks like a tag.
+_ASIDES = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+# RECORD is the outermost element, with nothing but blanks around it.
+_RECORD_SHAPE = r"(?s)^\s*<RECORD(\s[^>]*)?>.*</RECORD\s*>\s*\z"
+# Another element begins after RECORD has ended: the text has several roots.
+_SECOND_ROOT = r"</RECORD\s*>[^<]*<[^/]"
 
 
 def record_schema(elements: list[str]) -> T.StructType:
@@ -31,8 +35,10 @@ def parse_record(text: Column, elements: list[str]) -> Column:
 
 
 def well_formed_record(text: Column, parsed: Column) -> Column:
-    """True when the text is one well-formed RECORD document."""
-    return text.rlike(_RECORD_SHAPE) & parsed[CORRUPT].isNull()
+    """True when the text is one well-formed RECORD document; false for an absent text."""
+    plain = F.when(text.rlike(r"<[!?]"), F.regexp_replace(text, _ASIDES, "")).otherwise(text)
+    well_formed = plain.rlike(_RECORD_SHAPE) & ~plain.rlike(_SECOND_ROOT) & parsed[CORRUPT].isNull()
+    return F.coalesce(well_formed, F.lit(False))
 
 
 def element_id(parsed: Column, element: str) -> Column:

@@ -112,20 +112,23 @@ def field_null_profile(feed_lines: DataFrame, collection: DataFrame, decoded_key
     return csv.unionByName(json).unionByName(xml)
 
 
-def _rate(feed: str, ids: DataFrame, key: str) -> DataFrame:
-    per_id = ids.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    agg = per_id.agg(F.count(F.lit(1)).cast("bigint").alias("business_ids"),
+def _rate(feed: str, rows: DataFrame, key: str, absent: int | None = None) -> DataFrame:
+    """Revised ids of one feed; every row counts as a record, also one whose id is null or ``absent``."""
+    per_id = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    known = F.col(key).isNotNull() if absent is None else F.col(key) != absent
+    per_id = per_id.withColumn("_n", F.when(known, F.col("_rows")))
+    agg = per_id.agg(F.count("_n").cast("bigint").alias("business_ids"),
                      F.count_if(F.col("_n") >= 2).cast("bigint").alias("revised_ids"),
-                     F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("records"))
+                     F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("records"))
     share = F.when(F.col("business_ids") > 0, F.col("revised_ids") / F.col("business_ids")).otherwise(F.lit(0.0))
     return agg.select(F.lit(feed).alias("feed"), "business_ids", "revised_ids",
                       share.cast("double").alias("revised_share"), "records")
 
 
 def revision_rate_by_feed(ticket_scan: DataFrame, collection: DataFrame, archive: DataFrame) -> DataFrame:
-    csv = _rate("CSV", ticket_scan.where(F.col("ticket_identifier").isNotNull()), "ticket_identifier")
+    csv = _rate("CSV", ticket_scan, "ticket_identifier")
     json = _rate("JSON", collection, "record_id")
-    xml = _rate("XML", archive.where(F.col("stream_record_id") != 0), "stream_record_id")
+    xml = _rate("XML", archive, "stream_record_id", 0)
     return csv.unionByName(json).unionByName(xml)
 
 

@@ -52,7 +52,8 @@ def message_records(archive: DataFrame, source_name: str, mark: int) -> DataFram
     solve = t("FIRST_CONTACT_SOLVE")
     return p.select(
         business_key(f"{source_name} - ", F.col("stream_record_id")).alias("source_system_identifier"),
-        row_hash(*[t(e) for e in XML_ELEMENTS[1:]]).alias("source_hash_key"),
+        # The serial number and the time of sending change with every copy of a record.
+        row_hash(*[t(e) for e in XML_ELEMENTS if e not in ("SERIAL_NUMBER", "TIME_STAMP")]).alias("source_hash_key"),
         t("AGENT_CODE").alias("agent_name"),
         t("CONTACT_REGARDING").alias("support_category"),
         t("CUSTOMER_TYPE").alias("type_of_customer"),

@@ -7,7 +7,6 @@ applies (one row per serial, the latest message winning), which gives the same t
 
 from __future__ import annotations
 
-import os
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from ringledger.operators import cross_feed, documents, messages, quality, tickets
 from ringledger.session import scratch_path
 from ringledger.sources.documents import read_collection
+from ringledger.sources.storage import is_file
 from ringledger.sources.tables import read_table, table_path
 from ringledger.sources.topic import publish
 from ringledger.streaming import archive as stream
@@ -90,9 +90,9 @@ def xml_message_export(spark: SparkSession, tables: str, topic: str = "kestrel-i
     return exported
 
 
-def _topic_source(tables: str) -> tuple[str, str | None]:
+def _topic_source(spark: SparkSession, tables: str) -> tuple[str, str | None]:
     path = table_path(tables, "xml_messages")
-    if "://" not in path and os.path.isfile(path):
+    if is_file(spark, path):
         return tables, "xml_messages.parquet"
     return path, None
 
@@ -100,7 +100,7 @@ def _topic_source(tables: str) -> tuple[str, str | None]:
 def _run_archive(spark: SparkSession, tables: str, monotonic: bool, interrupt_after_batch=None,
                  root: str | None = None) -> str:
     root = root or scratch_path(spark, "archive")
-    source, glob = _topic_source(tables)
+    source, glob = _topic_source(spark, tables)
     query = stream.start_archive_stream(spark, source, f"{root}/archive", f"{root}/checkpoint",
                                         file_glob=glob, monotonic=monotonic, available_now=True,
                                         interrupt_after_batch=interrupt_after_batch)

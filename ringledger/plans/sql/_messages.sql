@@ -8,7 +8,7 @@ decoded AS (
 ),
 elements AS (
     SELECT *,
-        regexp_full_match(payload, '\s*<RECORD>(<[A-Za-z_]+>[^<>]*</[A-Za-z_]+>|<[A-Za-z_]+\s*/>)*</RECORD>\s*') AS well_formed,
+        coalesce(regexp_full_match(payload, '\s*<RECORD>(<[A-Za-z_]+>[^<>]*</[A-Za-z_]+>|<[A-Za-z_]+\s*/>)*</RECORD>\s*'), false) AS well_formed,
         replace(replace(replace(replace(replace(CASE WHEN regexp_matches(payload, '<SERIAL_NUMBER\s*/>') THEN '' WHEN regexp_matches(payload, '<SERIAL_NUMBER>') THEN regexp_extract(payload, '<SERIAL_NUMBER>([^<]*)</SERIAL_NUMBER>', 1) END, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') AS serial_number_text,
         replace(replace(replace(replace(replace(CASE WHEN regexp_matches(payload, '<SUPPORT_IDENTIFIER\s*/>') THEN '' WHEN regexp_matches(payload, '<SUPPORT_IDENTIFIER>') THEN regexp_extract(payload, '<SUPPORT_IDENTIFIER>([^<]*)</SUPPORT_IDENTIFIER>', 1) END, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') AS support_identifier_text,
         replace(replace(replace(replace(replace(CASE WHEN regexp_matches(payload, '<CONTACT_REGARDING\s*/>') THEN '' WHEN regexp_matches(payload, '<CONTACT_REGARDING>') THEN regexp_extract(payload, '<CONTACT_REGARDING>([^<]*)</CONTACT_REGARDING>', 1) END, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') AS contact_regarding_text,

@@ -21,6 +21,7 @@ from ringledger.operators.history import close_versions, open_end
 from ringledger.plans.warehouse import Warehouse
 from ringledger.schemas import FACT_COLUMNS, LOAD_COUNT_COLUMNS, LOAD_RUN_SCHEMA
 from ringledger.session import checkpoint_root
+from ringledger.sources.storage import claim_range
 from ringledger.sources.tables import read_table
 
 
@@ -132,17 +133,21 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
 
     local_runs = spark.createDataFrame([[r[c] for c in audit.LOAD_RUN_COLUMNS] for r in runs], run_schema)
     opened = audit.audit_open(local_runs, run_id, clock()).where(F.col("dag_id") == run_id).first()
-    load_id = int(opened["data_load_id"])
-    newer = [r for r in runs if r["data_load_id"] > load_id and r["load_status"] == "SUCCESS"]
+    event = opened.asDict()
+    if all(r["dag_id"] != run_id for r in runs):
+        event["data_load_id"] = claim_range(spark, f"{wh.root}/claims/load_id", int(opened["data_load_id"]) - 1, 1)
+    load_id = int(event["data_load_id"])
+    # Loads of other sources don't matter; runs from before the log name no source and may be this one's.
+    newer = [r for r in runs if r["data_load_id"] > load_id and r["load_status"] == "SUCCESS"
+             and r["source_id"] in (None, source_id)]
     if newer:
         raise RuntimeError(f"run {run_id!r} is no longer the newest load; retry it under a new run id")
-    event = opened.asDict()
+    opened_row = spark.createDataFrame([[event[c] for c in audit.LOAD_RUN_COLUMNS]], run_schema)
     event.update(source_id=source_id, highest_file_id=None, attempt=None)
     wh.write_event(event)
     if interrupt_after == "audit_open":
         raise InterruptedLoad("stopped after opening the audit row")
 
-    opened_row = spark.createDataFrame([[opened[c] for c in audit.LOAD_RUN_COLUMNS]], run_schema)
     try:
         facts = wh.facts(runs)
         conformed_all, rejects = build_batch(facts, source_id, mark)
@@ -157,7 +162,8 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
         metrics = loading.load_metrics(staged).first().asDict()
         top = facts.agg(F.coalesce(F.max("csd_id"), F.lit(0)).alias("m")).first()["m"]
         changed = staged.where(~F.col("_unchanged"))
-        with_ids = keys.ids_from_positions(changed, int(top), "csd_id", "_unchanged")
+        first_id = claim_range(spark, f"{wh.root}/claims/csd_id", int(top), max(1, int(metrics["upsert_count"])))
+        with_ids = keys.ids_from_positions(changed, first_id - 1, "csd_id", "_unchanged")
         versions = new_versions(with_ids, load_id, load_time).withColumn("change", F.lit("version"))
         closings = close_versions(staged, facts, source_id, load_time)
         closing_rows = closings.select(*[
@@ -240,6 +246,7 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
     if not plan:
         return []
     top_load = max((int(r["data_load_id"]) for r in runs), default=0)
+    top_load = claim_range(spark, f"{wh.root}/claims/load_id", top_load, len(plan)) - 1
     steps, load_time = [], None
     for k, f in enumerate(plan, start=1):
         modified = f["file_modified"]
@@ -288,7 +295,9 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
     per_step_metrics = {r["_step"]: r.asDict() for r in _metrics_by_step(staged).collect()}
     top = facts.agg(F.coalesce(F.max("csd_id"), F.lit(0)).alias("m")).first()["m"]
     changed = staged.where(F.col("router_group") != "DUPLICATE")
-    with_ids = keys.assign_dense_ids(changed, int(top), "csd_id", group="_step").join(
+    upserts = sum(int(m["upsert_count"]) for m in per_step_metrics.values())
+    first_id = claim_range(spark, f"{wh.root}/claims/csd_id", int(top), max(1, upserts))
+    with_ids = keys.assign_dense_ids(changed, first_id - 1, "csd_id", group="_step").join(
         F.broadcast(step_df.select("_step", "_load_id", "_load_time")), "_step")
     versions = with_ids.select(*[
         F.col("_load_id").alias(c) if c == "data_load_id"
@@ -316,6 +325,11 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
         else F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in FACT_COLUMNS],
         "_step").withColumn("change", F.lit("closure"))
     folder = wh.write_step_changes(versions.unionByName(closings))
+    rejects = tickets.quarantine_rejects(all_lines.where(tickets.strict_int("ticket_identifier").isNull())
+                                         .dropDuplicates(["file_name", "row_pos"]))
+    (rejects.join(step_df.select("file_name", F.col("_load_id").alias("load")), "file_name")
+     .withColumn("attempt", F.lit(uuid.uuid4().hex[:16])).write.mode("append").partitionBy("load", "attempt")
+     .parquet(f"{wh.root}/ticket_rejects"))
 
     events, results = [], []
     stamp = clock or (lambda: None)
@@ -326,7 +340,8 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
         opened.update(data_load_id=load_id, dag_id=run_id, load_status="SUCCESS", load_start_date=step_time,
                       load_end_date=end, load_duration=f"{(end - step_time).total_seconds():.2f} seconds")
         opened.update({c: m[c] for c in LOAD_COUNT_COLUMNS})
-        opened.update(source_id=source_id, highest_file_id=file_no, attempt=f"{folder}/_step={k}")
+        opened.update(source_id=source_id, highest_file_id=file_no,
+                      attempt=f"{folder}/_step={k}" if m["upsert_count"] else None)
         events.append(opened)
         results.append(LoadResult("SUCCESS", load_id, file_no, {c: m[c] for c in LOAD_COUNT_COLUMNS}))
     wh.write_events(events)

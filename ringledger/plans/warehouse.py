@@ -15,13 +15,13 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringledger.operators.common import latest_per_key
 from ringledger.schemas import FACT_COLUMNS, FACT_SCHEMA, LOAD_RUN_COLUMNS, LOAD_RUN_SCHEMA
+from ringledger.sources.storage import exists
 from ringledger.sources.tables import read_table
 
 AUDIT_EVENT_SCHEMA = T.StructType(list(LOAD_RUN_SCHEMA.fields) + [
@@ -33,6 +33,8 @@ AUDIT_EVENT_SCHEMA = T.StructType(list(LOAD_RUN_SCHEMA.fields) + [
 
 CHANGE_SCHEMA = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("change", T.StringType())])
 
+SNAPSHOT_DDL = "path string, attempts array<string>, made_at long"
+
 
 class Warehouse:
     """Views over the base tables in ``base_folder`` and the load log in ``root``."""
@@ -47,10 +49,9 @@ class Warehouse:
 
     # -- audit log -------------------------------------------------------------------------
     def audit_events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(AUDIT_EVENT_SCHEMA).parquet(self.audit_path)
-        except AnalysisException:
+        if not exists(self.spark, self.audit_path):
             return self.spark.createDataFrame([], AUDIT_EVENT_SCHEMA)
+        return self.spark.read.schema(AUDIT_EVENT_SCHEMA).parquet(self.audit_path)
 
     def load_runs(self) -> DataFrame:
         """The audit table: base rows overlaid with the latest event of each load id."""
@@ -69,26 +70,28 @@ class Warehouse:
         self.spark.createDataFrame([ordered], AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.audit_path)
 
     # -- facts ---------------------------------------------------------------------------
-    def committed_changes(self, runs: list | None = None) -> DataFrame | None:
-        """Changes of committed loads; an audit row's ``attempt`` is its change folder's relative path."""
-        paths = [f"{self.changes_path}/{a}" for _, a in self.committed_attempts(runs)]
+    def committed_changes(self, runs: list | None = None, folded: frozenset[str] = frozenset()) -> DataFrame | None:
+        """Changes of committed loads, but for the ``folded`` attempts, which a snapshot holds already.
+
+        An audit row's ``attempt`` is its change folder's relative path.
+        """
+        paths = [f"{self.changes_path}/{a}" for _, a in self.committed_attempts(runs) if a not in folded]
         if not paths:
             return None
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
 
-    def latest_snapshot(self) -> tuple[str, int] | None:
-        """(folder, highest load id folded in) of the newest compacted fact snapshot, if any."""
-        try:
-            rows = self.spark.read.schema("path string, up_to_load long, made_at long") \
-                .parquet(self.snapshot_log).orderBy(F.col("made_at").desc()).limit(1).collect()
-        except AnalysisException:
+    def latest_snapshot(self) -> tuple[str, frozenset[str]] | None:
+        """(folder, attempts folded in) of the newest compacted fact snapshot, if any."""
+        if not exists(self.spark, self.snapshot_log):
             return None
-        return (rows[0]["path"], int(rows[0]["up_to_load"])) if rows else None
+        rows = self.spark.read.schema(SNAPSHOT_DDL).parquet(self.snapshot_log).orderBy(F.desc("made_at")).limit(1).collect()
+        return (rows[0]["path"], frozenset(rows[0]["attempts"])) if rows else None
 
     def facts(self, runs: list | None = None) -> DataFrame:
         """The fact table as committed loads left it: base and new versions, closings applied.
 
-        After a compaction the base is the newest snapshot and only later loads are applied.
+        After a compaction the base is the newest snapshot, and every committed attempt that it doesn't
+        hold is applied, also one of a load that opened before the compaction and committed after it.
         """
         snapshot = self.latest_snapshot()
         if snapshot is None:
@@ -96,8 +99,7 @@ class Warehouse:
             changes = self.committed_changes(runs)
         else:
             base = self.spark.read.schema(FACT_SCHEMA).parquet(snapshot[0])
-            runs = runs if runs is not None else self.load_runs().collect()
-            changes = self.committed_changes([r for r in runs if int(r["data_load_id"]) > snapshot[1]])
+            changes = self.committed_changes(runs, snapshot[1])
         if changes is None:
             return base
         versions = base.unionByName(changes.where(F.col("change") == "version").select(*FACT_COLUMNS))
@@ -117,12 +119,10 @@ class Warehouse:
         to it only once it is complete, and nothing older is deleted.
         """
         runs = self.load_runs().collect()
-        committed = [int(r["data_load_id"]) for r in runs if r["load_status"] == "SUCCESS"]
-        up_to = max(committed, default=0)
+        attempts = [a for _, a in self.committed_attempts(runs)]
         folder = f"{self.root}/fact_snapshot-{uuid.uuid4().hex[:16]}"
         self.facts(runs).write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(folder, up_to, time.time_ns() // 1000)],
-                                   "path string, up_to_load long, made_at long") \
+        self.spark.createDataFrame([(folder, attempts, time.time_ns() // 1000)], SNAPSHOT_DDL) \
             .write.mode("append").parquet(self.snapshot_log)
         return folder
 
