@@ -13,7 +13,7 @@ a join on those words finds every pair. Candidates are then verified on the whol
   words, so passages that many documents share do not make candidates of them all. The order does not
   affect which pairs are found.
 - Documents with equal sets count as one. Groups of copies are first compared with their most central
-  member; only members that this leaves in different components are compared with each other.
+  member; only members that this leaves in different components are compared with each other, in tiles.
 """
 
 from __future__ import annotations
@@ -193,16 +193,47 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(partial(_verify, percent=percent), "a long, b long")
 
 
-def _across(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs of sets that share a sketch word and aren't in one component."""
-    members = shared.join(grouped, shared.set_id == grouped.node, "left").select(
-        "word", "set_id", F.coalesce("component", "set_id").alias("component"))
-    split = members.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(split.where("low < high").select("word"), "word")
-    one, other = members.alias("one"), members.alias("other")
-    return one.join(other, F.expr(
-        "one.word = other.word and one.set_id < other.set_id and one.component <> other.component")).select(
-            F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
+def _neighbours(table, percent):
+    """Pairs of two tiles' sets that lie in different components and whose bit sketches are close enough."""
+    ids, sizes, components, tiles = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "component", "tile"))
+    one_tile = table.column("lower")[0] == table.column("upper")[0]
+    bits = [np.frombuffer(v.as_buffer(), np.uint64) for chunk in table.column("bits").chunks for v in chunk]
+    widths = np.array([len(x) for x in bits])
+    found = []
+    for width in np.unique(widths):
+        mine = np.flatnonzero(widths == width)
+        wide = np.flatnonzero(widths == 2 * width)
+        sketches = np.stack([bits[i] for i in mine])
+        theirs = np.concatenate([mine, wide])
+        others = np.concatenate([sketches, *[(bits[i][:width] ^ bits[i][width:])[None] for i in wide]])
+        for i, sketch in zip(mine, sketches):
+            both = sizes[i] + sizes[theirs]
+            near = ((components[theirs] != components[i]) & (one_tile | (tiles[theirs] != tiles[i]))
+                    & (100 * np.minimum(sizes[i], sizes[theirs]) >= percent * np.maximum(sizes[i], sizes[theirs])))
+            at = np.flatnonzero(near)
+            differ = np.bitwise_count(others[at] ^ sketch).sum(axis=1, dtype=np.int64)
+            partners = ids[theirs[at[differ <= (100 - percent) * both[at] // (100 + percent)]]]
+            found.append(np.stack([np.minimum(partners, ids[i]), np.maximum(partners, ids[i])]))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _across(around: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Candidates among the sets around each center that are in different components.
+
+    ``around`` has center, within, set_id, component; only sets with equal ``within`` are compared. The
+    sets around a center are dealt into tiles, and a task compares two tiles, so that both a task's rows
+    and the copies of a row grow with the square root of their number.
+    """
+    several = around.groupBy("center", "within").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where(
+            "low < high").select("center", "within", F.ceil(F.sqrt("members") / 4).cast("int").alias("tiles"))
+    dealt = around.join(several, ["center", "within"]).join(classes.select("set_id", "n_shingles", "bits"), "set_id")
+    dealt = dealt.withColumn("tile", F.pmod(F.hash("set_id"), "tiles")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return dealt.select("center", "within", F.least("tile", "other").alias("lower"), F.greatest("tile", "other").alias("upper"),
+                        "tile", "set_id", "component", "n_shingles", "bits").groupBy(
+        "center", "within", "lower", "upper").applyInArrow(partial(_neighbours, percent=percent), "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -239,12 +270,14 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # Compare every member of a group with its most central one: the set that shares most with others.
     weights = shared.groupBy("set_id").agg(F.sum("sharers").alias("weight"))
     centers = shared.join(weights, "set_id").groupBy("word").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"))
-    pairs = shared.join(centers, "word").where("set_id <> b").select(
-        F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
+    around = staged(shared.join(centers, "word").where("set_id <> b").select(F.col("b").alias("center"), "set_id").distinct(), "centers")
+    pairs = around.select(F.least("set_id", "center").alias("a"), F.greatest("set_id", "center").alias("b")).distinct()
     central = staged(_candidates(pairs, classes, percent), "central-pairs")
-    # Then the members that this leaves in different components with each other.
-    tentative = connected_components(central)
-    crossing = staged(_candidates(_across(shared, tentative), classes, percent), "crossing-pairs")
+    # Sets that share a sketch word share its center too: compare those around it that this leaves in different components.
+    tentative = connected_components(central).withColumnRenamed("node", "set_id")
+    around = around.join(tentative, "set_id", "left")
+    crossing = staged(_across(around.select(
+        "center", F.lit(0).cast("long").alias("within"), "set_id", F.coalesce("component", "set_id").alias("component")), classes, percent), "crossing-pairs")
 
     wanted = central.unionAll(crossing).select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sets = texts.join(wanted.join(classes, "set_id").select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
@@ -253,9 +286,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     sets = staged(sets, "whole-sets")
     links = staged(_links(central.unionAll(crossing), sets, percent), "links")
     # Groups that only unverified candidates held together may have fallen apart: compare their members too.
-    verified = connected_components(links)
-    apart = _across(shared.join(sets.select("set_id"), "set_id"), verified)
-    more = _links(_candidates(apart.join(central.unionAll(crossing), ["a", "b"], "left_anti"), classes, percent), sets, percent)
+    verified = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("verified"))
+    apart = around.where("component is not null").join(verified, "set_id", "left").select(
+        "center", F.col("component").alias("within"), "set_id", F.coalesce("verified", "set_id").alias("component"))
+    more = _links(_across(apart, classes, percent), sets, percent)
     links = links.unionAll(more)
 
     joined = connected_components(links).join(classes, F.col("node") == F.col("set_id"), "left").select(

@@ -41,6 +41,22 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert found == groups_by_all_pairs(rows)
 
 
+def test_many_distant_copies_of_one_text(spark):
+    draw = random.Random(8)
+    original = [f"w{draw.randrange(5000)}" for _ in range(120)]
+    rows = []
+    for doc in range(90):
+        text = original[:draw.randrange(90, 121)]
+        for _ in range(draw.randrange(6)):
+            text[draw.randrange(len(text))] = f"x{draw.randrange(3)}"
+        rows.append((doc, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    expected = groups_by_all_pairs(rows)
+    assert 1 < len({component for _, component in expected.values()}) < 80
+    assert found == expected
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     found = sorted(map(tuple, similar_documents(odd_docs).collect()), key=str)
     assert found == sorted([(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4), (None, 1, None), (5, 1, 5),
