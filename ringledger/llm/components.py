@@ -25,7 +25,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select("a", "b").where("a is not null and b is not null")
     edges = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -36,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
                               F.struct(F.col("a"), F.col("m").alias("b")))).alias("e")).select("e.*").distinct()
         edges = staged(smaller, "links")
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == before:
-            return edges.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
-        before = now
+        rows, nodes, targets, roots = edges.agg(
+            F.count("*"), F.count_distinct("a"), F.count_distinct("b"), F.count_if(F.col("a") == F.col("b"))).first()
+        if rows == nodes and targets == roots:  # every node has one link, and it leads to a root
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

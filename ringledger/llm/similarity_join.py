@@ -188,7 +188,12 @@ def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
     return both.select("a", "b", "x", "y", "n", "m").mapInArrow(partial(_alike, percent=percent), "a long, b long")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs that are similar by their whole sets, taken from one text of each set."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = texts.join(wanted.join(classes, "set_id").select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
+        partial(_whole_sets, length=length), "set_id long, shingles binary").groupBy("set_id").agg(
+            F.first("shingles").alias("shingles"))
     both = _with_both(pairs, sets, {"shingles": ("x", "y")})
     return both.select("a", "b", "x", "y").mapInArrow(partial(_verify, percent=percent), "a long, b long")
 
@@ -221,19 +226,19 @@ def _neighbours(table, percent):
 def _across(around: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Candidates among the sets around each center that are in different components.
 
-    ``around`` has center, within, set_id, component; only sets with equal ``within`` are compared. The
-    sets around a center are dealt into tiles, and a task compares two tiles, so that both a task's rows
-    and the copies of a row grow with the square root of their number.
+    ``around`` has center, set_id, component. The sets around a center are dealt into tiles, and a task
+    compares two tiles, so that both a task's rows and the copies of a row grow with the square root of
+    their number.
     """
-    several = around.groupBy("center", "within").agg(
+    several = around.groupBy("center").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where(
-            "low < high").select("center", "within", F.ceil(F.sqrt("members") / 4).cast("int").alias("tiles"))
-    dealt = around.join(several, ["center", "within"]).join(classes.select("set_id", "n_shingles", "bits"), "set_id")
+            "low < high").select("center", F.ceil(F.sqrt("members") / 4).cast("int").alias("tiles"))
+    dealt = around.join(several, "center").join(classes.select("set_id", "n_shingles", "bits"), "set_id")
     dealt = dealt.withColumn("tile", F.pmod(F.hash("set_id"), "tiles")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return dealt.select("center", "within", F.least("tile", "other").alias("lower"), F.greatest("tile", "other").alias("upper"),
+    return dealt.select("center", F.least("tile", "other").alias("lower"), F.greatest("tile", "other").alias("upper"),
                         "tile", "set_id", "component", "n_shingles", "bits").groupBy(
-        "center", "within", "lower", "upper").applyInArrow(partial(_neighbours, percent=percent), "a long, b long").distinct()
+        "center", "lower", "upper").applyInArrow(partial(_neighbours, percent=percent), "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -273,24 +278,12 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     around = staged(shared.join(centers, "word").where("set_id <> b").select(F.col("b").alias("center"), "set_id").distinct(), "centers")
     pairs = around.select(F.least("set_id", "center").alias("a"), F.greatest("set_id", "center").alias("b")).distinct()
     central = staged(_candidates(pairs, classes, percent), "central-pairs")
-    # Sets that share a sketch word share its center too: compare those around it that this leaves in different components.
-    tentative = connected_components(central).withColumnRenamed("node", "set_id")
-    around = around.join(tentative, "set_id", "left")
-    crossing = staged(_across(around.select(
-        "center", F.lit(0).cast("long").alias("within"), "set_id", F.coalesce("component", "set_id").alias("component")), classes, percent), "crossing-pairs")
-
-    wanted = central.unionAll(crossing).select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = texts.join(wanted.join(classes, "set_id").select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
-        partial(_whole_sets, length=length), "set_id long, shingles binary").groupBy("set_id").agg(
-            F.first("shingles").alias("shingles"))
-    sets = staged(sets, "whole-sets")
-    links = staged(_links(central.unionAll(crossing), sets, percent), "links")
-    # Groups that only unverified candidates held together may have fallen apart: compare their members too.
-    verified = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("verified"))
-    apart = around.where("component is not null").join(verified, "set_id", "left").select(
-        "center", F.col("component").alias("within"), "set_id", F.coalesce("verified", "set_id").alias("component"))
-    more = _links(_across(apart, classes, percent), sets, percent)
-    links = links.unionAll(more)
+    links = staged(_links(central, texts, classes, length, percent), "central-links")
+    # Sets that share a sketch word share its center too: compare those around it that aren't connected yet.
+    connected = connected_components(links).withColumnRenamed("node", "set_id")
+    around = around.join(connected, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    crossing = staged(_across(around, classes, percent), "crossing-pairs")
+    links = links.unionAll(_links(crossing, texts, classes, length, percent))
 
     joined = connected_components(links).join(classes, F.col("node") == F.col("set_id"), "left").select(
         "node", "component", "doc_id")
