@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.components import staged
 
-#: Known forms: name, pattern, the group whose length counts, the least length.
+#: Known forms: name, pattern, the group whose length counts, the least length, and a search that finds every text
+#: with a match of that length (None: the pattern itself).
 FORMS = (
-    ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, None),
+    ("access", r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]{16}"),
+    ("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
 )
 #: Strings to test for randomness.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
@@ -123,8 +124,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", keep: list[str] | N
     columns = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c != "secrets"]
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = F.array_sort(F.concat(*[
-        _spans(text, pattern, kind, group, least, pattern.replace("+", f"{{{least},}}") if not group else None)
-        for kind, (_, pattern, group, least) in enumerate(FORMS)]))
+        _spans(text, pattern, kind, group, least, has) for kind, (_, pattern, group, least, has) in enumerate(FORMS)]))
     random = F.filter(_spans(text, CANDIDATE, len(FORMS)), lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]"))
     found = docs.select(*columns, known.alias("_known"), random.alias("_random"))
     found = found.withColumn("_random", F.filter("_random", lambda x: ~F.exists(
