@@ -1,8 +1,8 @@
 """Find documents that hold test items of benchmarks, also as edited or paraphrased copies.
 
-Rare n-grams of the items are the seeds: of every few neighbouring n-grams those that the fewest
-documents hold, counted over the whole corpus. Where a document has seeds of an item in about the
-item's order, Smith-Waterman alignment of the words around them scores how much of the item is there.
+Smith-Waterman alignment of words scores how much of an item a passage holds. Pairs of neighbouring
+words tell where to align: every error parts at most one pair run from the next, so an alignment that
+scores n has n - 1 pairs of the item at least, and a passage with fewer can be left out unseen.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.words import ALPHANUMERIC, sequence_hashes, text_slices, word_hashes
 
-#: Words of a seed; of every WINDOW neighbouring n-grams of an item the KEPT rarest are seeds.
-SEED, WINDOW, KEPT = 3, 4, 2
-#: Seeds of one item may be shifted against each other by so many words inserted or left out.
-SHIFT = 8
+#: The least score of a passage in words, however short the item.
+LEAST_WORDS = 3
+#: Pairs that more places of the items share than this are looked up only where an item needs them.
+COMMON = 100
 #: Words of test items that one pass over the corpus looks for; more items take more passes.
 PASS_WORDS = 2_000_000
 
@@ -50,70 +50,69 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _grams(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-grams within texts, with their text and place in it; a shorter text is one n-gram of its own length."""
-    values = sequence_hashes(hashes, SEED)
+def _pairs(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of neighbouring words within texts, with their text and place in it."""
+    values = sequence_hashes(hashes, 2)
     ends = np.cumsum(counts)
     text = np.searchsorted(ends, np.arange(len(values)), "right")
-    inside = np.arange(len(values)) + SEED <= ends[text]
-    at = np.flatnonzero(inside)
+    at = np.flatnonzero(np.arange(len(values)) + 2 <= ends[text])
     return values[at], text[at], at - (ends - counts)[text[at]]
 
 
-def _count(batches, grams: np.ndarray):
-    """How many documents of a slice hold each of the given n-grams."""
-    for batch in text_slices(batches, "text"):
-        words = word_hashes(batch.column("text"), ALPHANUMERIC)
-        values, text, _ = _grams(words.hashes, words.counts)
-        hit = np.isin(values, grams)
-        pairs = np.unique(np.stack([values[hit], text[hit].astype(np.uint64)]), axis=1)
-        kinds, copies = np.unique(pairs[0], return_counts=True)
-        yield pa.RecordBatch.from_pydict({"gram": kinds.view(np.int64), "copies": copies.astype(np.int64)})
+def choose_seeds(values: np.ndarray, item: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the pairs to look up, and tell how many of them a passage with each item's wanted score has at least.
 
-
-def choose_seeds(values: np.ndarray, item: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Mark the n-grams that are among the KEPT rarest of some WINDOW neighbours in their item."""
-    chosen = np.zeros(len(values), bool)
-    for i in np.unique(item):
-        at = np.flatnonzero(item == i)
-        for a in range(max(1, len(at) - WINDOW + 1)):
-            near = at[a:a + WINDOW]
-            chosen[near[np.lexsort((values[near], rarity[near]))[:KEPT]]] = True
-    return chosen
+    An item may do without its most common pairs, up to half of those that a passage must have: each one
+    left out lowers the number by one, so no passage is lost.
+    """
+    _, kind, copies = np.unique(values, return_inverse=True, return_counts=True)
+    shared = copies[kind]
+    order = np.lexsort((-shared, item))
+    rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    chosen = np.ones(len(values), bool)
+    chosen[order] = (shared[order] <= COMMON) | (rank >= (wanted[item[order]] - 1) // 2)
+    return chosen, wanted - 1 - np.bincount(item[~chosen], minlength=len(wanted))
 
 
 def _matches(batches, items: list, hashes: np.ndarray, bounds: np.ndarray, seeds: np.ndarray,
-             seed_item: np.ndarray, seed_place: np.ndarray, least: float):
-    """seeds: sorted; with the item and the place in it of each."""
+             seed_item: np.ndarray, wanted: np.ndarray, enough: np.ndarray):
+    """seeds: sorted, with the item of each; wanted and enough: the least score and number of seeds by item."""
+    reach = 2 * np.diff(bounds) - wanted  # words of the longest passage with that score
     for batch in text_slices(batches, "text"):
         words = word_hashes(batch.column("text"), ALPHANUMERIC)
-        values, text, place = _grams(words.hashes, words.counts)
+        values, text, place = _pairs(words.hashes, words.counts)
         low, high = np.searchsorted(seeds, values, "left"), np.searchsorted(seeds, values, "right")
         hit = np.flatnonzero(high > low)
         several = (high - low)[hit]
         which = np.arange(several.sum()) + np.repeat(low[hit] - np.cumsum(several) + several, several)
         hit = np.repeat(hit, several)
-        text, item = text[hit], seed_item[which]
-        shift = place[hit] - seed_place[which]
-        order = np.lexsort((shift, item, text))
-        text, item, shift = text[order], item[order], shift[order]
+        text, item, place = text[hit], seed_item[which], place[hit]
+        order = np.lexsort((place, item, text))
+        text, item, place = text[order], item[order], place[order]
+        new = np.ones(len(text), bool)  # a pair may stand in an item twice
+        new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(place) != 0)
+        text, item, place = text[new], item[new], place[new]
+        last = np.arange(len(text)) + enough[item] - 1
+        first = np.flatnonzero(last < len(text))
+        last = last[first]
+        near = ((text[first] == text[last]) & (item[first] == item[last])
+                & (place[last] - place[first] + 2 <= reach[item[first]]))
+        first, last = first[near], last[near]
+        text, item = text[first], item[first]
+        left = np.maximum(place[last] + 2 - reach[item], 0)
+        right = np.minimum(place[first] + reach[item], words.counts[text])
         new = np.ones(len(text), bool)
-        new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) > SHIFT)
+        new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (left[1:] > right[:-1])
         starts = np.flatnonzero(new)
         ends = np.append(starts[1:], len(text))[:len(starts)]
         begins = np.cumsum(words.counts) - words.counts
         best: dict[tuple[int, int], tuple] = {}
         for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
-            t, i = int(text[a]), int(item[a])
+            t, i, begin = int(text[a]), int(item[a]), int(left[a])
             target = hashes[bounds[i]:bounds[i + 1]]
-            if b - a < min(2, len(target) - SEED + 1):
-                continue
-            left = max(0, int(shift[a]) - SHIFT)
-            right = min(int(words.counts[t]), int(shift[b - 1]) + len(target) + SHIFT)
-            score, x, y = align(target, words.hashes[begins[t] + left:begins[t] + right])
-            score = score / len(target)
-            if score >= least and score > best.get((t, i), (0,))[0]:
-                best[t, i] = (score, left + x, left + y)
+            score, x, y = align(target, words.hashes[begins[t] + begin:begins[t] + int(right[b - 1])])
+            if score >= wanted[i] and score / len(target) > best.get((t, i), (0,))[0]:
+                best[t, i] = (score / len(target), begin + x, begin + y)
         rows = sorted(best.items())
         starts_of, ends_of = words.starts, words.ends
         doc, raw = batch.column("doc_id"), batch.column("text")
@@ -133,8 +132,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
 
     Returns doc_id, item_id (as text), score (1 for a whole exact copy; every word changed, left out or put in
     costs), first_word and n_words of the passage in the document, and the passage. One row for each document
-    and item with a score of ``least`` or more. Words are letters and digits in any case. Null and empty texts,
-    and items of fewer than three words, match nothing; repeated rows of ``docs`` are reported each.
+    and item with a score of ``least`` or more, and of three words or more. Words are letters and digits in any
+    case. Null and empty texts, and items of fewer than three words, match nothing; repeated rows of ``docs`` are reported each.
 
     The items are a stated set that every document is held against: they are taken in passes of a bounded
     number of words, so only that much is sent to the tasks.
@@ -149,16 +148,14 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i).orderBy("item_id", "text").collect()
         words = word_hashes(pa.array([r.text for r in part], pa.string()), ALPHANUMERIC)
-        values, item, place = _grams(words.hashes, words.counts)
+        values, item, _ = _pairs(words.hashes, words.counts)
         if not len(values):
             continue
-        counted = texts.mapInArrow(partial(_count, grams=np.unique(values)), "gram long, copies long")
-        copies = {r[0]: r[1] for r in counted.groupBy("gram").agg(F.sum("copies")).collect()}
-        rarity = np.array([copies.get(v, 0) for v in values.view(np.int64).tolist()])
-        chosen = choose_seeds(values, item, rarity)
+        wanted = np.maximum(np.ceil(least * words.counts - 1e-9).astype(np.int64), LEAST_WORDS)
+        chosen, enough = choose_seeds(values, item, wanted)
         order = np.flatnonzero(chosen)[np.argsort(values[chosen], kind="stable")]
         found = texts.mapInArrow(partial(
             _matches, items=[r.item_id for r in part], hashes=words.hashes, bounds=np.append(0, np.cumsum(words.counts)),
-            seeds=values[order], seed_item=item[order], seed_place=place[order], least=least), schema)
+            seeds=values[order], seed_item=item[order], wanted=wanted, enough=enough), schema)
         result = found if passes == 1 else result.unionAll(found)
     return result
