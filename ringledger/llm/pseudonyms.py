@@ -156,6 +156,8 @@ KINDS = {
 }
 _PATTERNS = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
 _DIGIT = re.compile(r"[0-9]")
+#: The characters before an @ that belong to the address.
+_NAME = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}$")
 
 
 class Pseudonymizer:
@@ -200,8 +202,8 @@ def _places(kind: str, pattern: re.Pattern, text: str):
         return
     at = text.find("@")
     while at >= 0:
-        m = pattern.search(text, max(0, at - 65), at + 400)
-        if m and m.start() < at < m.end():
+        name = _NAME.search(text, max(0, at - 65), at)
+        if name and (m := pattern.match(text, name.start())):
             yield m.span()
         at = text.find("@", at + 1)
 
