@@ -173,19 +173,33 @@ class Pseudonymizer:
             self.permutations[kind, size] = Permutation(self.key, kind, size)
         return self.permutations[kind, size](value, back)
 
-    def replace(self, text: str, back: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
-        """The text with pseudonyms, and what was replaced: kind and span, which the pseudonym keeps."""
+    def replace(self, text: str, back: bool = False, given: list[tuple[str, int, int]] | None = None,
+                ) -> tuple[str, list[tuple[str, int, int]]]:
+        """The text with pseudonyms, and what was replaced: kind and span, which the pseudonym keeps.
+
+        ``given`` names the values instead of a search. To reverse a replacement for certain, give what it
+        returned: beside other numbers a pseudonym may be read differently than the value was.
+        """
         taken: list[tuple[int, int, str, str]] = []
+
+        def put(kind: str, start: int, end: int) -> bool:
+            if any(a < end and start < b for a, b, _, _ in taken):
+                return False
+            new = KINDS[kind][1](text[start:end], partial(self._permute, kind, back))
+            if new is not None:
+                taken.append((start, end, kind, new))
+            return new is not None
+
+        for value in given or ():
+            put(*value)
         has_digit = _DIGIT.search(text)
-        for kind, pattern in _PATTERNS.items():
+        for kind, pattern in _PATTERNS.items() if given is None else ():
             if not ("@" in text if kind == "email" else has_digit):
                 continue
             for start, end in _places(kind, pattern, text):
-                if any(a < end and start < b for a, b, _, _ in taken):
-                    continue
-                new = KINDS[kind][1](text[start:end], partial(self._permute, kind, back))
-                if new is not None:
-                    taken.append((start, end, kind, new))
+                if not put(kind, start, end):
+                    for a, b in _inside(pattern, text, start, end):
+                        put(kind, a, b)
         taken.sort()
         parts, spans, at, shift = [], [], 0, 0
         for start, end, kind, new in taken:
@@ -208,13 +222,26 @@ def _places(kind: str, pattern: re.Pattern, text: str):
         at = text.find("@", at + 1)
 
 
+def _inside(pattern: re.Pattern, text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """All matches that start within a span, the longest first: a value may stand beside another number or word."""
+    found = []
+    for a in range(start, end):
+        if m := pattern.match(text, a):
+            found.append(m.span())
+            found += [(a, b) for b in range(m.end() - 1, a, -1) if not text[b].isalnum() and pattern.fullmatch(text, a, b)]
+    return sorted(found, key=lambda span: (span[0] - span[1], span))
+
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
 def _replace(batches, key: bytes, back: bool, columns: list[str], text_column: str):
     work = Pseudonymizer(key)
     for batch in text_slices(batches, text_column):
-        done = [(None, []) if t is None else work.replace(t, back) for t in batch.column(text_column).to_pylist()]
+        given = batch.column("_given").to_pylist() if "_given" in batch.schema.names else [None] * batch.num_rows
+        given = [g if g is None else [(s["kind"], s["start"], s["end"]) for s in g] for g in given]
+        done = [(None, []) if t is None else work.replace(t, back, g)
+                for t, g in zip(batch.column(text_column).to_pylist(), given, strict=True)]
         texts = pa.array([t for t, _ in done], pa.string())
         spans = pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in s] for _, s in done], _SPANS)
         yield pa.RecordBatch.from_arrays([*(texts if c == text_column else batch.column(c) for c in columns), spans],
@@ -226,11 +253,13 @@ def pseudonymize(docs: DataFrame, key: bytes, text_column: str = "text", back: b
 
     Kinds: e-mail addresses (the name; the domain stays), bank account numbers, social security numbers, dates,
     IP addresses, payment card numbers and phone numbers. Numbers that fail their checks stay as they are. Spans count characters, end
-    exclusive. ``back`` reverses a replacement made with the same key. Null texts stay null with an empty
+    exclusive. ``back`` reverses a replacement made with the same key, at the spans in ``pseudonyms`` if ``docs``
+    has that column. Null texts stay null with an empty
     array; other columns stay as they are, but one called pseudonyms is replaced.
     """
     columns = [c for c in docs.columns if c != "pseudonyms"]
     schema = ", ".join(f"`{n}` {t}" for n, t in docs.select(*columns).dtypes)
-    return docs.select(*[F.col(f"`{c}`") for c in columns]).mapInArrow(
+    given = [F.col("pseudonyms").alias("_given")] if back and "pseudonyms" in docs.columns else []
+    return docs.select(*[F.col(f"`{c}`") for c in columns], *given).mapInArrow(
         partial(_replace, key=key, back=back, columns=columns, text_column=text_column),
         f"{schema}, pseudonyms array<struct<kind string, start long, end long>>")
