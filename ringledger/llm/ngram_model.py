@@ -1,8 +1,9 @@
-"""An interpolated modified Kneser-Ney model of word bigrams, and the probabilities it gives to texts.
+"""An interpolated modified Kneser-Ney model of word trigrams, and the probabilities it gives to texts.
 
-Counting: each task merges the bigrams of its texts, Spark exchanges them by hash, and every bucket is
-merged and written as a sorted array of hashes with counts. What Kneser-Ney smoothing needs of each word
-(in how many different bigrams it ends, how many follow it and how often) is summed up the same way.
+Counting: each task merges the trigrams of its texts, Spark exchanges them by hash, and every bucket is
+merged and written as a sorted array of hashes with counts. What Kneser-Ney smoothing needs of each pair of
+words (in how many different trigrams it ends, how many it starts and how often) is summed up the same way
+from the trigrams, and that of each word from the pairs.
 Scoring: workers map these files into memory and look up sorted queries, so a worker reads only the pages
 that its texts need, and the model may be larger than its memory. Nothing is pruned or capped; the
 model grows with the corpus.
@@ -25,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm import exchange
-from ringledger.llm.components import staged
 from ringledger.llm.words import mix, text_slices, word_hashes
 from ringledger.session import scratch_path
 
 #: Stand for the start and the end of a text.
 BEGIN, END = (mix(np.array([n], np.uint64))[0] for n in (0xB0, 0xE0))
-#: Of each word: its count; different words before it; as a context its count, and the bigrams it starts
-#: that occur once, twice, and more often.
+#: Of each word and pair: its count; different words before it; as a context its count, and the longer n-grams
+#: it starts that occur once, twice, and more often. Pairs count by the different words before them, as contexts
+#: of trigrams by occurrences.
 FACTS = ("count", "before", "followed", "once", "twice", "often")
 
 
@@ -42,12 +43,14 @@ class NgramModel(NamedTuple):
     tokens: int                      #: in the training texts, ends included
     words: int                       #: distinct ones
     bigrams: int
-    discounts: tuple[float, ...]     #: for bigrams that occur once, twice, more often
+    trigrams: int
+    discounts: tuple[float, ...]     #: for trigrams that occur once, twice, more often
+    pair_discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all texts, the token before each, and how many tokens each text has."""
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of all texts, the two tokens before each, and how many tokens each text has."""
     words = word_hashes(texts)
     counts = words.counts + 1
     ends = np.cumsum(counts)
@@ -57,7 +60,9 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens[inner] = words.hashes
     before = np.roll(tokens, 1)
     before[ends - counts] = BEGIN
-    return tokens, before, counts
+    first = np.roll(before, 1)
+    first[ends - counts] = BEGIN
+    return first, before, tokens, counts
 
 
 def _join(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -66,12 +71,13 @@ def _join(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 def _count(batches, buckets: int):
     for batch in text_slices(batches, "text"):
-        tokens, before, _ = _bigrams(batch.column("text"))
-        keys, first, copies = np.unique(_join(before, tokens), return_index=True, return_counts=True)
-        order = np.argsort(before[first])  # equal neighbours compress well
-        first = first[order]
+        first, before, tokens, _ = _trigrams(batch.column("text"))
+        pairs = _join(first, before)
+        keys, at, copies = np.unique(_join(pairs, tokens), return_index=True, return_counts=True)
+        order = np.argsort(pairs[at])  # equal neighbours compress well
+        at = at[order]
         yield from exchange.to_buckets(keys[order], buckets, {
-            "before": before[first], "word": tokens[first], "copies": copies[order].astype(np.uint32)})
+            "first": first[at], "before": before[at], "word": tokens[at], "copies": copies[order].astype(np.uint32)})
 
 
 def _counts_of_counts(values: np.ndarray) -> list[int]:
@@ -87,23 +93,53 @@ def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
         system.move(part, target)
 
 
-def _merge_bigrams(table: pa.Table, folder: str, buckets: int) -> pa.Table:
-    """Write a bucket's bigrams; return what they say about the words, dealt out by word."""
-    before, word, copies = (exchange.column(table, n, t) for n, t in (("before", np.uint64), ("word", np.uint64), ("copies", np.uint32)))
-    keys, first, group = np.unique(_join(before, word), return_index=True, return_inverse=True)
-    counts = np.bincount(group, copies).astype(np.int64)
-    before, word = before[first], word[first]
-    bucket = table.column("bucket")[0].as_py()
-    _write(folder, f"bigrams-{bucket}", {"keys": keys, "counts": counts.astype(np.uint32)})
-    names, which = np.unique(np.concatenate([word, before]), return_inverse=True)
-    ending, starting = which[:len(word)], which[len(word):]
+def _facts(ending: np.ndarray, starting: np.ndarray, copies: np.ndarray, counts: np.ndarray,
+           ) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """What n-grams say about the shorter ones that end and start them: their hashes, first places and FACTS.
+
+    ``counts`` is what the model counts of each n-gram, ``copies`` its occurrences.
+    """
+    names, at, which = np.unique(np.concatenate([ending, starting]), return_index=True, return_inverse=True)
+    last, context = which[:len(ending)], which[len(ending):]
     n = len(names)
-    facts = [np.bincount(ending, counts, n), np.bincount(ending, minlength=n), np.bincount(starting, counts, n),
-             *(np.bincount(starting[kind], minlength=n) for kind in (counts == 1, counts == 2, counts > 2))]
-    columns = {"word": names} | {f: v.astype(np.uint32) for f, v in zip(FACTS, facts, strict=True)}
+    facts = [np.bincount(last, copies, n), np.bincount(last, counts > 0, n), np.bincount(context, counts, n),
+             *(np.bincount(context[kind], minlength=n) for kind in (counts == 1, counts == 2, counts > 2))]
+    return names, at, {f: v.astype(np.uint32) for f, v in zip(FACTS, facts, strict=True)}
+
+
+def _dealt(names: np.ndarray, buckets: int, columns: dict[str, np.ndarray], summary: np.ndarray) -> pa.Table:
+    """Rows for the next merge; the first one carries the summary."""
     rows = pa.Table.from_batches(exchange.to_buckets(names, buckets, columns))
-    summary = [np.array(_counts_of_counts(counts) + [len(keys)], np.int64).tobytes()] + [b""] * (rows.num_rows - 1)
-    return rows.append_column("summary", pa.array(summary, pa.binary()))
+    return rows.append_column("summary", pa.array([summary.tobytes()] + [b""] * (rows.num_rows - 1), pa.binary()))
+
+
+def _summed(table: pa.Table) -> np.ndarray:
+    """The sum of the summaries that a bucket's rows carry."""
+    return np.sum([np.zeros(10, np.int64), *(np.frombuffer(v, np.int64) for v in table.column("summary").to_pylist() if v)], axis=0)
+
+
+def _merge_trigrams(table: pa.Table, folder: str, buckets: int) -> pa.Table:
+    """Write a bucket's trigrams; return what they say about pairs, dealt out by pair."""
+    first, before, word = (exchange.column(table, n, np.uint64) for n in ("first", "before", "word"))
+    keys, at, group = np.unique(_join(_join(first, before), word), return_index=True, return_inverse=True)
+    counts = np.bincount(group, exchange.column(table, "copies", np.uint32)).astype(np.int64)
+    _write(folder, f"trigrams-{table.column('bucket')[0].as_py()}", {"keys": keys, "counts": counts.astype(np.uint32)})
+    first, before, word = first[at], before[at], word[at]
+    names, at, facts = _facts(_join(before, word), _join(first, before), counts, counts)
+    columns = {"previous": np.concatenate([before, first])[at], "word": np.concatenate([word, before])[at]} | facts
+    return _dealt(names, buckets, columns, np.array([*_counts_of_counts(counts), len(keys), *[0] * 5], np.int64))
+
+
+def _merge_pairs(table: pa.Table, folder: str, buckets: int) -> pa.Table:
+    """Write a bucket's pairs; return what they say about words, dealt out by word."""
+    before, word = (exchange.column(table, n, np.uint64) for n in ("previous", "word"))
+    keys, at, group = np.unique(_join(before, word), return_index=True, return_inverse=True)
+    pairs = {f: np.bincount(group, exchange.column(table, f, np.uint32)).astype(np.int64) for f in FACTS}
+    _write(folder, f"pairs-{table.column('bucket')[0].as_py()}", {"keys": keys} | {f: pairs[f].astype(np.uint32) for f in FACTS[1:]})
+    counts = pairs["before"]  # none for the two marks of a text's start, which are only ever a context
+    names, _, facts = _facts(word[at], before[at], pairs["count"], counts)
+    own = np.array([*[0] * 5, *_counts_of_counts(counts), int((counts > 0).sum())], np.int64)
+    return _dealt(names, buckets, {"word": names} | facts, _summed(table) + own)
 
 
 def _merge_words(table: pa.Table, folder: str) -> pa.Table:
@@ -111,7 +147,7 @@ def _merge_words(table: pa.Table, folder: str) -> pa.Table:
     facts = {f: np.bincount(group, exchange.column(table, f, np.uint32)).astype(np.int64) for f in FACTS}
     _write(folder, f"words-{table.column('bucket')[0].as_py()}", {"keys": words} | facts)
     seen = facts["count"] > 0  # the mark for a text's start is only ever a context
-    totals = [int(facts["count"].sum()), int(seen.sum()), *_counts_of_counts(facts["before"][seen])]
+    totals = [int(facts["count"].sum()), int(seen.sum()), *_counts_of_counts(facts["before"][seen]), *_summed(table).tolist()]
     return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
 
 
@@ -124,7 +160,7 @@ def _discounts(n: list[int]) -> tuple[float, ...]:
 
 
 def train_ngram_model(docs: DataFrame, text_column: str = "text") -> NgramModel:
-    """Count the bigrams of every whole text. Null texts are left out; an empty one is an end alone.
+    """Count the trigrams of every whole text. Null texts are left out; an empty one is an end alone.
 
     The model's files go into a new folder under the one named by spark.checkpoint.dir.
     """
@@ -135,17 +171,17 @@ def train_ngram_model(docs: DataFrame, text_column: str = "text") -> NgramModel:
     system.create_dir(path)
     texts = docs.where(F.col(text_column).isNotNull()).select(F.col(text_column).alias("text"))
     bytes_of_text = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = exchange.bucket_count(bytes_of_text // 6, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counted = texts.mapInArrow(partial(_count, buckets=buckets), exchange.schema_of(["before", "word", "copies"]))
-    facts = counted.groupBy("bucket").applyInArrow(
-        lambda table: _merge_bigrams(table, folder, buckets), exchange.schema_of(["word", *FACTS, "summary"]))
-    facts = staged(facts, "word-facts")
-    summaries = [np.frombuffer(r[0], np.int64) for r in facts.where("length(summary) > 0").select("summary").collect()]
-    totals = [r[0] for r in facts.drop("summary").groupBy("bucket").applyInArrow(
+    buckets = exchange.bucket_count(bytes_of_text // 3, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = texts.mapInArrow(partial(_count, buckets=buckets), exchange.schema_of(["first", "before", "word", "copies"]))
+    pairs = counted.groupBy("bucket").applyInArrow(
+        lambda table: _merge_trigrams(table, folder, buckets), exchange.schema_of(["previous", "word", *FACTS, "summary"]))
+    facts = pairs.groupBy("bucket").applyInArrow(
+        lambda table: _merge_pairs(table, folder, buckets), exchange.schema_of(["word", *FACTS, "summary"]))
+    totals = [r[0] for r in facts.groupBy("bucket").applyInArrow(
         lambda table: _merge_words(table, folder), "totals array<bigint>").collect()]
-    *bigram_counts, bigrams = np.sum([np.zeros(5, np.int64), *summaries], axis=0).tolist()
-    tokens, words, *word_counts = np.sum([np.zeros(6, np.int64), *totals], axis=0).tolist()
-    return NgramModel(folder, buckets, tokens, words, bigrams, _discounts(bigram_counts), _discounts(word_counts))
+    sums = np.sum([np.zeros(16, np.int64), *totals], axis=0).tolist()
+    return NgramModel(folder, buckets, tokens=sums[0], words=sums[1], bigrams=sums[15], trigrams=sums[10],
+                      discounts=_discounts(sums[6:10]), pair_discounts=_discounts(sums[11:15]), word_discounts=_discounts(sums[2:6]))
 
 
 @cache
@@ -180,32 +216,41 @@ def _look_up(model: NgramModel, kind: str, keys: np.ndarray, columns: dict[str,
     return found
 
 
+def _interpolated(n: np.ndarray, facts: dict[str, np.ndarray], context: np.ndarray, discounts: tuple[float, ...],
+                  shorter: np.ndarray) -> np.ndarray:
+    """Chances of n-grams counted ``n`` times after their contexts, interpolated with those of the shorter ones."""
+    followed = facts["followed"][context]
+    left = sum(d * facts[f][context] for d, f in zip(discounts, ("once", "twice", "often"), strict=True))
+    total = np.maximum(followed, 1)
+    return (n - np.array([0.0, *discounts])[np.minimum(n, 3)]) / total + np.where(followed > 0, left / total, 1.0) * shorter
+
+
 def _score(batches, model: NgramModel, keep: list[str]):
-    discount, word_discount = (np.array([0.0, *d]) for d in (model.discounts, model.word_discounts))
+    word_discount = np.array([0.0, *model.word_discounts])
     for batch in text_slices(batches, "_text", 8 << 20):
-        tokens, before, counts = _bigrams(batch.column("_text"))
+        first, before, tokens, counts = _trigrams(batch.column("_text"))
         words, which = np.unique(np.append(tokens, BEGIN), return_inverse=True)
         facts = dict(zip(FACTS, _look_up(model, "words", words, dict.fromkeys(FACTS, "<i8")), strict=True))
-        pairs, first, pair = np.unique(_join(before, tokens), return_index=True, return_inverse=True)
-        (together,) = _look_up(model, "bigrams", pairs, {"counts": "<u4"})
+        starting = _join(first, before)
+        triples, at, triple = np.unique(_join(starting, tokens), return_index=True, return_inverse=True)
+        (together,) = _look_up(model, "trigrams", triples, {"counts": "<u4"})
+        pairs, pair = np.unique(np.concatenate([starting[at], _join(before[at], tokens[at])]), return_inverse=True)
+        pair_facts = dict(zip(FACTS[1:], _look_up(model, "pairs", pairs, dict.fromkeys(FACTS[1:], "<u4")), strict=True))
         # Single words by the number of different words before them, interpolated with an even distribution
         # over all words and one unknown word.
         n = facts["before"]
         taken = word_discount[np.minimum(n, 3)]
         spare = 1.0 if not model.bigrams else (model.bigrams - _kept(model)) / model.bigrams
         single = (n - taken) / max(model.bigrams, 1) + spare / (model.words + 1)
-        context = np.searchsorted(words, before[first])
-        followed = facts["followed"][context]
-        left = sum(d * facts[f][context] for d, f in zip(model.discounts, ("once", "twice", "often"), strict=True))
-        total = np.maximum(followed, 1)
-        weight = np.where(followed > 0, left / total, 1.0)
-        chance = (together - discount[np.minimum(together, 3)]) / total + weight * single[which[first]]
+        chance = _interpolated(pair_facts["before"][pair[len(at):]], facts, np.searchsorted(words, before[at]),
+                               model.pair_discounts, single[which[at]])
+        chance = _interpolated(together, pair_facts, pair[:len(at)], model.discounts, chance)
         ends = np.cumsum(counts)
         known = facts["count"][which[:-1]]
         base = np.log10((known + 1) / (model.tokens + model.words + 1))
         columns = [pa.array(counts), pa.array(np.add.reduceat((known > 0).astype(np.int64), ends - counts)),
                    pa.array(np.add.reduceat(base, ends - counts)),
-                   pa.array(np.add.reduceat(np.log10(chance)[pair], ends - counts))]
+                   pa.array(np.add.reduceat(np.log10(chance)[triple], ends - counts))]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *columns],
                                          [*keep, "n_tokens", "n_known", "base_score", "score"])
 

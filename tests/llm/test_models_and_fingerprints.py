@@ -13,30 +13,31 @@ def test_model_equals_a_plain_one(spark, odd_docs, no_docs):
     texts = ["a b a b c", "the cat sat on the mat", "the cat ran", "", "a b c d e f g a b"]
     train = spark.createDataFrame([(t,) for t in texts], "text string")
     model = train_ngram_model(train)
-    pairs = Counter(p for t in texts for p in zip(["<s>", *t.split()], [*t.split(), "</s>"], strict=True))
-    before, followed, count = Counter(w for _, w in pairs), Counter(), Counter()
-    for (v, w), n in pairs.items():
-        followed[v] += n
-        count[w] += n
-    counts = [Counter(c.values()) for c in (pairs, before)]
-    d, u = ([0, *_discounts([c[i] for i in (1, 2, 3, 4)])] for c in counts)
-
-    def chance(v, w):
-        spare = sum(u[min(n, 3)] for n in before.values()) / len(pairs)
-        single = (before[w] - u[min(before[w], 3)]) / len(pairs) + spare / (len(count) + 1)
-        if not followed[v]:
-            return single
-        left = sum(d[min(n, 3)] for (x, _), n in pairs.items() if x == v)
-        return (pairs[v, w] - d[min(pairs[v, w], 3)] + left * single) / followed[v]
-
-    assert abs(sum(chance("the", w) for w in [*count, "unseen"]) - 1) < 1e-9
+    steps_of = lambda t: list(zip(["<s>", "<s>", *t.split()], ["<s>", *t.split()], [*t.split(), "</s>"]))
+    triples = Counter(s for t in texts for s in steps_of(t))
+    pairs = Counter(s[1:] for s in triples)
+    before, count = Counter(w for _, w in pairs), Counter(s[2] for t in texts for s in steps_of(t))
+    orders = [(c, [0, *_discounts([list(c.values()).count(i) for i in (1, 2, 3, 4)])]) for c in (before, pairs, triples)]
+
+    def chance(*gram):
+        counts, d = orders[len(gram) - 1]
+        if len(gram) == 1:
+            spare = sum(d[min(n, 3)] for n in before.values()) / len(pairs)
+            return (before[gram[0]] - d[min(before[gram[0]], 3)]) / len(pairs) + spare / (len(count) + 1)
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(*gram[1:])
+        return (counts[gram] - d[min(counts[gram], 3)] + sum(d[min(n, 3)] for n in after) * chance(*gram[1:])) / sum(after)
+
+    for context in (("the", "cat"), ("<s>", "<s>"), ("mat", "cat")):
+        assert abs(sum(chance(*context, w) for w in [*count, "unseen"]) - 1) < 1e-9
     tests = ["the cat sat", "b a unseen the", ""]
     rows = score_texts(spark.createDataFrame([(t,) for t in tests], "text string").coalesce(1), model).collect()
     for text, row in zip(tests, rows, strict=True):
-        steps = list(zip(["<s>", *text.split()], [*text.split(), "</s>"], strict=True))
+        steps = steps_of(text)
         assert math.isclose(row.score, sum(math.log10(chance(*s)) for s in steps), rel_tol=1e-9)
-        assert math.isclose(row.base_score, sum(math.log10((count[w] + 1) / (sum(count.values()) + len(count) + 1)) for _, w in steps), rel_tol=1e-9)
-        assert row.n_tokens == len(steps) and row.n_known == sum(count[w] > 0 for _, w in steps)
+        assert math.isclose(row.base_score, sum(math.log10((count[w] + 1) / (sum(count.values()) + len(count) + 1)) for *_, w in steps), rel_tol=1e-9)
+        assert row.n_tokens == len(steps) and row.n_known == sum(count[w] > 0 for *_, w in steps)
     assert score_texts(odd_docs, train_ngram_model(no_docs), keep=["doc_id"]).where("score <= 0").count() == odd_docs.count()
     assert score_texts(no_docs, model).count() == 0
 
