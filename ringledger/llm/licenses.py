@@ -1,14 +1,16 @@
 """Find short licence notices in documents, also where they are misspelled or reworded a little.
 
 A notice may hold a few character errors. It is split into one more run of words than that, so in any
-copy some run is still exact (pigeonhole principle; an error that joins two words can touch two runs).
-Word hashes find these seeds; the regex library then matches the whole notice around each seed with
+copy some run is still exact (pigeonhole principle). Only a blank that is missing or replaced by a letter
+can break two runs at once, so the words joined that way between runs are looked for too. Word hashes find these seeds; the regex library then matches the whole notice around each seed with
 bounded errors and reports where it stands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache, partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +42,18 @@ _LETTER = rb"[0-9A-Za-z\x80-\xff]"
 _GAP = rb"[^0-9A-Za-z\x80-\xff]+"
 
 
+def _joined(words: list[str], cuts: list[int]) -> Iterator[tuple[str, int]]:
+    """Words that arise where the blanks between runs are lost or replaced, with the place of their first part."""
+    fillings = ["", *"0123456789abcdefghijklmnopqrstuvwxyz"]
+    for i in range(1, len(cuts) - 1):
+        for j in range(i, len(cuts) - 1):
+            if cuts[j] - cuts[i] > j - i:
+                break  # a run of several words ends the chain
+            first, *others = words[cuts[i] - 1:cuts[j] + 1]
+            for letters in product(fillings, repeat=len(others)):
+                yield first + "".join(a + b for a, b in zip(letters, others, strict=True)), cuts[i] - 1
+
+
 @cache
 def _seeds(notices: tuple[Notice, ...]) -> dict[int, dict[int, list[tuple[int, int]]]]:
     """For each length in words: hash of a run of words -> notices that have it and where."""
@@ -49,6 +63,10 @@ def _seeds(notices: tuple[Notice, ...]) -> dict[int, dict[int, list[tuple[int, i
         cuts = np.linspace(0, len(hashes), notice.errors + 2).astype(int)
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             seeds.setdefault(b - a, {}).setdefault(int(sequence_hashes(hashes[a:b], b - a)[0]), []).append((i, a))
+        joined = list(_joined(notice.words.split(), cuts.tolist()))
+        hashes = word_hashes(pa.array([w for w, _ in joined], pa.string()), ALPHANUMERIC).hashes
+        for value, (_, a) in zip(sequence_hashes(hashes, 1).tolist(), joined, strict=True):
+            seeds.setdefault(1, {}).setdefault(value, []).append((i, a))
     return seeds
 
 
