@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
 
@@ -17,6 +18,7 @@ from ringledger.llm.secret_scan import FORMS, find_secrets
 from ringledger.llm.sharding import shard_documents
 from ringledger.llm.similarity_join import similar_documents
 from ringledger.llm.toxicity import score_toxicity, train_toxicity
+from ringledger.llm.vector_clusters import cluster_vectors
 
 TOKENIZER = "word_bpe_49k.json"
 #: Licence phrases that are reported word for word wherever they stand.
@@ -110,3 +112,24 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", *map(count, forms),
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*forms))).cast("binary"), 256).alias("base_sha256"),
         joined("secrets").alias("spans"))
+
+
+def clustered_vectors(spark: SparkSession, tables: str, clusters: int = 8, size: int = 64, rounds: int = 10) -> DataFrame:
+    """All usable embeddings in clusters, with the squared distance to their centroid and the sums of these.
+
+    Vectors of another length, or with a missing or infinite component, are left out. Components are rounded
+    down to 1024ths, so distances are exact; the first centroids are vectors drawn by a hash of their id.
+    """
+    usable = (F.size("embedding") == size) & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table(spark, tables, "embeddings").where(usable).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")).cast("binary"), 256)
+    start = vectors.orderBy(draw.asc_nulls_last(), "vector").limit(clusters).collect()
+    centroids, members = cluster_vectors(vectors, [r["vector"] for r in start], rounds)
+    inertia = {r[0]: int(r[1]) for r in members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)"))).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    facts = spark.createDataFrame([(c, inertia.get(c, 0), sum(inertia.values()), d) for c, d in enumerate(digests)],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.withColumnRenamed("id", "vec_id").join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
