@@ -9,6 +9,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.llm.byte_pairs import decode_ids, encode_texts
 from ringledger.llm.decontamination import contaminated_passages
 from ringledger.llm.licenses import license_notices
 from ringledger.llm.ngram_model import score_texts, train_ngram_model
@@ -20,7 +21,7 @@ from ringledger.llm.similarity_join import similar_documents
 from ringledger.llm.toxicity import score_toxicity, train_toxicity
 from ringledger.llm.vector_clusters import cluster_vectors
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 #: Licence phrases that are reported word for word wherever they stand.
 PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
@@ -114,6 +115,15 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         joined("secrets").alias("spans"))
 
 
+def encoded_documents(spark: SparkSession, tables: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text that these decode to."""
+    vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    decoded = decode_ids(encode_texts(table(spark, tables, "documents"), vocabulary), vocabulary)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def clustered_vectors(spark: SparkSession, tables: str, clusters: int = 8, size: int = 64, rounds: int = 10) -> DataFrame:
     """All usable embeddings in clusters, with the squared distance to their centroid and the sums of these.
 
