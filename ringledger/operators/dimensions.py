@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.common import lookup_side
+from ringledger.operators.common import latest_per_key, lookup_side
+from ringledger.operators.keys import assign_dense_ids
+from ringledger.schemas import DIMENSION_OPEN_END
 
 # Each dimension: table name, id column, name column (the value the feeds carry).
 DIMENSIONS = {
@@ -127,21 +129,25 @@ def dimension_miss_report(feed_lines: DataFrame, support_areas: DataFrame, custo
     return out
 
 
-def seed_dimension_rows(rows: DataFrame, sources: DataFrame, existing: DataFrame, id_col: str,
-                        start_date: str, end_date: str = "2999-12-31 00:00:00") -> DataFrame:
-    """Turn reference rows naming their source into dimension rows.
+def seed_rows(seeds: DataFrame, sources: DataFrame, existing: DataFrame, dimension: str, start_date: str,
+              end_date: str = DIMENSION_OPEN_END) -> DataFrame:
+    """The rows that a list of reference values adds to a dimension table, in that table's columns.
 
-    ``rows`` carries ``source_name`` and the dimension's own columns (without id, source id and
-    validity). Each row gets its source's id by case-insensitive name, a new id above every
-    existing one, active_flag 1 and the validity window given. Rows naming no source are dropped.
+    ``seeds``: seed_id (list order), dimension, source_name, name, first_name, middle_name, last_name and
+    description. What is there first stays: a name that the table has already, active or not, adds nothing,
+    and of a name listed twice the first row counts. Agent codes are unique over all sources, other names
+    within their source. Rows are left out that name no known source (in any case of letters), have no name,
+    or are agents without first or last name. New ids follow the highest one in the order of the list.
     """
-    srcs = sources.select("source_id", F.upper("source_name").alias("_src"))
-    joined = rows.join(F.broadcast(srcs), F.upper(rows["source_name"]) == srcs["_src"]).drop("_src", "source_name")
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-    from ringledger.operators.keys import assign_dense_ids
-    with_ids = assign_dense_ids(joined, top.first()["_top"], id_col)
-    return with_ids.select(
-        id_col, *[c for c in joined.columns if c != "source_id"], "source_id",
-        F.lit(1).alias("active_flag"),
-        F.lit(start_date).cast("timestamp_ntz").alias("start_date"),
-        F.lit(end_date).cast("timestamp_ntz").alias("end_date"))
+    _, id_col, name_col = DIMENSIONS[dimension]
+    needed = ["name", "first_name", "last_name"] if dimension == "agent" else ["name"]
+    unique = ["name"] if dimension == "agent" else ["source_id", "name"]
+    known = sources.groupBy(F.upper("source_name").alias("_source")).agg(F.min("source_id").alias("source_id"))
+    listed = seeds.where(F.col("dimension") == dimension).dropna(subset=needed)
+    listed = listed.join(known, F.upper("source_name") == F.col("_source"))
+    listed = latest_per_key(listed.withColumn("_turn", -F.col("seed_id")), unique, ["_turn"])
+    new = listed.join(existing.withColumnRenamed(name_col, "name").select(unique), unique, "left_anti")
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    values = {name_col: F.col("name"), "active_flag": F.lit(1), "start_date": F.lit(start_date), "end_date": F.lit(end_date)}
+    return assign_dense_ids(new.orderBy("seed_id"), top, id_col).select(
+        *[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in existing.schema])

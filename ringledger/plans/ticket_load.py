@@ -9,21 +9,21 @@ audit row with the counts and the new mark. With no new file nothing at all is w
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringledger.operators import audit, dimensions, keys, loading, tickets
+from ringledger.operators import dimensions, keys, loading, tickets
 from ringledger.operators.common import latest_per_key
 from ringledger.operators.history import close_versions, open_end
 from ringledger.plans.warehouse import Warehouse
-from ringledger.schemas import FACT_COLUMNS, LOAD_COUNT_COLUMNS, LOAD_RUN_SCHEMA
+from ringledger.schemas import FACT_COLUMNS, LOAD_COUNT_COLUMNS, LOAD_RUN_COLUMNS
 from ringledger.session import checkpoint_root
-from ringledger.sources.storage import claim_range
 from ringledger.sources.tables import read_table
 
+DIMENSION_TABLES = ("support_areas", "customer_types", "agents")
+
 
 @dataclass
 class TicketFeed:
@@ -114,7 +114,6 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
     ``interrupt_after`` ("audit_open" or "fact_write") stops the run there, as a crash would.
     """
     wh = Warehouse(spark, tables, warehouse_root)
-    run_schema = LOAD_RUN_SCHEMA
     runs = wh.load_runs().collect()
     for r in runs:
         if r["dag_id"] == run_id and r["load_status"] == "SUCCESS":
@@ -127,34 +126,30 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
         raise LookupError(f"no active source named {source_name!r}")
     source_id = int(active[0]["source_id"])
     mark = max((int(r["last_loaded_record_id"] or 0) for r in matches), default=0)
-    highest = new_mark(mark)
-    if highest is None:
-        return LoadResult("no_new_files")
-
-    local_runs = spark.createDataFrame([[r[c] for c in audit.LOAD_RUN_COLUMNS] for r in runs], run_schema)
-    opened = audit.audit_open(local_runs, run_id, clock()).where(F.col("dag_id") == run_id).first()
-    event = opened.asDict()
-    if all(r["dag_id"] != run_id for r in runs):
-        event["data_load_id"] = claim_range(spark, f"{wh.root}/claims/load_id", int(opened["data_load_id"]) - 1, 1)
-    load_id = int(event["data_load_id"])
-    # Loads of other sources don't matter; runs from before the log name no source and may be this one's.
-    newer = [r for r in runs if r["data_load_id"] > load_id and r["load_status"] == "SUCCESS"
-             and r["source_id"] in (None, source_id)]
-    if newer:
-        raise RuntimeError(f"run {run_id!r} is no longer the newest load; retry it under a new run id")
-    opened_row = spark.createDataFrame([[event[c] for c in audit.LOAD_RUN_COLUMNS]], run_schema)
-    event.update(source_id=source_id, highest_file_id=None, attempt=None)
-    wh.write_event(event)
-    if interrupt_after == "audit_open":
-        raise InterruptedLoad("stopped after opening the audit row")
+    known = next((r.asDict() for r in runs if r["dag_id"] == run_id), None)
+    event = (known or {"data_load_id": max((r["data_load_id"] for r in runs), default=0) + 1, "dag_id": run_id}) | {
+        "load_status": "RUNNING", "load_start_date": clock(), "source_id": source_id, "highest_file_id": None}
+    load_id = event["data_load_id"]
+
+    def close(outcome: str, **facts) -> None:
+        end = clock()
+        seconds = (end - event["load_start_date"]).total_seconds()
+        wh.write_event(event | facts | {"load_status": outcome, "load_end_date": end, "load_duration": f"{seconds:.2f} seconds"})
 
     try:
+        highest = new_mark(mark)
+        if highest is None:
+            return LoadResult("no_new_files")
+        # Loads of other sources don't matter; runs from before the log name no source and may be this one's.
+        if any(r["data_load_id"] > load_id and r["load_status"] == "SUCCESS" and r["source_id"] in (None, source_id) for r in runs):
+            raise RuntimeError(f"run {run_id!r} is no longer the newest load; retry it under a new run id")
+        wh.write_event(event)
+        if interrupt_after == "audit_open":
+            raise InterruptedLoad("stopped after opening the audit row")
         facts = wh.facts(runs)
         conformed_all, rejects = build_batch(facts, source_id, mark)
         if rejects_path and rejects is not None:
-            # Each attempt writes its own folder; the committed attempt's rejects are the load's.
-            rejects.write.mode("errorifexists").parquet(
-                f"{rejects_path}/load={load_id}/attempt={uuid.uuid4().hex[:16]}")
+            rejects.write.mode("overwrite").parquet(f"{rejects_path}/load={load_id}")
         # One checkpoint serves the counts, the closings and the surrogate keys: unchanged rows
         # sort after changed ones inside each partition, so changed rows number densely.
         staged = keys.stage_positions(
@@ -162,25 +157,18 @@ def run_load(spark: SparkSession, tables: str, warehouse_root: str, run_id: str,
         metrics = loading.load_metrics(staged).first().asDict()
         top = facts.agg(F.coalesce(F.max("csd_id"), F.lit(0)).alias("m")).first()["m"]
         changed = staged.where(~F.col("_unchanged"))
-        first_id = claim_range(spark, f"{wh.root}/claims/csd_id", int(top), max(1, int(metrics["upsert_count"])))
-        with_ids = keys.ids_from_positions(changed, first_id - 1, "csd_id", "_unchanged")
+        with_ids = keys.ids_from_positions(changed, int(top), "csd_id", "_unchanged")
         versions = new_versions(with_ids, load_id, load_time).withColumn("change", F.lit("version"))
         closings = close_versions(staged, facts, source_id, load_time)
-        closing_rows = closings.select(*[
-            F.col(c) if c in closings.columns else F.lit(None).cast(versions.schema[c].dataType).alias(c)
-            for c in FACT_COLUMNS]).withColumn("change", F.lit("closure"))
-        attempt = wh.write_changes(versions.unionByName(closing_rows), load_id)
+        changes = versions.unionByName(closings.drop("start_date").withColumn("change", F.lit("closure")), allowMissingColumns=True)
+        wh.write_changes(changes.withColumn("load", F.lit(load_id).cast("bigint")))
         if interrupt_after == "fact_write":
             raise InterruptedLoad("stopped after the fact write")
-        closed = audit.audit_close(opened_row, metrics, clock(), "SUCCESS").first().asDict()
-        closed.update(source_id=source_id, highest_file_id=highest, attempt=attempt)
-        wh.write_event(closed)
+        close("SUCCESS", highest_file_id=highest, **{c: metrics[c] for c in LOAD_COUNT_COLUMNS})
     except InterruptedLoad:
         raise
     except Exception:
-        failed = audit.audit_close(opened_row, None, clock(), "FAILED").first().asDict()
-        failed.update(source_id=source_id, highest_file_id=None, attempt=None)
-        wh.write_event(failed)
+        close("FAILED")
         raise
     return LoadResult("SUCCESS", load_id, highest, {c: metrics[c] for c in LOAD_COUNT_COLUMNS})
 
@@ -205,9 +193,8 @@ def run_ticket_load(spark: SparkSession, tables: str, warehouse_root: str, run_i
         return max(int(r["file_number"]) for r in files) if files else None
 
     def build_batch(facts, source_id, mark):
-        batch = plan_batch(lines, facts, read_table(spark, tables, "support_areas"),
-                           read_table(spark, tables, "customer_types"),
-                           read_table(spark, tables, "agents"), feed, source_id, mark)
+        batch = plan_batch(lines, facts, *map(Warehouse(spark, tables, warehouse_root).dimension, DIMENSION_TABLES),
+                           feed, source_id, mark)
         return batch.conformed_all, batch.rejects
 
     return run_load(spark, tables, warehouse_root, run_id, load_time, feed.source_name, new_mark, build_batch,
@@ -227,8 +214,9 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
     That is a lag over the ticket's steps - a window bounded by the number of files - so the
     whole backfill is a handful of shuffles instead of one full load per file.
 
-    Each step's new versions and closings are written as that step's own change set, and each
-    step gets its own SUCCESS audit row carrying its file number as the mark.
+    All steps' new versions and closings are written at once, each step's into its own partition. Then
+    step after step succeeds: its audit row makes its versions visible and advances the mark to its file.
+    A backfill that stops in between goes on behind the last step that succeeded.
     """
     feed = feed or TicketFeed()
     wh = Warehouse(spark, tables, warehouse_root)
@@ -246,7 +234,6 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
     if not plan:
         return []
     top_load = max((int(r["data_load_id"]) for r in runs), default=0)
-    top_load = claim_range(spark, f"{wh.root}/claims/load_id", top_load, len(plan)) - 1
     steps, load_time = [], None
     for k, f in enumerate(plan, start=1):
         modified = f["file_modified"]
@@ -286,18 +273,14 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
     had_prior = F.when(first, F.col("historic_csd_id").isNotNull()).otherwise(F.lit(True))
     routed = joined.withColumn("router_group", F.when(~had_prior, "INSERT")
                                .when(F.col("source_hash_key") == prior_hash, "DUPLICATE").otherwise("UPDATE"))
-    lookups = dimensions.ticket_lookups(read_table(spark, tables, "support_areas"),
-                                        read_table(spark, tables, "customer_types"),
-                                        read_table(spark, tables, "agents"), source_id)
+    lookups = dimensions.ticket_lookups(*map(wh.dimension, DIMENSION_TABLES), source_id)
     checkpoint_root(spark)
     staged = loading.conform_tickets(routed, lookups, source_id, keep=["_step"]).checkpoint(eager=True)
 
     per_step_metrics = {r["_step"]: r.asDict() for r in _metrics_by_step(staged).collect()}
     top = facts.agg(F.coalesce(F.max("csd_id"), F.lit(0)).alias("m")).first()["m"]
     changed = staged.where(F.col("router_group") != "DUPLICATE")
-    upserts = sum(int(m["upsert_count"]) for m in per_step_metrics.values())
-    first_id = claim_range(spark, f"{wh.root}/claims/csd_id", int(top), max(1, upserts))
-    with_ids = keys.assign_dense_ids(changed, first_id - 1, "csd_id", group="_step").join(
+    with_ids = keys.assign_dense_ids(changed, int(top), "csd_id", group="_step").join(
         F.broadcast(step_df.select("_step", "_load_id", "_load_time")), "_step")
     versions = with_ids.select(*[
         F.col("_load_id").alias(c) if c == "data_load_id"
@@ -324,27 +307,25 @@ def run_backfill(spark: SparkSession, tables: str, warehouse_root: str, feed: Ti
         else F.col("_load_time").alias(c) if c == "end_date"
         else F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in FACT_COLUMNS],
         "_step").withColumn("change", F.lit("closure"))
-    folder = wh.write_step_changes(versions.unionByName(closings))
+    wh.write_changes(versions.unionByName(closings).join(
+        F.broadcast(step_df.select("_step", F.col("_load_id").alias("load"))), "_step"))
     rejects = tickets.quarantine_rejects(all_lines.where(tickets.strict_int("ticket_identifier").isNull())
                                          .dropDuplicates(["file_name", "row_pos"]))
     (rejects.join(step_df.select("file_name", F.col("_load_id").alias("load")), "file_name")
-     .withColumn("attempt", F.lit(uuid.uuid4().hex[:16])).write.mode("append").partitionBy("load", "attempt")
-     .parquet(f"{wh.root}/ticket_rejects"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(f"{wh.root}/ticket_rejects"))
 
-    events, results = [], []
+    results = []
     stamp = clock or (lambda: None)
     for k, file_name, file_no, load_id, step_time, run_id in steps:
         m = per_step_metrics.get(k) or {c: 0 for c in LOAD_COUNT_COLUMNS}
         end = stamp() or step_time
-        opened = {c: None for c in audit.LOAD_RUN_COLUMNS}
+        opened = {c: None for c in LOAD_RUN_COLUMNS}
         opened.update(data_load_id=load_id, dag_id=run_id, load_status="SUCCESS", load_start_date=step_time,
                       load_end_date=end, load_duration=f"{(end - step_time).total_seconds():.2f} seconds")
         opened.update({c: m[c] for c in LOAD_COUNT_COLUMNS})
-        opened.update(source_id=source_id, highest_file_id=file_no,
-                      attempt=f"{folder}/_step={k}" if m["upsert_count"] else None)
-        events.append(opened)
+        opened.update(source_id=source_id, highest_file_id=file_no)
+        wh.write_event(opened)
         results.append(LoadResult("SUCCESS", load_id, file_no, {c: m[c] for c in LOAD_COUNT_COLUMNS}))
-    wh.write_events(events)
     return results
 
 

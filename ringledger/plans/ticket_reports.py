@@ -203,31 +203,3 @@ def allowed_values(spark: SparkSession, tables: str) -> DataFrame:
                                      read_table(spark, tables, "support_areas"),
                                      read_table(spark, tables, "customer_types"),
                                      read_table(spark, tables, "agents"))
-
-
-SEED_START = "2024-01-01 00:00:00"
-
-
-def seed_dimension_load(spark: SparkSession, tables: str, start_date: str = SEED_START) -> DataFrame:
-    """Seed fresh dimension tables from reference rows that name their source.
-
-    The reference rows are the distinct active names of each dimension with their source's name,
-    as a seed script lists them; each is resolved to its source id by case-insensitive name,
-    numbered above the ids the target table already has and stamped active until 2999-12-31.
-    Output: the seeded rows of the three dimensions with (dimension, id, name, source_id,
-    active_flag, start_date, end_date).
-    """
-    sources = read_table(spark, tables, "feed_sources")
-    names = sources.select("source_id", "source_name")
-    parts = []
-    for dim_name, (table, id_col, name_col) in dimensions.DIMENSIONS.items():
-        dim = read_table(spark, tables, table)
-        reference = (dim.where(F.col("active_flag") == 1).join(names, "source_id")
-                     .select("source_name", F.col(name_col).alias("name")).distinct())
-        seeded = dimensions.seed_dimension_rows(reference, sources, dim, id_col, start_date)
-        parts.append(seeded.select(F.lit(dim_name).alias("dimension"), F.col(id_col).alias("id"), "name",
-                                   "source_id", "active_flag", "start_date", "end_date"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

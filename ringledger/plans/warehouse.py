@@ -1,19 +1,15 @@
-"""The warehouse: a base snapshot of the tables plus an append-only log of committed loads.
+"""The warehouse: the stored tables plus what loads added since, one partition of changes for each load.
 
-Parquet files cannot be updated in place, so a load never rewrites the fact table. Each attempt of
-a load writes its new versions and its closings (csd_id, end date) together, in one write, to a
-folder of its own under ``fact_changes/``. The audit log under ``load_audit/`` receives one small
-event per state change of a run (RUNNING, SUCCESS, FAILED); a SUCCESS event names the attempt it
-commits and carries the highest loaded file number, so the load and its mark commit together.
-
-Readers see the base tables plus the changes of committed attempts only: a crashed or failed
-attempt stays invisible and a retry simply commits another attempt. Nothing is ever deleted.
+Parquet files cannot be updated in place, so a load never rewrites the fact table. It writes its new
+versions and its closings (csd_id, end date) together into its own partition of ``fact_changes``; a retry
+replaces that partition. Every change of a run's state adds a row to ``load_audit``. The SUCCESS row carries
+the highest loaded file number, so facts and mark become visible at once: readers take the changes of
+successful loads only. Loads that run at the same time need a table format with transactions instead.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +23,17 @@ from ringledger.sources.tables import read_table
 AUDIT_EVENT_SCHEMA = T.StructType(list(LOAD_RUN_SCHEMA.fields) + [
     T.StructField("source_id", T.LongType()),
     T.StructField("highest_file_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
     T.StructField("event_seq", T.LongType()),
 ])
 
-CHANGE_SCHEMA = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("change", T.StringType())])
-
-SNAPSHOT_DDL = "path string, attempts array<string>, made_at long"
+#: Rows of the changes, by ``change``: a new "version" in full, a "closure" with csd_id and end_date, or a
+#: "repair" with csd_id, the dimension ids that were missing and the new is_valid_data. ``load`` is the partition.
+REPAIRED = ["agent_id", "support_area_id", "customer_type_id", "is_valid_data"]
+CHANGE_SCHEMA = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("change", T.StringType()), T.StructField("load", T.LongType())])
 
 
 class Warehouse:
-    """Views over the base tables in ``base_folder`` and the load log in ``root``."""
+    """Views over the base tables in ``base_folder`` and what loads wrote under ``root``."""
 
     def __init__(self, spark: SparkSession, base_folder: str, root: str):
         self.spark = spark
@@ -45,86 +41,69 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.changes_path = f"{self.root}/fact_changes"
         self.audit_path = f"{self.root}/load_audit"
-        self.snapshot_log = f"{self.root}/fact_snapshots"
 
-    # -- audit log -------------------------------------------------------------------------
     def audit_events(self) -> DataFrame:
         if not exists(self.spark, self.audit_path):
             return self.spark.createDataFrame([], AUDIT_EVENT_SCHEMA)
         return self.spark.read.schema(AUDIT_EVENT_SCHEMA).parquet(self.audit_path)
 
     def load_runs(self) -> DataFrame:
-        """The audit table: base rows overlaid with the latest event of each load id."""
+        """The audit table: one row per load id, with its latest state."""
         base = read_table(self.spark, self.base, "load_runs", LOAD_RUN_COLUMNS).select(
-            *LOAD_RUN_COLUMNS, F.lit(None).cast("bigint").alias("source_id"),
-            F.lit(None).cast("bigint").alias("highest_file_id"),
-            F.lit(None).cast("string").alias("attempt"), F.lit(0).cast("bigint").alias("event_seq"))
-        events = base.unionByName(self.audit_events())
+            *LOAD_RUN_COLUMNS, *[F.lit(None).cast("bigint").alias(c) for c in ("source_id", "highest_file_id")],
+            F.lit(0).cast("bigint").alias("event_seq"))
         rest = [c for c in AUDIT_EVENT_SCHEMA.fieldNames() if c != "data_load_id"]
-        return latest_per_key(events, ["data_load_id"], ["event_seq"], rest)
+        return latest_per_key(base.unionByName(self.audit_events()), ["data_load_id"], ["event_seq"], rest)
 
     def write_event(self, row: dict) -> None:
-        values = dict(row)
-        values["event_seq"] = time.time_ns() // 1000
+        """Record a run's new state."""
+        values = row | {"event_seq": time.time_ns() // 1000}
         ordered = [values.get(name) for name in AUDIT_EVENT_SCHEMA.fieldNames()]
         self.spark.createDataFrame([ordered], AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.audit_path)
 
-    # -- facts ---------------------------------------------------------------------------
-    def committed_changes(self, runs: list | None = None, folded: frozenset[str] = frozenset()) -> DataFrame | None:
-        """Changes of committed loads, but for the ``folded`` attempts, which a snapshot holds already.
+    def write_changes(self, changes: DataFrame) -> None:
+        """Write the changes of the loads in column ``load``, replacing what earlier attempts of these loads left.
 
-        An audit row's ``attempt`` is its change folder's relative path.
+        Columns that ``changes`` lacks are NULL.
         """
-        paths = [f"{self.changes_path}/{a}" for _, a in self.committed_attempts(runs) if a not in folded]
-        if not paths:
-            return None
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
-
-    def latest_snapshot(self) -> tuple[str, frozenset[str]] | None:
-        """(folder, attempts folded in) of the newest compacted fact snapshot, if any."""
-        if not exists(self.spark, self.snapshot_log):
-            return None
-        rows = self.spark.read.schema(SNAPSHOT_DDL).parquet(self.snapshot_log).orderBy(F.desc("made_at")).limit(1).collect()
-        return (rows[0]["path"], frozenset(rows[0]["attempts"])) if rows else None
+        columns = [F.col(f.name) if f.name in changes.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CHANGE_SCHEMA]
+        (changes.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load").parquet(self.changes_path))
+
+    def changes(self, loads: list[int]) -> DataFrame:
+        """What these loads wrote; only their partitions are read."""
+        if not exists(self.spark, self.changes_path):
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.changes_path).where(F.col("load").isin(loads))
 
     def facts(self, runs: list | None = None) -> DataFrame:
-        """The fact table as committed loads left it: base and new versions, closings applied.
+        """The fact table as successful loads left it: stored and new versions, with closings applied.
 
-        After a compaction the base is the newest snapshot, and every committed attempt that it doesn't
-        hold is applied, also one of a load that opened before the compaction and committed after it.
+        ``runs`` may pass already collected audit rows (a small control table).
         """
-        snapshot = self.latest_snapshot()
-        if snapshot is None:
-            base = read_table(self.spark, self.base, "interaction_versions", FACT_COLUMNS)
-            changes = self.committed_changes(runs)
-        else:
-            base = self.spark.read.schema(FACT_SCHEMA).parquet(snapshot[0])
-            changes = self.committed_changes(runs, snapshot[1])
-        if changes is None:
+        base = read_table(self.spark, self.base, "interaction_versions", FACT_COLUMNS)
+        runs = self.load_runs().collect() if runs is None else runs
+        loads = [r["data_load_id"] for r in runs if r["load_status"] == "SUCCESS" and r["source_id"] is not None and r["upsert_count"]]
+        if not loads:
             return base
-        versions = base.unionByName(changes.where(F.col("change") == "version").select(*FACT_COLUMNS))
-        closings = changes.where(F.col("change") == "closure").select(
-            F.col("csd_id").alias("_closed_id"), F.col("end_date").alias("_closed_at"))
-        joined = versions.join(closings, versions["csd_id"] == closings["_closed_id"], "left")
-        closed = F.col("_closed_id").isNotNull()
-        return joined.select(*[
-            F.when(closed, F.lit(0)).otherwise(F.col(c)).alias(c) if c == "active_flag"
-            else F.when(closed, F.col("_closed_at")).otherwise(F.col(c)).alias(c) if c == "end_date"
-            else F.col(c) for c in FACT_COLUMNS])
-
-    def compact(self) -> str:
-        """Fold every committed load into a new fact snapshot so reads stop growing with loads.
-
-        The snapshot is written to a folder of its own and registered afterwards; readers switch
-        to it only once it is complete, and nothing older is deleted.
-        """
-        runs = self.load_runs().collect()
-        attempts = [a for _, a in self.committed_attempts(runs)]
-        folder = f"{self.root}/fact_snapshot-{uuid.uuid4().hex[:16]}"
-        self.facts(runs).write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(folder, attempts, time.time_ns() // 1000)], SNAPSHOT_DDL) \
-            .write.mode("append").parquet(self.snapshot_log)
-        return folder
+        changes = self.changes(loads)
+        versions = base.unionByName(changes.where("change = 'version'").select(*FACT_COLUMNS))
+        later = changes.where("change <> 'version'").groupBy(F.col("csd_id").alias("_id")).agg(
+            F.max("end_date").alias("_end"), *[F.max(c).alias(f"_{c}") for c in REPAIRED])
+        joined = versions.join(later, versions["csd_id"] == later["_id"], "left")
+        now = {"active_flag": F.when(F.col("_end").isNotNull(), 0).otherwise(F.col("active_flag")), "end_date": F.coalesce("_end", "end_date"),
+               "is_valid_data": F.greatest("is_valid_data", "_is_valid_data")}
+        now |= {c: F.coalesce(c, f"_{c}") for c in REPAIRED if c != "is_valid_data"}
+        return joined.select(*[now.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])
+
+    def dimension(self, table: str) -> DataFrame:
+        """A dimension table with the rows added since."""
+        base = read_table(self.spark, self.base, table)
+        added = f"{self.root}/{table}"
+        return base.unionByName(self.spark.read.schema(base.schema).parquet(added)) if exists(self.spark, added) else base
+
+    def add_dimension_rows(self, table: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/{table}")
 
     def sources(self, runs: list | None = None) -> DataFrame:
         """The source registry with each source's mark raised to its highest committed file.
@@ -147,37 +126,3 @@ class Warehouse:
             F.greatest(F.coalesce("last_loaded_record_id", F.lit(0)), F.col("_loaded")))
         return joined.select(*[mark.cast("bigint").alias(c) if c == "last_loaded_record_id" else F.col(c)
                                for c in base.columns])
-
-    def committed_attempts(self, runs: list | None = None) -> list[tuple[int, str]]:
-        """(load id, attempt) of every SUCCESS load; one row per load, a small control list."""
-        if runs is None:
-            runs = self.load_runs().where(F.col("load_status") == "SUCCESS").collect()
-        return [(int(r["data_load_id"]), r["attempt"]) for r in runs
-                if r["load_status"] == "SUCCESS" and r["attempt"] is not None]
-
-    def write_changes(self, changes: DataFrame, load_id: int) -> str:
-        """Write one attempt's new and closed versions in one write; returns its relative folder."""
-        attempt = f"load={load_id}/attempt={uuid.uuid4().hex[:16]}"
-        changes.select(*CHANGE_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.changes_path}/{attempt}")
-        return attempt
-
-    def write_step_changes(self, changes: DataFrame) -> str:
-        """Write the change sets of several loads at once, one folder per ``_step`` value.
-
-        Returns the relative folder; step ``k``'s changes are under ``<folder>/_step=<k>``.
-        """
-        folder = f"backfill={uuid.uuid4().hex[:16]}"
-        (changes.select(*CHANGE_SCHEMA.fieldNames(), "_step").write.mode("errorifexists")
-         .partitionBy("_step").parquet(f"{self.changes_path}/{folder}"))
-        return folder
-
-    def write_events(self, rows: list[dict]) -> None:
-        """Append several audit events in one write, in list order."""
-        base = time.time_ns() // 1000
-        ordered = []
-        for i, row in enumerate(rows):
-            values = dict(row)
-            values["event_seq"] = base + i
-            ordered.append([values.get(name) for name in AUDIT_EVENT_SCHEMA.fieldNames()])
-        self.spark.createDataFrame(ordered, AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.audit_path)

@@ -164,7 +164,7 @@ def load_audit_history(spark: SparkSession, tables: str, warehouse_root: str | N
     """
     root = warehouse_root or scratch_path(spark, "warehouse")
     run_backfill(spark, tables, root)
-    return Warehouse(spark, tables, root).load_runs().drop("attempt", "event_seq")
+    return Warehouse(spark, tables, root).load_runs().drop("event_seq")
 
 
 def load_retry_after_failure(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID,

@@ -1,14 +1,10 @@
-"""Questions to the shared file system, whichever it is: what exists, what is complete, what is free.
+"""Questions to the shared file system, whichever it is: what exists and what is complete.
 
 Spark's own Hadoop file system client answers, so paths may lie in any store that Spark can use.
 """
 
 from __future__ import annotations
 
-import random
-import time
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -32,27 +28,3 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a pattern that a finished Spark write has marked as complete."""
     system, place = _file_system(spark, f"{pattern}/_SUCCESS")
     return sorted(s.getPath().getParent().toString() for s in system.globStatus(place) or [])
-
-
-def claim_range(spark: SparkSession, folder: str, above: int, size: int) -> int:
-    """Reserve ``size`` consecutive numbers above ``above`` that no other job gets; returns the first.
-
-    Each claim is an empty file named for its range. A job that finds another claim overlapping its own
-    withdraws and tries again further up, so of two jobs at the same moment at most one keeps a range.
-    """
-    system, root = _file_system(spark, folder)
-    system.mkdirs(root)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-
-    def claims() -> dict[str, tuple[int, int]]:
-        names = [s.getPath().getName() for s in system.listStatus(root)]
-        return {n: (int(n.split("_")[0]), int(n.split("_")[1])) for n in names}
-
-    while True:
-        start = max([above, *(end for _, end in claims().values())]) + 1
-        name = f"{start}_{start + size - 1}_{uuid.uuid4().hex}"
-        system.create(path(root, name), False).close()
-        if not any(a < start + size and start <= b for n, (a, b) in claims().items() if n != name):
-            return start
-        system.delete(path(root, name), False)
-        time.sleep(random.uniform(0.05, 0.5))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.sources.storage import complete_folders
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -15,14 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a Parquet table (the bulk replacement of row-batched inserts)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
                     where: str | None = None, partition_column: str | None = None, lower: int | None = None,
                     upper: int | None = None, partitions: int = 8, properties: dict | None = None) -> DataFrame:
@@ -45,3 +41,19 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, pro
     """Append rows to a relational table, committing ``batch_size`` rows per round trip."""
     (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
      .option("batchsize", batch_size).options(**(properties or {})).save())
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Replace a published table as a whole: write it to a new folder below ``path``.
+
+    Readers take the newest folder whose write is complete, so they see the earlier table until then.
+    """
+    df.write.parquet(f"{path.rstrip('/')}/published-{time.time_ns():020d}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest table that was published at ``path``."""
+    folders = complete_folders(spark, f"{path.rstrip('/')}/published-*")
+    if not folders:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.parquet(max(folders))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,14 +12,13 @@ from ringledger.operators import messages
 from ringledger.operators.audit import stuck_load_runs
 from ringledger.plans.ticket_load import InterruptedLoad, run_backfill, run_ticket_load
 from ringledger.plans.warehouse import Warehouse
-from ringledger.sources.storage import claim_range
 from ringledger.streaming import archive as stream
 from tests.builders import call_centre, line, new_folder
 from tests.test_messages import _run, _write_topic, record, topic
 from tests.test_ticket_load import F1, F2, FIRST, LOAD1, LOAD2, M2, SECOND
 
 
-def test_a_load_that_commits_after_a_compaction_is_kept(spark):
+def test_a_load_may_end_after_a_later_one_of_another_source(spark):
     tables, root = call_centre(spark, FIRST + SECOND), new_folder()
     run_ticket_load(spark, tables, root, "run-1", LOAD1, clock=lambda: LOAD1, only_files=[F1])
     with pytest.raises(InterruptedLoad):
@@ -28,8 +26,7 @@ def test_a_load_that_commits_after_a_compaction_is_kept(spark):
     wh = Warehouse(spark, tables, root)
     # Another source's load opens later and is done first.
     other = wh.load_runs().where("dag_id = 'run-1'").first().asDict()
-    wh.write_event(other | {"data_load_id": 9, "dag_id": "documents", "source_id": 1, "attempt": None, "highest_file_id": None})
-    wh.compact()
+    wh.write_event(other | {"data_load_id": 9, "dag_id": "documents", "source_id": 1, "upsert_count": 0, "highest_file_id": None})
     result = run_ticket_load(spark, tables, root, "run-2", LOAD2, clock=lambda: LOAD2)
     assert (result.status, result.data_load_id) == ("SUCCESS", 2)
     rows = wh.facts().collect()
@@ -51,13 +48,6 @@ def test_an_unchanged_delivery_can_be_backfilled(spark):
     assert later.status == "SUCCESS" and wh.facts().count() == 6
 
 
-def test_claimed_ranges_never_overlap(spark):
-    folder = new_folder()
-    (Path(folder) / "105_108_other-job").touch()  # a claim that another job holds
-    starts = [claim_range(spark, folder, 100, size) for size in (10, 1, 5)]
-    assert starts == [109, 119, 120]
-
-
 def test_a_stream_may_start_again_after_a_compaction(spark):
     source, root = new_folder(), new_folder()
     _write_topic(spark, source, [[record("1", "7")], [record("2", "7")], [record("3", "1")]])

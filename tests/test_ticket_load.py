@@ -120,23 +120,19 @@ def test_backfill_equals_file_by_file_loads(spark):
     a = Warehouse(spark, tables, one_pass)
     b = Warehouse(spark, tables, stepwise)
     assert sorted(a.facts().collect()) == sorted(b.facts().collect())
-    drop = ["attempt", "event_seq"]
-    assert sorted(a.load_runs().drop(*drop).collect()) == sorted(b.load_runs().drop(*drop).collect())
+    assert sorted(a.load_runs().drop("event_seq").collect()) == sorted(b.load_runs().drop("event_seq").collect())
     marks = a.sources().where(F.col("source_name") == "TELVANA").first()
     assert marks.last_loaded_record_id == 10
 
 
-def test_compaction_keeps_the_fact_table(spark):
-    tables = call_centre(spark, FIRST + SECOND)
+def test_a_second_attempt_replaces_what_the_first_one_wrote(spark):
+    """The delivery was corrected in between: nothing of the failed attempt's versions may stay."""
     root = new_folder()
-    run_ticket_load(spark, tables, root, "run-1", LOAD1, clock=lambda: LOAD1, only_files=[F1])
-    wh = Warehouse(spark, tables, root)
-    before = sorted(wh.facts().collect())
-    wh.compact()
-    assert sorted(wh.facts().collect()) == before
-    run_ticket_load(spark, tables, root, "run-2", LOAD2, clock=lambda: LOAD2)
-    rows = wh.facts().collect()
-    assert len(rows) == 7 and sum(r.active_flag for r in rows) == 5
+    with pytest.raises(InterruptedLoad):
+        run_ticket_load(spark, call_centre(spark, FIRST), root, "run-1", LOAD1, clock=lambda: LOAD1, interrupt_after="fact_write")
+    tables = call_centre(spark, FIRST[:1])
+    run_ticket_load(spark, tables, root, "run-1", LOAD1, clock=lambda: LOAD1)
+    assert [(r.csd_id, r.source_system_identifier) for r in Warehouse(spark, tables, root).facts().collect()] == [(1, "TELVANA - 1")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
