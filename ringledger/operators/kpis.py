@@ -68,3 +68,25 @@ def handle_time_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
                                                   q.alias("_q"))
     return agg.select("support_area_id", "contacts", F.col("_q")[0].cast("int").alias("p50"),
                       F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99"))
+
+
+def resolution_kpis(facts: DataFrame, support_areas: DataFrame) -> DataFrame:
+    """Per support area: tickets, how many were resolved and reopened, and the mean seconds until resolved.
+
+    A ticket's versions are ordered by start date, then csd_id, and it belongs to the area of its last one. It is
+    resolved at its first version with the status RESOLVED, and reopened if a later one has another status.
+    First, resolving and last version are found by minima and maxima, which every task computes over its own
+    rows first, so a ticket with very many versions never stands whole in one task.
+    """
+    at = F.struct("start_date", "csd_id")
+    other = F.col("query_status") != "RESOLVED"
+    found = facts.groupBy("source_id", "source_system_identifier").agg(
+        F.min(at).alias("first"), F.min(F.when(~other, at)).alias("resolved"), F.max(F.when(other, at)).alias("unresolved"),
+        F.max(F.struct("start_date", "csd_id", "support_area_id"))["support_area_id"].alias("support_area_id"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("first.start_date"), F.col("resolved.start_date")) / 1e6
+    areas = found.groupBy("support_area_id").agg(
+        F.count("*").alias("tickets"), F.count("resolved").alias("resolved_tickets"),
+        F.count_if(F.col("unresolved") > F.col("resolved")).alias("reopened_tickets"), F.avg(seconds).alias("avg_seconds_to_resolve"))
+    names = support_areas.groupBy("support_area_id").agg(F.max("support_area_name").alias("support_area_name"))
+    return areas.join(lookup_side(names), "support_area_id", "left").select(
+        "support_area_id", "support_area_name", "tickets", "resolved_tickets", "reopened_tickets", "avg_seconds_to_resolve")

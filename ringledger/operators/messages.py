@@ -87,6 +87,20 @@ def flatten_records(messages: DataFrame) -> DataFrame:
         parse_fixed_timestamp(t("TIME_STAMP"), "yyyy/MM/dd HH:mm:ss").alias("time_stamp"))
 
 
+def contact_facts(messages: DataFrame) -> DataFrame:
+    """What a live view needs of each message, read-again copies included: topic, partition, offset, timestamp,
+    rejected (it has no usable keys), dropped (the customer hung up) and contact_duration in seconds.
+    """
+    elements = [*KEY_ELEMENTS, "STATUS_OF_INTERACTION", "CONTACT_DURATION"]
+    parsed = _parsed(messages.withColumn("payload", F.col("value").cast("string")), elements)
+    x = F.col("_x")
+    usable = F.col("_ok") & F.greatest(*[X.element_id(x, e).isNull() for e in KEY_ELEMENTS]).eqNullSafe(False)
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", (~usable).alias("rejected"),
+        (usable & x["STATUS_OF_INTERACTION"].eqNullSafe("CUSTOMER DROPPED")).alias("dropped"),
+        F.when(usable, hms_to_seconds(X.text_or_null(x, "CONTACT_DURATION"))).alias("contact_duration"))
+
+
 def max_seen_before(df: DataFrame, group: str, order: str, value: str,
                     block_size: int = OFFSET_BLOCK) -> DataFrame:
     """Add ``max_seen``: the greatest ``value`` of earlier rows (by ``order``) in the same group.

@@ -7,18 +7,20 @@ applies (one row per serial, the latest message winning), which gives the same t
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.operators import cross_feed, documents, messages, quality, tickets
+from ringledger.operators import cross_feed, descriptions, documents, messages, quality, tickets
 from ringledger.session import scratch_path
 from ringledger.sources.documents import read_collection
 from ringledger.sources.storage import is_file
-from ringledger.sources.tables import read_table, table_path
+from ringledger.sources.tables import read_published, read_table, table_path
 from ringledger.sources.topic import publish
 from ringledger.streaming import archive as stream
+from ringledger.streaming.monitor import start_monitor
 
 TICKET_SOURCE, TICKET_SOURCE_ID = "TELVANA", 3
 DOCUMENT_SOURCE_ID = 1
@@ -114,6 +116,15 @@ def stream_archive_job(spark: SparkSession, tables: str) -> DataFrame:
     return stream.read_archive(spark, f"{root}/archive")
 
 
+def live_message_monitor(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly totals of the topic after the monitoring stream has read all of it."""
+    root = scratch_path(spark, "monitor")
+    source, glob = _topic_source(spark, tables)
+    options = {"pathGlobFilter": glob} if glob else {}
+    start_monitor(spark, source, f"{root}/hours", f"{root}/checkpoint", options=options, available_now=True).awaitTermination()
+    return read_published(spark, f"{root}/hours")
+
+
 def stream_archive_monotonic_job(spark: SparkSession, tables: str) -> DataFrame:
     """The monotonic variant of the archive stream; returns the archive."""
     root = _run_archive(spark, tables, monotonic=True)
@@ -216,3 +227,11 @@ WAREHOUSE_TABLES = ["feed_sources", "support_areas", "customer_types", "agents",
 def constraint_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of the warehouse tables breaking key, uniqueness, not-null, length and reference rules."""
     return quality.constraint_violations({t: read_table(spark, tables, t) for t in WAREHOUSE_TABLES})
+
+
+def described_feed_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """The data dictionary of the three feeds, read from the metadata that their columns carry."""
+    feeds = {"TELVANA": (_lines(spark, tables), descriptions.TICKETS),
+             "ORBITA": (read_table(spark, tables, "contact_documents"), descriptions.DOCUMENTS),
+             "KESTREL": (xml_record_flatten(spark, tables), descriptions.MESSAGES)}
+    return reduce(DataFrame.unionAll, [descriptions.data_dictionary(feed, descriptions.described(*parts)) for feed, parts in feeds.items()])

@@ -83,6 +83,11 @@ def customer_type_kpis(spark: SparkSession, tables: str) -> DataFrame:
                                "customer_type_id", "customer_type_name")
 
 
+def ticket_resolution_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Per support area: how many tickets get resolved, how long that takes and how many reopen."""
+    return kpis.resolution_kpis(_facts(spark, tables), read_table(spark, tables, "support_areas"))
+
+
 def daily_interaction_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Current interactions per day and channel with dropped, transferred and invalid counts."""
     return kpis.daily_interaction_volume(_facts(spark, tables))

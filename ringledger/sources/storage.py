@@ -28,3 +28,9 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a pattern that a finished Spark write has marked as complete."""
     system, place = _file_system(spark, f"{pattern}/_SUCCESS")
     return sorted(s.getPath().getParent().toString() for s in system.globStatus(place) or [])
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote and no longer needs."""
+    system, place = _file_system(spark, folder)
+    system.delete(place, True)

@@ -43,12 +43,14 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, pro
      .option("batchsize", batch_size).options(**(properties or {})).save())
 
 
-def publish(df: DataFrame, path: str) -> None:
-    """Replace a published table as a whole: write it to a new folder below ``path``.
+def publish(df: DataFrame, path: str) -> str:
+    """Replace a published table as a whole: write it to a new folder below ``path``, which is returned.
 
     Readers take the newest folder whose write is complete, so they see the earlier table until then.
     """
-    df.write.parquet(f"{path.rstrip('/')}/published-{time.time_ns():020d}")
+    folder = f"{path.rstrip('/')}/published-{time.time_ns():020d}"
+    df.write.parquet(folder)
+    return folder
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
