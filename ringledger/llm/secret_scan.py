@@ -35,8 +35,8 @@ ALPHABETS = (
     (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-"),
 )
-#: Share of random strings among those set aside, at most.
-FALSE_DISCOVERIES = 0.05
+#: Share of random strings among those set aside, at most. A missed key costs more than a look at a harmless string.
+FALSE_DISCOVERIES = 0.01
 _NONE = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
