@@ -18,13 +18,13 @@ from ringledger.llm.decontamination import contaminated_passages
 from ringledger.llm.packing import pack_documents
 from ringledger.llm.secret_scan import find_secrets, redacted
 from ringledger.llm.similarity_join import similar_documents
-from ringledger.llm.toxicity import score_toxicity, train_toxicity
+from ringledger.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that are toxic more likely than not, by a model of the labelled ones."""
     labels = table(spark, tables, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(labelled_sample(docs, labels))
     return score_toxicity(docs, model, score_column="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 

@@ -18,7 +18,7 @@ from ringledger.llm.pseudonyms import pseudonymize
 from ringledger.llm.secret_scan import FORMS, find_secrets
 from ringledger.llm.sharding import shard_documents
 from ringledger.llm.similarity_join import similar_documents
-from ringledger.llm.toxicity import score_toxicity, train_toxicity
+from ringledger.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from ringledger.llm.vector_clusters import cluster_vectors
 
 TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -65,7 +65,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones of four folds in five."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
     labels = table(spark, tables, "labels").select("doc_id", "toxic").where(_remainder(5) != 0)
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(labelled_sample(docs, labels))
     scored = score_toxicity(docs, model, score_column="score")
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

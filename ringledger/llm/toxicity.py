@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.words import flat_text, text_slices, word_hashes
 
-#: The model is fitted on so many labelled documents at most, picked by a hash of their text.
+#: A sample for fitting has so many labelled documents at most, picked by a hash of their id.
 LABELLED_DOCUMENTS = 20_000
 #: Clean words that the machine is trained on: the most frequent ones.
 CLEAN_WORDS = 15_000
@@ -32,6 +32,8 @@ LANDMARKS = 128
 SPAN, DECAY = 6, 0.6
 #: Longer words are scored in overlapping pieces of this many characters.
 PIECE = 24
+#: Characters of words that are scored together; each takes some hundred bytes then.
+CHARACTERS = 200_000
 #: Words that are this surely clean count alike.
 FLOOR = -1.0
 #: A document is judged by so many of its words, those with the largest margins, but by one only for
@@ -128,7 +130,7 @@ def worst_words(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     value = np.full(len(first), FLOOR)
     for n in np.unique(length[(length >= 3) & (length <= PIECE)]).tolist():
         group = np.flatnonzero(length == n)
-        for part in np.array_split(group, len(group) // 50_000 + 1):
+        for part in np.array_split(group, len(group) * n // CHARACTERS + 1):
             value[part] = margins(LETTERS[data[starts[first[part]][:, None] + np.arange(n)]], model)
     for i in np.flatnonzero(length > PIECE).tolist():
         begin, n = int(starts[first[i]]), int(length[i])
@@ -158,7 +160,7 @@ def _triple_vectors(words: list[str]) -> np.ndarray:
     """Normalized triple vectors of words, one row each."""
     rows = np.zeros((len(words), 1 << 15), np.float32)
     for row, word in zip(rows, words, strict=True):
-        codes, weights = letter_triples(LETTERS[np.frombuffer(word.encode()[:PIECE], np.uint8)][None])
+        codes, weights = letter_triples(LETTERS[np.frombuffer(word.encode(), np.uint8)][None])
         np.add.at(row, codes[0], weights[0])
         row /= max(np.linalg.norm(row), 1e-9)
     return rows
@@ -205,7 +207,7 @@ def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 
 
 def _worst(batches, model: ToxicityModel, keep: list[str]):
-    for batch in text_slices(batches, "_text"):
+    for batch in text_slices(batches, "_text", 8 << 20):
         worst = worst_words(batch.column("_text"), model)
         values = pa.FixedSizeListArray.from_arrays(pa.array(worst.ravel()), worst.shape[1]).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), values], [*keep, "_worst"])
@@ -216,15 +218,26 @@ def _margins_of(docs: DataFrame, model: ToxicityModel, text_column: str, keep: l
     return docs.select(*keep, F.col(text_column).alias("_text")).mapInArrow(partial(_worst, model=model, keep=keep), schema)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """text and toxic of labelled documents, ``most`` at most: what a model is fitted on.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic. Ids are chosen from the narrow labels alone and
+    sent to all tasks, so texts are neither sorted nor moved, and the sample stays where the documents are read.
+    """
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit a model on labelled documents: columns text and toxic (1 or 0; rows with another label are left out).
 
-    At most LABELLED_DOCUMENTS rows are used. A word counts as an insult if it stands between many different
+    All rows are used; ``labelled_sample`` bounds them. A word counts as an insult if it stands between many different
     neighbours in toxic documents and hardly any in clean ones, so copies of one mislabelled document teach
     little. Without such a word the model gives every text the share of toxic documents.
     """
     sample = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    sample = sample.orderBy(F.xxhash64("text"), "toxic").limit(LABELLED_DOCUMENTS).persist()
+    sample = sample.persist()
     try:
         sentence = sample.select("toxic", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
         word = F.filter(F.split("sentence", r"[^\p{L}]+"), lambda w: w != "")
