@@ -23,7 +23,7 @@ from ringledger.llm.words import text_slices
 #: How byte-level vocabularies split a text: clitics, letters, digits and marks with one blank before, blanks.
 WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+")
 #: Characters of distinct words whose ids a worker remembers; it forgets them all beyond that.
-REMEMBERED_CHARACTERS = 8_000_000
+REMEMBERED_CHARACTERS = 2_000_000
 _PLACE = (1 << 40) - 1
 
 
