@@ -1,7 +1,6 @@
 """Ticket deliveries: pipe-delimited CSV files named ``<N>_<SOURCE>_Data_<stamp>.csv``.
 
-``scan_deliveries`` reads a folder of such files (or of directories with those names, as written by
-``write_deliveries``) into the same line layout as the ``ticket_lines`` table: file name, 1-based
+``scan_deliveries`` reads a folder of such files, as ``write_deliveries`` writes them, into the same line layout as the ``ticket_lines`` table: file name, 1-based
 line position, modification time and the thirteen feed fields as raw text. Files at or below a mark
 are filtered on ``_metadata`` before the scan, so Spark never opens them.
 """
@@ -9,12 +8,14 @@ are filtered on ``_metadata`` before the scan, so Spark never opens them.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringledger.schemas import TICKET_FIELDS
+from ringledger.sources.storage import name_files, remove
 
 LINE_COLUMNS = ["file_name", "row_pos", "file_modified"] + TICKET_FIELDS
 
@@ -38,13 +39,12 @@ def scan_deliveries(spark: SparkSession, folder: str, source_name: str,
                     above_mark: int | None = None) -> DataFrame:
     """Read delivery files into the line layout, numbering lines within each delivery.
 
-    A delivery is a file, or a directory of part files, whose name matches the source's pattern.
-    Line positions come from the split offsets and in-split order of the scan: each split's lines
-    are numbered locally, and a small per-split table turns that into a position in the file.
+    A delivery is a file, or a directory of part files, whose name matches the source's pattern. Quoted fields
+    may hold line breaks, so a file is read by one task; its lines are numbered in the order of the scan.
     """
     name_rx = r"(?:^|/)(?:file_name=)?([0-9]+_" + re.escape(source_name) + r"_Data_[^/]*\.csv)(?:/|$)"
     raw = (spark.read.schema(_csv_schema())
-           .options(sep="|", header="true", quote='"', escape='"', mode="PERMISSIVE",
+           .options(sep="|", header="true", quote='"', escape='"', mode="PERMISSIVE", multiLine="true",
                     recursiveFileLookup="true", ignoreLeadingWhiteSpace="false",
                     ignoreTrailingWhiteSpace="false")
            .csv(folder))
@@ -77,21 +77,29 @@ def scan_deliveries(spark: SparkSession, folder: str, source_name: str,
 
 
 def write_deliveries(lines: DataFrame, folder: str) -> None:
-    """Write each delivery's lines, in row order, as quoted pipe-delimited CSV.
+    """Write each delivery's lines, in row order, as one quoted pipe-delimited CSV file named as the delivery.
 
-    Each delivery becomes a directory named ``file_name=<delivery name>`` holding part files whose
-    order follows the line order, so the write stays parallel and ``scan_deliveries`` reads it back.
-    The header carries the upper-case feed names; every field is quoted and NULL is an empty field.
+    The header carries the upper-case feed names; every field is quoted and NULL is an empty field. Files keep
+    the newest ``file_modified`` of their lines, if there is one, as modification time. Spark writes to a folder
+    of its own first, and each file moves to its name when it is complete; a name that is taken is an error.
     """
-    ordered = (lines.select("file_name", "row_pos", *TICKET_FIELDS)
-               .repartitionByRange("file_name", "row_pos")
-               .sortWithinPartitions("file_name", "row_pos"))
+    spark, staged = lines.sparkSession, f"{folder.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    ordered = lines.select("file_name", "row_pos", *TICKET_FIELDS).repartition("file_name").sortWithinPartitions("file_name", "row_pos")
     (ordered.select("file_name", *[F.col(f).alias(f.upper()) for f in TICKET_FIELDS])
-     .write.mode("errorifexists").partitionBy("file_name")
+     .write.partitionBy("file_name")
      .options(sep="|", header="true", quote='"', escape='"', quoteAll="true",
               emptyValue='""', nullValue="", ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false")
-     .csv(folder))
+     .csv(staged))
+    modified = {}
+    if "file_modified" in lines.columns:
+        # One row per delivery.
+        newest = F.unix_millis(F.max("file_modified").cast("timestamp"))
+        modified = {r[0]: r[1] for r in lines.groupBy("file_name").agg(newest).collect()}
+    try:
+        name_files(spark, staged, folder, modified)
+    finally:
+        remove(spark, staged)
 
 
 def list_deliveries(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
@@ -122,14 +130,6 @@ def delivery_inventory(listing: DataFrame) -> DataFrame:
 
 
 def write_delivery(lines: DataFrame, folder: str, name: str) -> str:
-    """Write one delivery as a directory named exactly like the delivery, parts in line order."""
-    target = f"{folder.rstrip('/')}/{name}"
-    ordered = (lines.select("row_pos", *TICKET_FIELDS).repartitionByRange("row_pos")
-               .sortWithinPartitions("row_pos"))
-    (ordered.select(*[F.col(f).alias(f.upper()) for f in TICKET_FIELDS])
-     .write.mode("errorifexists")
-     .options(sep="|", header="true", quote='"', escape='"', quoteAll="true",
-              emptyValue='""', nullValue="", ignoreLeadingWhiteSpace="false",
-              ignoreTrailingWhiteSpace="false")
-     .csv(target))
-    return target
+    """Write one delivery as a file of that name; returns its path."""
+    write_deliveries(lines.withColumn("file_name", F.lit(name)), folder)
+    return f"{folder.rstrip('/')}/{name}"

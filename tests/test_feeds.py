@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ringledger.operators import documents, keys, kpis, synth, tickets
 from ringledger.plans import feed_reports, ticket_reports, warehouse_reports
 from ringledger.sources.documents import read_collection
-from ringledger.sources.ticket_files import scan_deliveries, write_deliveries
+from ringledger.sources.ticket_files import list_deliveries, scan_deliveries, write_deliveries
 from tests.builders import LINES_DDL, new_folder
 from tests.conftest import data_dir, normalized
 
@@ -31,6 +33,12 @@ def test_csv_round_trip_keeps_odd_text(spark):
     assert [r.row_pos for r in back] == list(range(1, len(odd) + 1))
     assert [r.support_category for r in back] == [v if v != "" else None for v in odd]
     assert [r.type_of_customer for r in back] == [v if v != "" else None for v in odd]
+    # The delivery is one file of its own name and time.
+    name, path = rows[0][0], f"{folder}/{rows[0][0]}"
+    assert [f for f in os.listdir(folder) if not f.startswith(".")] == [name] and os.path.isfile(path)
+    assert [r.modified for r in list_deliveries(spark, folder, "TELVANA").collect()] == [M]
+    with pytest.raises(FileExistsError):
+        write_deliveries(lines, folder)
     # Files at or below a mark are not read.
     assert scan_deliveries(spark, folder, "TELVANA", above_mark=3).count() == 0
 
@@ -107,8 +115,9 @@ def test_document_scan_nulls_wrong_types(spark):
     with open(f"{folder}/docs.json", "w") as fh:
         fh.write(json.dumps({"_id": "1-1", "serial_number": 1, "record_id": 1, "rating": "ten"}) + "\n")
         fh.write(json.dumps({"_id": "2-1", "serial_number": 2, "extra": True}) + "\n")
-    rows = sorted(read_collection(spark, folder, ["_id", "record_id", "rating"]).collect())
-    assert [tuple(r) for r in rows] == [("1-1", 1, None), ("2-1", None, None)]
+        fh.write(json.dumps({"_id": 31, "record_id": "3", "rating": 2.5}) + "\n")
+    rows = sorted(read_collection(spark, folder, ["_id", "record_id", "rating"]).collect(), key=str)
+    assert [tuple(r) for r in rows] == [("1-1", 1, None), ("2-1", None, None), (None, None, None)]
 
 
 def test_approximate_reports_within_bounds(spark):
