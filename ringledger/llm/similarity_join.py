@@ -33,6 +33,8 @@ from ringledger.llm.words import distinct_by_text, mix, shingles, text_slices, w
 FREQUENT_COPIES = 3
 #: So many frequent shingles, the most frequent ones, are sent to the tasks (8 bytes each).
 FREQUENT_KEPT = 1 << 18
+#: Bytes of text that a task works on at once; its arrays take some twenty times as much.
+SLICE = 5 << 20
 
 
 def _sets(batch: pa.RecordBatch, length: int):
@@ -71,7 +73,7 @@ def _alike(batches, percent: int):
 
 def _describe(batches, length: int):
     """Each document's set; and the shingles that are frequent among the documents of a slice."""
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE):
         values, sizes, names = _sets(batch, length)
         n = len(sizes)
         yield pa.RecordBatch.from_pydict({
@@ -128,7 +130,7 @@ def sketch_words(values: np.ndarray, sizes: np.ndarray, frequent: np.ndarray, pe
 
 
 def _signatures(batches, length: int, frequent: np.ndarray, percent: int, buckets: int):
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE):
         values, sizes, names = _sets(batch, length)
         _, firsts = np.unique(names, return_index=True)  # equal sets of a slice are sketched once
         once = np.zeros(len(names), bool)
@@ -156,7 +158,7 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _whole_sets(batches, length: int):
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE):
         values, sizes, names = _sets(batch, length)
         ends = np.cumsum(sizes)
         yield pa.RecordBatch.from_pydict({"set_id": pa.array(names), "shingles": pa.array(

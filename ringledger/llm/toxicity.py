@@ -207,7 +207,7 @@ def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 
 
 def _worst(batches, model: ToxicityModel, keep: list[str]):
-    for batch in text_slices(batches, "_text", 8 << 20):
+    for batch in text_slices(batches, "_text", 4 << 20):
         worst = worst_words(batch.column("_text"), model)
         values = pa.FixedSizeListArray.from_arrays(pa.array(worst.ravel()), worst.shape[1]).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), values], [*keep, "_worst"])
