@@ -29,7 +29,7 @@ from ringledger.llm import exchange
 from ringledger.llm.components import connected_components, staged
 from ringledger.llm.words import distinct_by_text, mix, shingles, text_slices, word_hashes
 
-#: A shingle is frequent if so many documents of some slice of the corpus (16 MB of text) hold it.
+#: A shingle is frequent if so many documents of some slice of the corpus hold it.
 FREQUENT_COPIES = 3
 #: So many frequent shingles, the most frequent ones, are sent to the tasks (8 bytes each).
 FREQUENT_KEPT = 1 << 18
