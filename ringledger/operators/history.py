@@ -91,6 +91,35 @@ def history_integrity(facts: DataFrame) -> DataFrame:
                           F.col("versions").cast("bigint").alias("versions"))
 
 
+def repaired_history(facts: DataFrame) -> DataFrame:
+    """Every version with the flag and end date that its place in the history asks for.
+
+    A key's versions follow each other by start date, then csd_id: each ends where the next one starts, and
+    the last one is active and open. No version is added, merged or removed.
+    """
+    following = F.lead("start_date").over(Window.partitionBy(*KEY).orderBy("start_date", "csd_id"))
+    return facts.withColumn("_next", following).select(*[
+        {"active_flag": F.col("_next").isNull().cast("int").alias("active_flag"),
+         "end_date": F.coalesce("_next", open_end()).alias("end_date")}.get(c, F.col(c)) for c in FACT_COLUMNS])
+
+
+def revision_versions(revisions: DataFrame, key: list[str], serial: str) -> DataFrame:
+    """Add to each revision whether it is a version (``changed``), and a version's start_date, end_date and active_flag.
+
+    Revisions of one ``key`` are ordered by ``serial``; one with the same hash as the revision before it is no
+    version. A version starts at the latest ``time_stamp`` so far, so that intervals never run backwards (NULL while
+    none is known), and ends where the next one starts. The windows have growing frames, which take linear time.
+    """
+    forward = Window.partitionBy(*key).orderBy(serial)
+    changed = ~F.lag("source_hash_key").over(forward).eqNullSafe(F.col("source_hash_key"))
+    started = revisions.withColumns({"changed": changed, "start_date": F.max("time_stamp").over(forward)})
+    later = Window.partitionBy(*key).orderBy(F.desc(serial)).rowsBetween(Window.unboundedPreceding, -1)
+    following = F.last(F.when(F.col("changed"), F.struct("start_date")), ignorenulls=True).over(later)
+    return started.withColumn("_next", following).withColumns({
+        "active_flag": F.col("_next").isNull().cast("int"),
+        "end_date": F.when(F.col("_next").isNull(), open_end()).otherwise(F.col("_next.start_date"))}).drop("_next")
+
+
 def load_reconciliation(load_runs: DataFrame, facts: DataFrame) -> DataFrame:
     """Recorded insert/update counts of successful loads against the versions they left."""
     w = Window.partitionBy(*KEY).orderBy("start_date", "csd_id")

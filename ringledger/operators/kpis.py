@@ -7,7 +7,7 @@ joining one row per group to a small dimension table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.operators.common import lookup_side
@@ -90,3 +90,30 @@ def resolution_kpis(facts: DataFrame, support_areas: DataFrame) -> DataFrame:
     names = support_areas.groupBy("support_area_id").agg(F.max("support_area_name").alias("support_area_name"))
     return areas.join(lookup_side(names), "support_area_id", "left").select(
         "support_area_id", "support_area_name", "tickets", "resolved_tickets", "reopened_tickets", "avg_seconds_to_resolve")
+
+
+def peak_contact_load(facts: DataFrame) -> DataFrame:
+    """Per source and day: contacts that begin, the most in progress at the start of one, and when that was first.
+
+    A current contact runs from its interaction date for its handle and work time; the end is excluded.
+    Starts count +1 and ends -1 at their moment, and a running sum gives the contacts in progress. It is cut by
+    hours: sums of all earlier hours come from a table with a row per source and hour, so that no task needs more
+    than the moments of one hour, whatever a source's share of all contacts.
+    """
+    current = current_versions(facts, ["source_id", "source_system_identifier", "csd_id", "interaction_date", "handle_time", "work_time"])
+    busy = current.withColumn("seconds", F.col("handle_time").cast("bigint") + F.coalesce("work_time", F.lit(0))).where(
+        "interaction_date is not null and seconds > 0")
+    ends = F.expr("timestampadd(SECOND, seconds, interaction_date)")
+    edges = F.array(F.struct(F.col("interaction_date").alias("moment"), F.lit(1).alias("change"), F.lit(1).alias("begins")),
+                    F.struct(ends.alias("moment"), F.lit(-1).alias("change"), F.lit(0).alias("begins")))
+    moments = busy.select("source_id", F.inline(edges)).groupBy("source_id", "moment").agg(
+        F.sum("change").alias("change"), F.sum("begins").alias("begins")).withColumn(
+        "hour", F.expr("timestampdiff(HOUR, timestamp_ntz'1970-01-01 00:00:00', moment)"))
+    by_hour = moments.groupBy("source_id", "hour").agg(F.sum("change").alias("change"))
+    before = Window.partitionBy("source_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_hour.select("source_id", "hour", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("earlier"))
+    within = F.sum("change").over(Window.partitionBy("source_id", "hour").orderBy("moment"))
+    running = moments.withColumn("within", within).join(earlier, ["source_id", "hour"]).where("begins > 0")
+    days = running.groupBy("source_id", F.to_date("moment").alias("contact_day")).agg(
+        F.sum("begins").alias("contacts"), F.min(F.struct((-F.col("earlier") - F.col("within")).alias("load"), "moment")).alias("peak"))
+    return days.select("source_id", "contact_day", "contacts", (-F.col("peak.load")).alias("peak_contacts"), F.col("peak.moment").alias("peak_time"))

@@ -108,8 +108,8 @@ def load_metrics(conformed_all: DataFrame) -> DataFrame:
                     pct.cast("int").alias("data_valid_percentage"))
 
 
-def conform_records(routed: DataFrame, lookups: dict, source_id: int) -> DataFrame:
-    """Fact rows of routed records that already carry fact attributes and lookup names."""
+def conform_records(routed: DataFrame, lookups: dict, source_id: int, keep: list[str] = ("router_group", "historic_csd_id")) -> DataFrame:
+    """Fact rows of records that already carry fact attributes and lookup names; ``keep`` names more columns to carry through."""
     resolved = resolve_names(routed, lookups)
     conformed = resolved.select(
         F.lit(source_id).cast("bigint").alias("source_id"), "source_system_identifier",
@@ -120,5 +120,5 @@ def conform_records(routed: DataFrame, lookups: dict, source_id: int) -> DataFra
         F.col("handle_time").cast("int").alias("handle_time"), F.col("work_time").cast("int").alias("work_time"),
         F.col("first_contact_resolution").cast("int").alias("first_contact_resolution"),
         "query_status", "solution_type", F.col("customer_rating").cast("int").alias("customer_rating"),
-        "source_hash_key", "router_group", "historic_csd_id")
+        "source_hash_key", *keep)
     return conformed.withColumn("is_valid_data", validity_flag())

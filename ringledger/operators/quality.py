@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,3 +150,18 @@ def distinct_tickets_daily(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
     keyed = cleaned.where(F.col("ticket_identifier").isNotNull())
     return keyed.groupBy(F.to_date("interaction_date").alias("call_day")).agg(
         F.approx_count_distinct("ticket_identifier", rsd).cast("double").alias("approx_tickets"))
+
+
+def sequence_gaps(numbers: DataFrame, block_bits: int = 20) -> DataFrame:
+    """Unbroken runs of missing numbers between the lowest and highest ``number`` of each ``source_id``.
+
+    Repeats don't matter. Neighbours are compared inside blocks of 2^``block_bits`` numbers; what lies between two
+    blocks comes from their ends, a table with a row per block. So no task needs a source's whole sequence.
+    """
+    known = numbers.where("number is not null").distinct().withColumn("block", F.shiftright("number", block_bits))
+    inside = known.select("source_id", "number", F.lead("number").over(Window.partitionBy("source_id", "block").orderBy("number")).alias("next"))
+    ends = known.groupBy("source_id", "block").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    between = ends.select("source_id", F.col("high").alias("number"), F.lead("low").over(Window.partitionBy("source_id").orderBy("block")).alias("next"))
+    return inside.unionAll(between).where("next > number + 1").select(
+        "source_id", (F.col("number") + 1).alias("first_missing"), (F.col("next") - 1).alias("last_missing"),
+        (F.col("next") - F.col("number") - 1).alias("missing"))

@@ -46,8 +46,13 @@ def document_records(collection: DataFrame, source_name: str, mark: int) -> Data
 def message_records(archive: DataFrame, source_name: str, mark: int) -> DataFrame:
     """Latest archived message per support identifier (0 excluded) among serials above the mark."""
     new = archive.where((F.col("archive_id") > F.lit(mark)) & (F.col("stream_record_id") != 0))
-    latest = latest_per_key(new, ["stream_record_id"], ["archive_id"], ["archive_id", "streaming_data"])
-    p = latest.withColumn("_x", X.parse_record(F.col("streaming_data"), XML_ELEMENTS))
+    return message_fields(latest_per_key(new, ["stream_record_id"], ["archive_id"], ["archive_id", "streaming_data"]), source_name)
+
+
+def message_fields(archive: DataFrame, source_name: str, keep: list[str] = ()) -> DataFrame:
+    """A fact record for each archived message; ``keep`` names columns to carry through, ``time_stamp`` (of sending) included."""
+    p = archive.withColumn("_x", X.parse_record(F.col("streaming_data"), XML_ELEMENTS))
+    p = p.withColumn("time_stamp", parse_fixed_timestamp(X.text_or_null(F.col("_x"), "TIME_STAMP"), "yyyy/MM/dd HH:mm:ss"))
     t = lambda e: X.text_or_null(F.col("_x"), e)
     solve = t("FIRST_CONTACT_SOLVE")
     return p.select(
@@ -65,4 +70,5 @@ def message_records(archive: DataFrame, source_name: str, mark: int) -> DataFram
         F.when(solve == "TRUE", 1).when(solve == "FALSE", 0).cast("int").alias("first_contact_resolution"),
         t("INCIDENT_STATUS").alias("query_status"),
         t("TYPE_OF_RESOLUTION").alias("solution_type"),
-        F.when(t("SUPPORT_RATING").rlike("^[1-5]$"), strict_int(t("SUPPORT_RATING"))).alias("customer_rating"))
+        F.when(t("SUPPORT_RATING").rlike("^[1-5]$"), strict_int(t("SUPPORT_RATING"))).alias("customer_rating"),
+        *keep)

@@ -13,18 +13,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.operators import cross_feed, descriptions, documents, messages, quality, tickets
+from ringledger.operators import cross_feed, descriptions, dimensions, documents, messages, quality, tickets
 from ringledger.session import scratch_path
 from ringledger.sources.documents import read_collection
 from ringledger.sources.storage import is_file
 from ringledger.sources.tables import read_published, read_table, table_path
 from ringledger.sources.topic import publish
 from ringledger.streaming import archive as stream
+from ringledger.streaming.fact_history import read_fact_history, start_fact_history
 from ringledger.streaming.monitor import start_monitor
 
 TICKET_SOURCE, TICKET_SOURCE_ID = "TELVANA", 3
 DOCUMENT_SOURCE_ID = 1
-MESSAGE_SOURCE_ID = 2
+MESSAGE_SOURCE, MESSAGE_SOURCE_ID = "KESTREL", 2
 
 
 def _messages(spark, tables):
@@ -125,6 +126,17 @@ def live_message_monitor(spark: SparkSession, tables: str) -> DataFrame:
     return read_published(spark, f"{root}/hours")
 
 
+def live_fact_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The message feed's versions after the stream that keeps them has read the whole topic."""
+    root = scratch_path(spark, "history")
+    source, glob = _topic_source(spark, tables)
+    dims = [read_table(spark, tables, table) for table in ("support_areas", "customer_types", "agents")]
+    start_fact_history(spark, source, f"{root}/facts", f"{root}/checkpoint", MESSAGE_SOURCE, MESSAGE_SOURCE_ID,
+                       dimensions.ticket_lookups(*dims, MESSAGE_SOURCE_ID), options={"pathGlobFilter": glob} if glob else {},
+                       available_now=True).awaitTermination()
+    return read_fact_history(spark, f"{root}/facts")
+
+
 def stream_archive_monotonic_job(spark: SparkSession, tables: str) -> DataFrame:
     """The monotonic variant of the archive stream; returns the archive."""
     root = _run_archive(spark, tables, monotonic=True)
@@ -220,6 +232,20 @@ def distinct_tickets_daily_approx(spark: SparkSession, tables: str) -> DataFrame
     return quality.distinct_tickets_daily(tickets.clean_tickets(scan))
 
 
+def feed_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of file and serial numbers that a feed must have used but that never arrived readable.
+
+    Files of any age count, and messages count only where the archive could take them.
+    """
+    files = tickets.feed_lines_with_copies(_lines(spark, tables).select("file_name"), TICKET_SOURCE).select("file_number")
+    serials = read_table(spark, tables, "contact_documents", ["serial_number"])
+    # Copies don't matter here, so messages are parsed without removing them first.
+    keyed = messages.extract_keys(_messages(spark, tables).withColumn("payload", F.col("value").cast("string")))
+    parts = [(TICKET_SOURCE_ID, files), (DOCUMENT_SOURCE_ID, serials), (MESSAGE_SOURCE_ID, keyed.where("archive_id <> 0").select("archive_id"))]
+    return quality.sequence_gaps(reduce(DataFrame.unionAll, [
+        df.select(F.lit(source).cast("bigint").alias("source_id"), F.col(df.columns[0]).cast("bigint").alias("number")) for source, df in parts]))
+
+
 WAREHOUSE_TABLES = ["feed_sources", "support_areas", "customer_types", "agents", "load_runs",
                     "interaction_versions"]
 

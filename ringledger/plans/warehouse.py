@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ringledger.operators.common import latest_per_key
 from ringledger.schemas import FACT_COLUMNS, FACT_SCHEMA, LOAD_RUN_COLUMNS, LOAD_RUN_SCHEMA
 from ringledger.sources.storage import exists
-from ringledger.sources.tables import read_table
+from ringledger.sources.tables import newest_published, publish, published_at, read_table
 
 AUDIT_EVENT_SCHEMA = T.StructType(list(LOAD_RUN_SCHEMA.fields) + [
     T.StructField("source_id", T.LongType()),
@@ -40,6 +40,7 @@ class Warehouse:
         self.base = base_folder
         self.root = root.rstrip("/")
         self.changes_path = f"{self.root}/fact_changes"
+        self.facts_path = f"{self.root}/facts"
         self.audit_path = f"{self.root}/load_audit"
 
     def audit_events(self) -> DataFrame:
@@ -81,9 +82,11 @@ class Warehouse:
 
         ``runs`` may pass already collected audit rows (a small control table).
         """
-        base = read_table(self.spark, self.base, "interaction_versions", FACT_COLUMNS)
-        runs = self.load_runs().collect() if runs is None else runs
-        loads = [r["data_load_id"] for r in runs if r["load_status"] == "SUCCESS" and r["source_id"] is not None and r["upsert_count"]]
+        base, since = self._stored_facts()
+        if runs is None:
+            runs = self.load_runs().collect() if exists(self.spark, self.audit_path) else []
+        loads = [r["data_load_id"] for r in runs if r["load_status"] == "SUCCESS" and r["source_id"] is not None
+                 and r["upsert_count"] and r["event_seq"] > since]
         if not loads:
             return base
         changes = self.changes(loads)
@@ -96,6 +99,17 @@ class Warehouse:
         now |= {c: F.coalesce(c, f"_{c}") for c in REPAIRED if c != "is_valid_data"}
         return joined.select(*[now.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])
 
+    def _stored_facts(self) -> tuple[DataFrame, int]:
+        """The fact table as last stored whole, and when that was: later loads come on top of it."""
+        folder = newest_published(self.spark, self.facts_path)
+        if folder is None:
+            return read_table(self.spark, self.base, "interaction_versions", FACT_COLUMNS), 0
+        return self.spark.read.schema(FACT_SCHEMA).parquet(folder), published_at(folder) // 1000
+
+    def replace_facts(self, facts: DataFrame) -> None:
+        """Store ``facts`` in place of the whole fact table. No load may run meanwhile."""
+        publish(facts.select(*FACT_COLUMNS), self.facts_path)
+
     def dimension(self, table: str) -> DataFrame:
         """A dimension table with the rows added since."""
         base = read_table(self.spark, self.base, table)

@@ -110,6 +110,18 @@ def fact_history_integrity(spark: SparkSession, tables: str) -> DataFrame:
     return history.history_integrity(_facts(spark, tables))
 
 
+def peak_contact_load(spark: SparkSession, tables: str) -> DataFrame:
+    """The most contacts each source handled at once on each day, and when, for staffing."""
+    return kpis.peak_contact_load(_facts(spark, tables))
+
+
+def repair_fact_history(spark: SparkSession, tables: str, warehouse_root: str | None = None) -> DataFrame:
+    """Mend versions that were left open or don't meet, replacing the stored fact table; returns the new table."""
+    wh = Warehouse(spark, tables, warehouse_root or scratch_path(spark, "warehouse"))
+    wh.replace_facts(history.repaired_history(wh.facts()))
+    return wh.facts()
+
+
 def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Each successful load's recorded insert and update counts against the versions it left."""
     return history.load_reconciliation(read_table(spark, tables, "load_runs"), _facts(spark, tables))

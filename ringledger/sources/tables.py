@@ -53,9 +53,19 @@ def publish(df: DataFrame, path: str) -> str:
     return folder
 
 
+def newest_published(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest table that was published at ``path``, if any."""
+    return max(complete_folders(spark, f"{path.rstrip('/')}/published-*"), default=None)
+
+
+def published_at(folder: str) -> int:
+    """When the table in ``folder`` was published, in nanoseconds since 1970."""
+    return int(folder.rsplit("-", 1)[1])
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest table that was published at ``path``."""
-    folders = complete_folders(spark, f"{path.rstrip('/')}/published-*")
-    if not folders:
+    folder = newest_published(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"nothing is published at {path}")
-    return spark.read.parquet(max(folders))
+    return spark.read.parquet(folder)
