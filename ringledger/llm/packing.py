@@ -27,43 +27,45 @@ from ringledger.llm.words import text_slices
 
 #: Characters of distinct words whose ids a worker remembers; it forgets them all beyond that.
 REMEMBERED_CHARACTERS = 8_000_000
-MARKS = ".,;:!?*#$%&)\"-"
+#: A control character that stands between words which are encoded together, and how many those are.
+SEPARATOR, TOGETHER = "\x01", 50
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of blank-separated words as little-endian 32-bit integers, remembered by word.
 
-    Right for lower-casing tokenizers that drop white space and never join words with marks or across blanks.
+    Right for tokenizers that drop white space, never join words across blanks, and give a control character an
+    id of its own.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.separator, = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}
         self.characters = 0
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if self.characters > REMEMBERED_CHARACTERS:
-                self.clear()
-                self.characters, new = 0, list(set(words))
-            parts = {w: self._parts(w) for w in new}
-            unknown = list({p for pair in parts.values() for p in pair if p not in self})
-            found = self.tokenizer.encode_batch(unknown, add_special_tokens=False)
-            self.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(unknown, found, strict=True))
-            self.update((w, b"".join(map(self.__getitem__, pair))) for w, pair in parts.items())
-            self.characters += sum(map(len, new)) + sum(map(len, unknown))
-        return b"".join(map(self.__getitem__, words))
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A word and the marks behind it, which the tokenizer never joins; many words then share an entry."""
-        if "<|" in word or not word.isascii():
-            return (word,)
-        stem = word.rstrip(MARKS)
-        return (stem.lower(), word[len(stem):]) if stem[-1:].isalpha() else (word,)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; words that are new to the worker are encoded once for all texts."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*(set(words).difference(self.known) for words in split))
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.known.clear()
+            self.characters, new = 0, set().union(*split)
+        self._learn([w for w in new if SEPARATOR not in w], TOGETHER)
+        self._learn([w for w in new if SEPARATOR in w], 1)
+        self.characters += sum(map(len, new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[str], together: int) -> None:
+        lines = [words[i:i + together] for i in range(0, len(words), together)]
+        found = self.tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(line) for line in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, found, strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            cuts = np.flatnonzero(ids == self.separator).tolist() if together > 1 else []
+            data = ids.tobytes()
+            self.known.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(line, [-1, *cuts], [*cuts, len(ids)], strict=True))
 
 
 _READY: dict[int, WordIds] = {}
@@ -77,8 +79,9 @@ def _pieces(batches, tokenizer: str, capacity: int, end_id: int, keep_ids: bool)
     encode, end = _READY[key].encode, np.array([end_id], "<u4").tobytes()
     for batch in text_slices(batches, "text", 4 << 20):
         rows = []
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            ids = encode(text.as_py() or "") + end
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
+            ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at:at + 4 * capacity]
                 rows.append((doc, piece, at // 4, len(part) // 4, crc32(part), part if keep_ids else None))
