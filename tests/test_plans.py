@@ -44,3 +44,9 @@ def test_kpi_scan_reads_only_needed_columns(spark):
     text = plan_text(warehouse_reports.agent_kpis(spark, data_dir("sf0.01")))
     schema_lines = [line for line in text.splitlines() if "ReadSchema" in line and "source_hash_key" in line]
     assert not schema_lines
+
+
+@pytest.mark.parametrize("name", ["archive_latest_revision", "out_of_order_messages"])
+def test_filters_do_not_parse_messages_again(spark, name):
+    filters = [part for part in plan_text(getattr(feed_reports, name)(spark, data_dir("sf0.001"))).split("\n\n") if ") Filter" in part]
+    assert filters and not any("from_xml" in part for part in filters)
