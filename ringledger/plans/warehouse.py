@@ -58,17 +58,22 @@ class Warehouse:
 
     def write_event(self, row: dict) -> None:
         """Record a run's new state."""
-        values = row | {"event_seq": time.time_ns() // 1000}
-        ordered = [values.get(name) for name in AUDIT_EVENT_SCHEMA.fieldNames()]
-        self.spark.createDataFrame([ordered], AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.audit_path)
+        self.write_events([row])
+
+    def write_events(self, rows: list[dict]) -> None:
+        """Record new states of runs, in this order. They become visible together, as one file."""
+        now = time.time_ns() // 1000
+        values = [row | {"event_seq": now + i} for i, row in enumerate(rows)]
+        ordered = [[v.get(name) for name in AUDIT_EVENT_SCHEMA.fieldNames()] for v in values]
+        self.spark.createDataFrame(ordered, AUDIT_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def write_changes(self, changes: DataFrame) -> None:
         """Write the changes of the loads in column ``load``, replacing what earlier attempts of these loads left.
 
-        Columns that ``changes`` lacks are NULL.
+        Columns that ``changes`` lacks are NULL. Rows are brought together by load first, so that a load has few files.
         """
         columns = [F.col(f.name) if f.name in changes.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CHANGE_SCHEMA]
-        (changes.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (changes.select(*columns).hint("rebalance", "load").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load").parquet(self.changes_path))
 
     def changes(self, loads: list[int]) -> DataFrame:

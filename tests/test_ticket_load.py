@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,15 @@ def test_backfill_equals_file_by_file_loads(spark):
     assert marks.last_loaded_record_id == 10
 
 
+def test_backfill_writes_few_files(spark):
+    """However many deliveries there are, their audit rows take one write, and each load's changes a file."""
+    root = new_folder()
+    names = [f"{n}_TELVANA_Data_20250115_100000.csv" for n in range(1, 6)]
+    run_backfill(spark, call_centre(spark, [line(name, i, str(i), M1, duration=str(k)) for k, name in enumerate(names) for i in range(1, 40)]), root)
+    assert len(list(Path(root, "load_audit").glob("*.parquet"))) == 1
+    assert [len(list(Path(root, "fact_changes", f"load={n}").glob("*.parquet"))) for n in range(1, 6)] == [1] * 5
+
+
 def test_a_second_attempt_replaces_what_the_first_one_wrote(spark):
     """The delivery was corrected in between: nothing of the failed attempt's versions may stay."""
     root = new_folder()
