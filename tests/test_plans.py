@@ -50,3 +50,7 @@ def test_kpi_scan_reads_only_needed_columns(spark):
 def test_filters_do_not_parse_messages_again(spark, name):
     filters = [part for part in plan_text(getattr(feed_reports, name)(spark, data_dir("sf0.001"))).split("\n\n") if ") Filter" in part]
     assert filters and not any("from_xml" in part for part in filters)
+
+
+def test_published_messages_are_not_built_again(spark):
+    assert "from_xml" not in plan_text(feed_reports.xml_message_export(spark, data_dir("sf0.001")))
