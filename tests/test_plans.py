@@ -54,3 +54,9 @@ def test_filters_do_not_parse_messages_again(spark, name):
 
 def test_published_messages_are_not_built_again(spark):
     assert "from_xml" not in plan_text(feed_reports.xml_message_export(spark, data_dir("sf0.001")))
+
+
+def test_duplicate_files_are_found_without_shuffling_all_lines_whole(spark):
+    text = plan_text(ticket_reports.duplicate_file_report(spark, data_dir("sf0.001")))
+    exchanges = [part for part in text.split("\n\n") if ") Exchange" in part and "hashpartitioning(file_name" in part]
+    assert exchanges and sum("support_category" in part for part in exchanges) <= 1
