@@ -43,6 +43,15 @@ def test_csv_round_trip_keeps_odd_text(spark):
     assert scan_deliveries(spark, folder, "TELVANA", above_mark=3).count() == 0
 
 
+def test_copies_of_a_line_are_written_once(spark):
+    # Made-up delivery lines.
+    rows = [("3_TELVANA_Data_20250101_000000.csv", i, M, str(i), *["X"] * 12) for i in (1, 2)]
+    folder = new_folder() + "/out"
+    write_deliveries(spark.createDataFrame(rows + rows, LINES_DDL), folder)
+    back = scan_deliveries(spark, folder, "TELVANA")
+    assert sorted((r.row_pos, r.ticket_identifier) for r in back.collect()) == [(1, "1"), (2, "2")]
+
+
 def test_ticket_clean_rules(spark):
     rows = [("1_TELVANA_Data_x.csv", 1, M, "12", "A", "B", "02302025093000", "C", "D", "E", "120.0", "-5",
              "F", "1.0", "G", " GOOD"),
