@@ -21,6 +21,8 @@ from ringledger.schemas import (CALL_STATUSES, CSV_CALL_TYPES, CSV_TICKET_STATUS
 NULL_RATE = 0.1
 REVISION_RATE = 0.25
 PREFIX_BLOCK = 1 << 20
+#: New records that one task makes.
+TASK_RECORDS = 1 << 16
 
 
 def count_before(df: DataFrame, order: str, flag: str, block: int = PREFIX_BLOCK) -> DataFrame:
@@ -37,6 +39,16 @@ def count_before(df: DataFrame, order: str, flag: str, block: int = PREFIX_BLOCK
             .drop("_blk", "_prior"))
 
 
+def _numbered_revisions(spark: SparkSession, n: int, seed: int) -> DataFrame:
+    """Rows 1 to ``n``: whether a revision follows (``_rev``), and how many did before (``_before``).
+
+    Counting leaves millions of these small rows in a task. They are dealt out again, so that making whole records
+    of them takes many tasks of bounded size.
+    """
+    base = spark.range(1, int(n) + 1).withColumn("_rev", uniform(seed, F.col("id"), "revise") < REVISION_RATE)
+    return count_before(base, "id", "_rev").repartition(max(1, -(-int(n) // TASK_RECORDS)), "id")
+
+
 def _null_one(fields: dict[str, Column], seed: int, key: Column, nullable: list[str]) -> dict[str, Column]:
     """With probability NULL_RATE, NULL exactly one of the nullable fields (uniformly chosen)."""
     hit = uniform(seed, key, "null_hit") < NULL_RATE
@@ -125,8 +137,7 @@ def synthesize_documents(spark: SparkSession, n: int, seed: int, clock, start_se
     """N new documents with the next serials and record ids, each possibly followed by a revision."""
     t = F.lit(clock).cast("timestamp_ntz")
     k = F.col("id")
-    base = spark.range(1, int(n) + 1).withColumn("_rev", uniform(seed, k, "revise") < REVISION_RATE)
-    base = count_before(base, "id", "_rev")
+    base = _numbered_revisions(spark, n, seed)
     record = F.lit(int(start_record)) + k
     serial = F.lit(int(start_serial)) + k + F.col("_before")
     fresh = _document_fields(seed, k, "new", t, categories, agents, customer_types)
