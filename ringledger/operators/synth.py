@@ -198,8 +198,7 @@ def synthesize_messages(spark: SparkSession, n: int, seed: int, clock, start_ser
     """N new records with the next serials, then revisions of about a quarter under new serials."""
     t = F.lit(clock).cast("timestamp_ntz")
     k = F.col("id")
-    base = spark.range(1, int(n) + 1).withColumn("_rev", uniform(seed, k, "revise") < REVISION_RATE)
-    base = count_before(base, "id", "_rev")
+    base = _numbered_revisions(spark, n, seed)
     ident = F.lit(int(start_ident)) + k
     fresh = _message_fields(seed, k, "new", t, categories, agents, customer_types)
     hit = uniform(seed, k, "null_hit") < NULL_RATE
@@ -210,14 +209,14 @@ def synthesize_messages(spark: SparkSession, n: int, seed: int, clock, start_ser
     new_serial = F.lit(int(start_serial)) + k
     rev_serial = F.lit(int(start_serial) + int(n)) + F.col("_before") + 1
 
-    def message(serial, fields):
-        return record_message({"SERIAL_NUMBER": serial, "SUPPORT_IDENTIFIER": ident, **fields})
+    def row(serial, fields):
+        return F.struct(serial.alias("serial_number"), *[fields[e].cast("string").alias(e) for e in fresh])
 
-    new_row = F.struct(new_serial.alias("serial_number"), message(new_serial, fresh).alias("message"))
-    rev_row = F.when(F.col("_rev"), F.struct(rev_serial.alias("serial_number"),
-                                             message(rev_serial, rev).alias("message")))
+    # The text is built of exploded fields, so that each value is drawn once however often the text needs it.
     rows = base.select(ident.alias("support_identifier"),
-                       F.explode(F.array(new_row, rev_row)).alias("m")).where(F.col("m").isNotNull())
+                       F.explode(F.array(row(new_serial, fresh), F.when(F.col("_rev"), row(rev_serial, rev)))).alias("m")).where(F.col("m").isNotNull())
+    message = record_message({"SERIAL_NUMBER": F.col("m.serial_number"), "SUPPORT_IDENTIFIER": F.col("support_identifier"),
+                              **{e: F.col("m")[e] for e in fresh}})
     return rows.select(F.col("m.serial_number").cast("bigint").alias("serial_number"),
                        F.col("support_identifier").cast("bigint").alias("support_identifier"),
-                       F.col("m.message").alias("message"))
+                       message.alias("message"))

@@ -211,3 +211,11 @@ def test_document_and_message_rates(spark):
     empty = msgs.where(F.col("serial_number") <= n).where(F.col("message").contains(" />")).count()
     assert abs(empty / n - 0.1) < 0.01
     assert msgs.where(F.col("serial_number") > n).where(F.col("message").contains(" />")).count() == 0
+
+
+def test_no_task_makes_a_large_share_of_the_new_records(spark):
+    n = 3 * synth.PREFIX_BLOCK // 10
+    for make in (synth.synthesize_documents, synth.synthesize_messages):
+        made = make(spark, n, 5, "2026-01-01 00:00:00", 0, 0, ["A"], ["B"], ["C"])
+        sizes = [r["count"] for r in made.select("serial_number").groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) > n and max(sizes) < n / 2
