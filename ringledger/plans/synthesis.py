@@ -79,7 +79,7 @@ def json_feed_synthesis(spark: SparkSession, tables: str, n: int | None = None,
 def xml_feed_synthesis(spark: SparkSession, tables: str, n: int | None = None, seed: int = DEFAULT_SEED,
                        clock: str = DEFAULT_CLOCK, source_name: str = "KESTREL", topic: str = "kestrel-interactions",
                        folder: str | None = None) -> DataFrame:
-    keyed = messages.archivable(read_table(spark, tables, "xml_messages"))
+    keyed = messages.archivable_keys(read_table(spark, tables, "xml_messages"))
     marks = keyed.agg(F.coalesce(F.max("archive_id"), F.lit(0)).alias("serial"),
                       F.coalesce(F.max("stream_record_id"), F.lit(0)).alias("ident"),
                       F.count(F.lit(1)).alias("n")).first()

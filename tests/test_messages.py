@@ -143,3 +143,13 @@ def test_archive_compaction_keeps_the_archive(spark):
     _run(spark, source, root)
     rows = sorted((r.archive_id, r.stream_record_id) for r in stream.read_archive(spark, f"{root}/archive").collect())
     assert rows == [(1, 7), (2, 9), (3, 5)]
+
+
+def test_order_checks_shuffle_no_payload(spark):
+    """Made-up messages with long texts: what is compared are numbers, so only numbers go between tasks."""
+    sent = topic(spark, [record("2", "7"), record("1", "7"), record("3", "")])
+    late = messages.out_of_order(sent.unionByName(sent))
+    assert [(r.offset, r.archive_id, r.max_seen) for r in late.collect()] == [(1, 1, 2)]
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    distinct = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert distinct and not any("value#" in line or "payload#" in line for line in distinct)
