@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from ringledger.functions import xml as X
 from ringledger.functions.text import parse_fixed_timestamp
 from ringledger.operators import documents, messages, tickets
-from ringledger.operators.common import lookup_side
+from ringledger.operators.common import latest_per_key, lookup_side
 
 
 def ticket_records(lines: DataFrame, source_name: str, source_id: int) -> DataFrame:
     raw = tickets.feed_lines_with_copies(lines, source_name)
-    scan = raw.select("file_number", "file_name", "row_pos",
-                      tickets.strict_int("ticket_identifier").alias("ticket_identifier"), *tickets.TICKET_ATTRIBUTES)
-    latest = tickets.dedup_latest(tickets.clean_tickets(scan), f"{source_name} - ")
+    lines = raw.withColumn("ticket_identifier", tickets.strict_int("ticket_identifier")).where(F.col("ticket_identifier").isNotNull())
+    latest = latest_per_key(lines, ["ticket_identifier"], ["file_number", "row_pos", "file_name"], ["date_of_call", "agent_name"])
     return latest.select(F.lit(source_id).cast("bigint").alias("source_id"),
-                         F.to_date("interaction_date").alias("contact_day"),
+                         F.to_date(parse_fixed_timestamp("date_of_call", tickets.CALL_TIME_LAYOUT)).alias("contact_day"),
                          F.col("agent_name").alias("agent_code"))
 
 
@@ -32,13 +31,19 @@ def document_records(collection: DataFrame, source_id: int) -> DataFrame:
                          F.col("agent_pseudo_name").alias("agent_code"))
 
 
-def message_records(archive: DataFrame, source_id: int) -> DataFrame:
-    latest = messages.archive_latest_revision(archive)
-    parsed = X.parse_record(F.col("streaming_data"), ["AGENT_CODE", "DATE_OF_INTERACTION"])
-    p = latest.withColumn("_x", parsed)
-    day = F.to_date(parse_fixed_timestamp(X.text_or_null(F.col("_x"), "DATE_OF_INTERACTION"), "yyyyMMddHHmmss"))
-    return p.select(F.lit(source_id).cast("bigint").alias("source_id"), day.alias("contact_day"),
-                    X.text_or_null(F.col("_x"), "AGENT_CODE").alias("agent_code"))
+def message_records(topic: DataFrame, source_id: int) -> DataFrame:
+    """Per support identifier (0 excluded), what the archive's latest revision says.
+
+    Two elements of each message are all that is needed, so they are read before the archive's rule is applied.
+    """
+    keyed = messages.extract_keys(topic.withColumn("payload", F.col("value").cast("string"))).where(F.col("archive_id").isNotNull())
+    p = keyed.withColumn("_x", X.parse_record(F.col("streaming_data"), ["AGENT_CODE", "DATE_OF_INTERACTION"])).select(
+        "archive_id", "stream_record_id", "timestamp", "partition", "offset",
+        F.struct(*[X.text_or_null(F.col("_x"), e).alias(e) for e in ("DATE_OF_INTERACTION", "AGENT_CODE")]).alias("streaming_data"))
+    latest = messages.archive_latest_revision(messages.archive_from(p))
+    day = F.to_date(parse_fixed_timestamp(F.col("streaming_data.DATE_OF_INTERACTION"), "yyyyMMddHHmmss"))
+    return latest.select(F.lit(source_id).cast("bigint").alias("source_id"), day.alias("contact_day"),
+                         F.col("streaming_data.AGENT_CODE").alias("agent_code"))
 
 
 def daily_volume(records: DataFrame) -> DataFrame:

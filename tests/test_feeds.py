@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ringledger.operators import documents, keys, kpis, synth, tickets
+from ringledger.operators import cross_feed, documents, keys, kpis, synth, tickets
 from ringledger.plans import feed_reports, ticket_reports, warehouse_reports
 from ringledger.sources.documents import read_collection
 from ringledger.sources.ticket_files import list_deliveries, scan_deliveries, write_deliveries
@@ -219,3 +219,12 @@ def test_no_task_makes_a_large_share_of_the_new_records(spark):
         made = make(spark, n, 5, "2026-01-01 00:00:00", 0, 0, ["A"], ["B"], ["C"])
         sizes = [r["count"] for r in made.select("serial_number").groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) > n and max(sizes) < n / 2
+
+
+def test_contact_counts_read_few_ticket_fields(spark):
+    """A made-up delivery: of each ticket's last line, only what the counts need is read and compared."""
+    lines = spark.createDataFrame([("1_TELVANA_Data_x.csv", 1, "7", "01022025101112", "A"), ("2_TELVANA_Data_x.csv", 1, "7", "02022025101112", "B"),
+                                   ("2_TELVANA_Data_x.csv", 2, "x", None, "C")],
+                                  "file_name string, row_pos bigint, ticket_identifier string, date_of_call string, agent_name string")
+    got = cross_feed.ticket_records(lines, "TELVANA", 3).collect()
+    assert [tuple(r) for r in got] == [(3, dt.date(2025, 2, 2), "B")]
