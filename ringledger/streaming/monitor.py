@@ -24,6 +24,8 @@ from ringledger.sources.tables import publish
 from ringledger.sources.topic import read_topic_stream
 
 BLOCK = 1 << 16
+#: Message files read in one micro-batch, so that its tasks need no more memory when the topic is longer.
+BATCH_BYTES = 64 << 20
 SUMS = ["messages", "rejected", "dropped", "seconds", "timed"]
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -65,6 +67,8 @@ def start_monitor(spark: SparkSession, source: str, target: str, checkpoint_path
     Started again with the same checkpoint, it goes on where it stopped.
     """
     written = []
+    if fmt != "kafka" and "maxFilesPerTrigger" not in (options or {}):  # Spark takes one of the two limits
+        options = {"maxBytesPerTrigger": str(BATCH_BYTES)} | (options or {})
 
     def replace(totals: DataFrame, batch_id: int) -> None:
         written.append(publish(totals.coalesce(1), target))

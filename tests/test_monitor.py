@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from ringledger.sources.tables import read_published
+from ringledger.streaming import monitor
 from ringledger.streaming.monitor import start_monitor
 from tests.builders import new_folder
 from tests.test_messages import record, topic
@@ -33,3 +34,15 @@ def test_totals_are_the_same_in_any_steps(spark):
     expected = [(start, 3, 0, 1, 35.0), (start + dt.timedelta(hours=1), 1, 1, 0, None), (start + dt.timedelta(hours=2), 1, 1, 0, None)]
     assert run(spark, source, steps, 1) == expected
     assert run(spark, source, whole, 10) == expected
+
+
+def test_a_long_topic_is_read_in_bounded_steps(spark, monkeypatch):
+    """Made-up messages in two files, each as large as a micro-batch may be."""
+    monkeypatch.setattr(monitor, "BATCH_BYTES", 1)
+    source, root = new_folder(), new_folder()
+    for name, offset in (("a", 0), ("b", 10)):
+        topic(spark, [contact("1", "TRANSFERRED", "")], start_offset=offset).coalesce(1).write.parquet(f"{source}/{name}")
+    query = start_monitor(spark, source, f"{root}/hours", f"{root}/checkpoint", options={"recursiveFileLookup": "true"}, available_now=True)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 2
+    assert [r.messages for r in read_published(spark, f"{root}/hours").collect()] == [2]
