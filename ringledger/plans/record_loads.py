@@ -23,10 +23,14 @@ from ringledger.sources.tables import read_table
 DEFAULT_LOAD_TIME = "2026-01-01 00:00:00"
 
 
-def _load(spark, tables, root, run_id, load_time, source_name, stored: Callable[[], DataFrame], serial: str, records) -> LoadResult:
-    """Load a feed whose rows ``stored`` reads; ``serial`` is their mark and ``records`` makes fact records of them."""
+def _load(spark, tables, root, run_id, load_time, source_name, stored: Callable[[], DataFrame], serial: str, records,
+          serials: Callable[[], DataFrame] | None = None) -> LoadResult:
+    """Load a feed whose rows ``stored`` reads; ``serial`` is their mark and ``records`` makes fact records of them.
+
+    ``serials`` may read the marks alone, where that takes less work.
+    """
     def new_mark(mark):
-        return stored().where(F.col(serial) > mark).agg(F.max(serial)).first()[0]
+        return (serials or stored)().where(F.col(serial) > mark).agg(F.max(serial)).first()[0]
 
     def build_batch(facts, source_id, mark):
         routed = loading.route_changes(records(stored(), source_name, mark), facts, source_id)
@@ -50,9 +54,10 @@ def load_documents(spark: SparkSession, tables: str, root: str, run_id: str, loa
 
 def load_messages(spark: SparkSession, tables: str, root: str, run_id: str, load_time: str, source_name: str) -> LoadResult:
     """Load the messages above the mark from the archive of the topic."""
+    topic = lambda: read_table(spark, tables, "xml_messages")
     return _load(spark, tables, root, run_id, load_time, source_name,
-                 lambda: messages.archive_from(messages.archivable(read_table(spark, tables, "xml_messages"))), "archive_id",
-                 record_feeds.message_records)
+                 lambda: messages.archive_from(messages.archivable(topic())), "archive_id", record_feeds.message_records,
+                 serials=lambda: messages.archivable_keys(topic()))
 
 
 #: Sources in load order, each with its load.
