@@ -20,23 +20,28 @@ def active_history(facts: DataFrame, source_id: int) -> DataFrame:
             .select("csd_id", "source_system_identifier", "source_hash_key"))
 
 
+def newest_history(facts: DataFrame, source_id: int) -> DataFrame:
+    """Of each key, the active version with the highest csd_id, as historic_csd_id and historic_hash.
+
+    A key may have many active versions. Joined to a batch as they are, they would repeat each of its rows.
+    """
+    newest = latest_per_key(active_history(facts, source_id), ["source_system_identifier"], ["csd_id"])
+    return newest.select("source_system_identifier", F.col("csd_id").alias("historic_csd_id"),
+                         F.col("source_hash_key").alias("historic_hash"))
+
+
 def route_changes(hashed: DataFrame, facts: DataFrame, source_id: int) -> DataFrame:
     """Label each ticket INSERT (no active version), DUPLICATE (same hash) or UPDATE.
 
-    The batch arrives partitioned by business key (its dedup reduction), so it is joined to the
-    source's active versions without being shuffled again, and the newest matching version per key
-    is picked by a reduction on that same partitioning. The delivery lines are read only once.
+    The batch has one row per business key and arrives partitioned by it (its dedup reduction), so it is
+    joined to the newest active version of each key without being shuffled again. The delivery lines are
+    read only once.
     """
-    history = active_history(facts, source_id).select(
-        "source_system_identifier", F.col("csd_id").alias("historic_csd_id"),
-        F.col("source_hash_key").alias("historic_hash"))
-    joined = hashed.join(history, "source_system_identifier", "left")
-    payload = [c for c in hashed.columns if c != "source_system_identifier"] + ["historic_csd_id", "historic_hash"]
-    newest = latest_per_key(joined, ["source_system_identifier"], ["historic_csd_id"], payload)
     group = (F.when(F.col("historic_csd_id").isNull(), "INSERT")
              .when(F.col("source_hash_key") == F.col("historic_hash"), "DUPLICATE")
              .otherwise("UPDATE"))
-    return newest.select(*hashed.columns, "historic_csd_id", "historic_hash").withColumn("router_group", group)
+    joined = hashed.join(newest_history(facts, source_id), "source_system_identifier", "left")
+    return joined.select(*hashed.columns, "historic_csd_id", "historic_hash").withColumn("router_group", group)
 
 
 def validity_flag() -> F.Column:
