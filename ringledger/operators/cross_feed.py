@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions import xml as X
 from ringledger.functions.text import parse_fixed_timestamp
 from ringledger.operators import documents, messages, tickets
 from ringledger.operators.common import latest_per_key, lookup_side
@@ -34,12 +33,13 @@ def document_records(collection: DataFrame, source_id: int) -> DataFrame:
 def message_records(topic: DataFrame, source_id: int) -> DataFrame:
     """Per support identifier (0 excluded), what the archive's latest revision says.
 
-    Two elements of each message are all that is needed, so they are read before the archive's rule is applied.
+    Two elements of each message are all that is needed, so they are read together with its keys, before the
+    archive's rule is applied.
     """
-    keyed = messages.extract_keys(topic.withColumn("payload", F.col("value").cast("string"))).where(F.col("archive_id").isNotNull())
-    p = keyed.withColumn("_x", X.parse_record(F.col("streaming_data"), ["AGENT_CODE", "DATE_OF_INTERACTION"])).select(
-        "archive_id", "stream_record_id", "timestamp", "partition", "offset",
-        F.struct(*[X.text_or_null(F.col("_x"), e).alias(e) for e in ("DATE_OF_INTERACTION", "AGENT_CODE")]).alias("streaming_data"))
+    elements = ["DATE_OF_INTERACTION", "AGENT_CODE"]
+    keyed = messages.extract_keys(topic.withColumn("payload", F.col("value").cast("string")), elements)
+    p = keyed.where(F.col("archive_id").isNotNull()).select(
+        "archive_id", "stream_record_id", "timestamp", "partition", "offset", F.struct(*elements).alias("streaming_data"))
     latest = messages.archive_latest_revision(messages.archive_from(p))
     day = F.to_date(parse_fixed_timestamp(F.col("streaming_data.DATE_OF_INTERACTION"), "yyyyMMddHHmmss"))
     return latest.select(F.lit(source_id).cast("bigint").alias("source_id"), day.alias("contact_day"),

@@ -228,3 +228,13 @@ def test_contact_counts_read_few_ticket_fields(spark):
                                   "file_name string, row_pos bigint, ticket_identifier string, date_of_call string, agent_name string")
     got = cross_feed.ticket_records(lines, "TELVANA", 3).collect()
     assert [tuple(r) for r in got] == [(3, dt.date(2025, 2, 2), "B")]
+
+
+def test_agents_of_messages_are_read_with_their_keys(spark):
+    """One pass over each message finds its keys and its agent. The messages are made up."""
+    values = [(f"<RECORD><SERIAL_NUMBER>{n}</SERIAL_NUMBER><SUPPORT_IDENTIFIER>7</SUPPORT_IDENTIFIER>{agent}</RECORD>".encode(), "t", 0, n, M)
+              for n, agent in enumerate(["<AGENT_CODE>OLD</AGENT_CODE>", "<AGENT_CODE>A&amp;B</AGENT_CODE>"], start=1)]
+    topic = spark.createDataFrame(values, "value binary, topic string, partition int, offset long, timestamp timestamp_ntz")
+    records = cross_feed.message_records(topic, 2)
+    assert [tuple(r) for r in records.collect()] == [(2, None, "A&B")]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_xml") == 1
