@@ -33,15 +33,17 @@ def newest_history(facts: DataFrame, source_id: int) -> DataFrame:
 def route_changes(hashed: DataFrame, facts: DataFrame, source_id: int) -> DataFrame:
     """Label each ticket INSERT (no active version), DUPLICATE (same hash) or UPDATE.
 
-    The batch has one row per business key and arrives partitioned by it (its dedup reduction), so it is
-    joined to the newest active version of each key without being shuffled again. The delivery lines are
-    read only once.
+    A ticket batch arrives partitioned by business key (its dedup reduction), so it is joined to the newest
+    active version of each key without being shuffled again, and the delivery lines are read only once. Rows
+    leave in the order of their keys, from which new versions get their numbers.
     """
     group = (F.when(F.col("historic_csd_id").isNull(), "INSERT")
              .when(F.col("source_hash_key") == F.col("historic_hash"), "DUPLICATE")
              .otherwise("UPDATE"))
     joined = hashed.join(newest_history(facts, source_id), "source_system_identifier", "left")
-    return joined.select(*hashed.columns, "historic_csd_id", "historic_hash").withColumn("router_group", group)
+    payload = [c for c in hashed.columns if c != "source_system_identifier"] + ["historic_csd_id", "historic_hash"]
+    newest = latest_per_key(joined, ["source_system_identifier"], ["historic_csd_id"], payload)
+    return newest.select(*hashed.columns, "historic_csd_id", "historic_hash").withColumn("router_group", group)
 
 
 def validity_flag() -> F.Column:
