@@ -167,7 +167,8 @@ def _triple_vectors(words: list[str]) -> np.ndarray:
 
 
 def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    return np.concatenate([_triple_vectors(words[i:i + 500]) @ landmarks.T for i in range(0, len(words), 500)])
+    # A word's vector has 128 kB, so few of them are held at a time.
+    return np.concatenate([_triple_vectors(words[i:i + 50]) @ landmarks.T for i in range(0, len(words), 50)])
 
 
 def _fit_machine(insults: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
@@ -175,12 +176,14 @@ def _fit_machine(insults: list[str], clean: list[str]) -> tuple[np.ndarray, floa
     worst = _triple_vectors(insults[:LANDMARKS])
     nearest = np.argsort(-_kernel(clean, worst).max(axis=1), kind="stable")[:LANDMARKS]
     landmarks = np.concatenate([worst, _triple_vectors([clean[i] for i in nearest])])
-    x = _kernel(insults + clean, landmarks)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     kept = values > 1e-4
     root = vectors[:, kept] / np.sqrt(values[kept])  # Nyström: kernel with the landmarks, whitened
-    features = np.column_stack([x @ root, np.ones(len(x))])
-    y = np.where(np.arange(len(x)) < len(insults), 1.0, -1.0)
+    words = insults + clean
+    features = np.ones((len(words), root.shape[1] + 1))
+    for i in range(0, len(words), 1000):
+        features[i:i + 1000, :-1] = _kernel(words[i:i + 1000], landmarks) @ root
+    y = np.where(np.arange(len(features)) < len(insults), 1.0, -1.0)
     cost = np.where(y > 0, len(clean) / len(insults), 1.0)
     ridge = np.eye(features.shape[1]) * 0.1
     ridge[-1, -1] = 1e-6
@@ -192,7 +195,8 @@ def _fit_machine(insults: list[str], clean: list[str]) -> tuple[np.ndarray, floa
         if np.allclose(new, w, atol=1e-7):
             break
         w = new
-    return (landmarks.T @ (root @ w[:-1])).astype(np.float32), float(w[-1])
+    weights = root @ w[:-1]
+    return np.concatenate([(part.T @ weights).astype(np.float32) for part in np.array_split(landmarks, 16, axis=1)]), float(w[-1])
 
 
 def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:

@@ -1,11 +1,13 @@
 """The bigram model against a plain one, and sketches against whole shingle sets."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from ringledger.llm import fingerprints as fp
+from ringledger.llm import toxicity
 from ringledger.llm.ngram_model import _discounts, score_texts, train_ngram_model
 
 
@@ -42,6 +44,17 @@ def test_model_equals_a_plain_one(spark, odd_docs, no_docs):
     assert score_texts(no_docs, model).count() == 0
 
 
+def test_fitting_on_words_takes_little_memory():
+    """The machine is fitted where the job is started, next to Spark's own memory. The words are made up."""
+    words = ["".join(chr(97 + (i * k + k) % 26) for k in range(3, 11)) for i in range(1000)]
+    tracemalloc.start()
+    try:
+        toxicity._fit_machine(words[:8], words[8:])
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_sketches_estimate_and_merge(spark, odd_docs):
     one = " ".join(f"w{i}" for i in range(1000))
     other = " ".join(f"w{i}" for i in range(500, 1500))
