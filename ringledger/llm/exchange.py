@@ -7,7 +7,7 @@ recomputes those rows; buckets are hash ranges, so they are even and their numbe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,24 @@ def schema_of(names: list[str]) -> str:
     return "bucket int, " + ", ".join(f"{n} binary" for n in names)
 
 
-def to_buckets(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def packed(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, the lowest byte of all first; small and sorted ones take little room."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(table: pa.Table, name: str, dtype) -> np.ndarray:
+    """All values that the rows of one bucket carry in a packed column."""
+    parts = []
+    for value in (v.as_buffer() for chunk in table.column(name).chunks for v in chunk):
+        data = pa.decompress(value[8:], int.from_bytes(value[:8].to_pybytes(), "little"), "zstd")
+        planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+        parts.append(np.ascontiguousarray(planes.T).view(dtype).ravel())
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)
+
+
+def to_buckets(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray],
+               to_bytes: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> Iterator[pa.RecordBatch]:
     """Deal records out by the high bits of their uniformly hashed keys; one row for each bucket."""
     if not len(keys):
         return
@@ -37,7 +54,7 @@ def to_buckets(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -
     ends = np.append(bounds[1:], len(order))
     data = {n: c[order] for n, c in columns.items()}
     yield pa.RecordBatch.from_pydict({"bucket": pa.array(numbers, pa.int32())} | {
-        n: pa.array([c[a:b].tobytes() for a, b in zip(bounds, ends, strict=True)], pa.binary())
+        n: pa.array([to_bytes(c[a:b]) for a, b in zip(bounds, ends, strict=True)], pa.binary())
         for n, c in data.items()})
 
 

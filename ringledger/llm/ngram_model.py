@@ -1,12 +1,12 @@
 """An interpolated modified Kneser-Ney model of word trigrams, and the probabilities it gives to texts.
 
-Counting: each task merges the trigrams of its texts, Spark exchanges them by hash, and every bucket is
-merged and written as a sorted array of hashes with counts. What Kneser-Ney smoothing needs of each pair of
-words (in how many different trigrams it ends, how many it starts and how often) is summed up the same way
-from the trigrams, and that of each word from the pairs.
-Scoring: workers map these files into memory and look up sorted queries, so a worker reads only the pages
-that its texts need, and the model may be larger than its memory. Nothing is pruned or capped; the
-model grows with the corpus.
+Counting: words are counted first and numbered by falling frequency, so that numbers are short. Then each task
+merges the trigrams of its texts and Spark exchanges them by their middle word. A bucket so holds all that is known
+of a pair of words as the end of trigrams, and of most pairs as the start of trigrams. Trigrams of very frequent
+middle words are dealt out by their last two words instead, and what they say about the first two is summed up in
+a second exchange, along with the facts of single words.
+Scoring: workers map the model's files into memory and search them, so a worker reads only the pages that its texts
+need, and the model may be larger than its memory. Nothing is pruned or capped; the model grows with the corpus.
 
 Files lie in a folder that all workers share. A file is complete once it has its final name, and a task that
 runs again writes the same content, so executors may be lost at any time.
@@ -31,15 +31,16 @@ from ringledger.session import scratch_path
 
 #: Stand for the start and the end of a text.
 BEGIN, END = (mix(np.array([n], np.uint64))[0] for n in (0xB0, 0xE0))
-#: Of each word and pair: its count; different words before it; as a context its count, and the longer n-grams
-#: it starts that occur once, twice, and more often. Pairs count by the different words before them, as contexts
-#: of trigrams by occurrences.
-FACTS = ("count", "before", "followed", "once", "twice", "often")
+#: Of single words: different words before them. Of words and pairs as contexts: how often something follows, and the
+#: longer n-grams they start that occur once, twice, and more often. Pairs count by the different words before them.
+FACTS = ("before", "followed", "once", "twice", "often")
+HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
 class NgramModel(NamedTuple):
     folder: str
     buckets: int
+    frequent: tuple[int, ...]        #: numbers of the words whose trigrams are spread over all buckets
     tokens: int                      #: in the training texts, ends included
     words: int                       #: distinct ones
     bigrams: int
@@ -47,107 +48,156 @@ class NgramModel(NamedTuple):
     discounts: tuple[float, ...]     #: for trigrams that occur once, twice, more often
     pair_discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
+    spare: float                     #: share of all bigrams that the word discounts take
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all texts, the two tokens before each, and how many tokens each text has."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and the end of every text, and how many each text has."""
     words = word_hashes(texts)
     counts = words.counts + 1
-    ends = np.cumsum(counts)
     tokens = np.full(int(counts.sum()), END)
     inner = np.ones(len(tokens), bool)
-    inner[ends - 1] = False
+    inner[np.cumsum(counts) - 1] = False
     tokens[inner] = words.hashes
-    before = np.roll(tokens, 1)
-    before[ends - counts] = BEGIN
-    first = np.roll(before, 1)
-    first[ends - counts] = BEGIN
-    return first, before, tokens, counts
+    return tokens, counts
 
 
-def _join(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two numbers below 2 ** 32 as one."""
+    return first.astype(np.uint64) << HALF | second.astype(np.uint64)
 
 
-def _count(batches, buckets: int):
+def _places_of_pairs(pairs: np.ndarray, frequent: tuple[int, ...]) -> np.ndarray:
+    """Hashes that deal out pairs by their first word, or as a whole where that is frequent."""
+    return mix(np.where(np.isin(pairs >> HALF, np.array(frequent, np.uint64)), pairs, pairs >> HALF))
+
+
+def _count_words(batches, buckets: int):
     for batch in text_slices(batches, "text"):
-        first, before, tokens, _ = _trigrams(batch.column("text"))
-        pairs = _join(first, before)
-        keys, at, copies = np.unique(_join(pairs, tokens), return_index=True, return_counts=True)
-        order = np.argsort(pairs[at])  # equal neighbours compress well
-        at = at[order]
-        yield from exchange.to_buckets(keys[order], buckets, {
-            "first": first[at], "before": before[at], "word": tokens[at], "copies": copies[order].astype(np.uint32)})
+        tokens, counts = _tokens(batch.column("text"))
+        words, copies = np.unique(np.append(tokens, np.full(len(counts), BEGIN)), return_counts=True)
+        yield from exchange.to_buckets(words, buckets, {"word": words, "copies": copies.astype(np.uint32)}, exchange.packed)
+
+
+def _number_words(table: pa.Table, folder: str, buckets: int, most: int) -> pa.Table:
+    """Write a bucket's words with their numbers; return its sums, and the numbers of words that occur more than ``most`` times."""
+    bucket = table.column("bucket")[0].as_py()
+    words, group = np.unique(exchange.unpacked(table, "word", np.uint64), return_inverse=True)
+    counts = np.bincount(group, exchange.unpacked(table, "copies", np.uint32)).astype(np.int64)
+    numbers = np.empty(len(words), np.int64)
+    numbers[np.argsort(-counts, kind="stable")] = np.arange(len(words)) * buckets + bucket + 1
+    _write(folder, f"words-{bucket}", {"keys": words, "numbers": numbers.astype(np.uint32)} | _short("counts", counts))
+    real = words != BEGIN
+    return pa.table({"totals": pa.array([[int(counts[real].sum()), int(real.sum())]], pa.list_(pa.int64())),
+                     "frequent": pa.array([numbers[counts > most]], pa.list_(pa.int64()))})
+
+
+def _count(batches, folder: str, buckets: int, frequent: tuple[int, ...]):
+    for batch in text_slices(batches, "text"):
+        tokens, counts = _tokens(batch.column("text"))
+        words, which = np.unique(np.append(tokens, BEGIN), return_inverse=True)
+        numbers = _look_up(folder, buckets, "words", words, ["numbers"])[0][which]
+        begins = np.cumsum(counts) - counts
+        word, before = numbers[:-1], np.roll(numbers[:-1], 1)
+        before[begins] = numbers[-1]
+        first = np.roll(before, 1)
+        first[begins] = numbers[-1]
+        pairs, pair = np.unique(_joined(before, word), return_inverse=True)
+        keys, copies = np.unique(_joined(pair, first), return_counts=True)
+        pairs = pairs[keys >> HALF]
+        yield from exchange.to_buckets(_places_of_pairs(pairs, frequent), buckets, {
+            "before": (pairs >> HALF).astype(np.uint32), "word": pairs.astype(np.uint32), "first": keys.astype(np.uint32),
+            "copies": copies.astype(np.uint32)}, exchange.packed)
 
 
 def _counts_of_counts(values: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(values, 5), minlength=6)[1:5].tolist()
 
 
-def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
-    system, path = fs.FileSystem.from_uri(folder)
-    for column, values in arrays.items():
-        target = f"{path}/{name}-{column}"
-        with system.open_output_stream(part := f"{target}.{uuid.uuid4().hex}") as out:
-            out.write(np.ascontiguousarray(values).data)
-        system.move(part, target)
+def _short(name: str, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Columns that hold counts in a byte each, and the few large ones apart."""
+    large = np.flatnonzero(counts >= 255)
+    return {name: np.minimum(counts, 255).astype(np.uint8), f"{name}_at": large, f"{name}_large": counts[large].astype(np.int64)}
 
 
-def _facts(ending: np.ndarray, starting: np.ndarray, copies: np.ndarray, counts: np.ndarray,
-           ) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    """What n-grams say about the shorter ones that end and start them: their hashes, first places and FACTS.
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Numbers below 2 ** 32 in as few bytes each as the largest needs; the first byte tells how many."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    data = np.ascontiguousarray(values.astype("<u4")).view(np.uint8).reshape(-1, 4)[:, :width].ravel()
+    return np.concatenate([np.array([width], np.uint8), data, np.zeros(4, np.uint8)])
 
-    ``counts`` is what the model counts of each n-gram, ``copies`` its occurrences.
-    """
-    names, at, which = np.unique(np.concatenate([ending, starting]), return_index=True, return_inverse=True)
-    last, context = which[:len(ending)], which[len(ending):]
-    n = len(names)
-    facts = [np.bincount(last, copies, n), np.bincount(last, counts > 0, n), np.bincount(context, counts, n),
-             *(np.bincount(context[kind], minlength=n) for kind in (counts == 1, counts == 2, counts > 2))]
-    return names, at, {f: v.astype(np.uint32) for f, v in zip(FACTS, facts, strict=True)}
+
+def _take(column: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Values of a narrow column."""
+    width = int(column[0])
+    values = np.ndarray(((len(column) - 5) // width,), "<u4", column, 1, (width,))
+    return (values[places] & np.uint32((1 << 8 * width) - 1)).astype(np.int64)
 
 
-def _dealt(names: np.ndarray, buckets: int, columns: dict[str, np.ndarray], summary: np.ndarray) -> pa.Table:
-    """Rows for the next merge; the first one carries the summary."""
-    rows = pa.Table.from_batches(exchange.to_buckets(names, buckets, columns))
+def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays of any lengths as the one row of an Arrow file."""
+    system, path = fs.FileSystem.from_uri(folder)
+    row = pa.table({n: pa.LargeListArray.from_arrays(pa.array([0, len(a)], pa.int64()), pa.array(a)) for n, a in arrays.items()})
+    with system.open_output_stream(part := f"{path}/{name}.{uuid.uuid4().hex}") as out, pa.ipc.new_file(out, row.schema) as file:
+        file.write_table(row)
+    system.move(part, f"{path}/{name}")
+
+
+def _context_facts(context: np.ndarray, n: int, counts: np.ndarray) -> list[np.ndarray]:
+    """All FACTS but the first of ``n`` contexts, from the one and the count of each longer n-gram."""
+    return [np.bincount(context, counts, n), *(np.bincount(context[kind], minlength=n) for kind in (counts == 1, counts == 2, counts > 2))]
+
+
+def _merge_trigrams(table: pa.Table, folder: str, buckets: int, frequent: tuple[int, ...]) -> pa.Table:
+    """Write a bucket's trigrams below the pairs that end them; return what they say about words and contexts."""
+    before, word, first, copies = (exchange.unpacked(table, n, np.uint32) for n in ("before", "word", "first", "copies"))
+    pairs, pair = np.unique(_joined(before, word), return_inverse=True)
+    keys, group = np.unique(_joined(pair, first), return_inverse=True)
+    counts = np.bincount(group, copies).astype(np.int64)
+    pair, first = (keys >> HALF).astype(np.int64), keys & LOW
+    starts = np.searchsorted(pair, np.arange(len(pairs) + 1))
+    middles, runs = np.unique(pairs >> HALF, return_index=True)
+    _write(folder, f"trigrams-{table.column('bucket')[0].as_py()}", {
+        "middles": middles.astype(np.uint32), "runs": np.append(runs, len(pairs)).astype(np.uint32),
+        "words": _narrow(pairs & LOW), "starts": _narrow(starts), "firsts": _narrow(first)} | _short("counts", counts))
+
+    contexts, context = np.unique(_joined(first, pairs[pair] >> HALF), return_inverse=True)
+    of_contexts = np.stack([np.zeros(len(contexts)), *_context_facts(context, len(contexts), counts)])
+    sent = _worth_storing(contexts, of_contexts[1]) | np.isin(contexts & LOW, np.array(frequent, np.uint64))
+    different = np.diff(starts)  # words before each pair
+    words, which = np.unique(np.concatenate([pairs & LOW, pairs >> HALF]), return_inverse=True)
+    last, context = which[:len(pairs)], which[len(pairs):]
+    of_words = np.stack([np.bincount(last, minlength=len(words)), *_context_facts(context, len(words), different)])
+    names = np.concatenate([words, contexts[sent]])
+    facts = np.concatenate([of_words, of_contexts[:, sent]], axis=1).astype(np.uint32)
+    rows = pa.Table.from_batches(exchange.to_buckets(
+        mix(names), buckets, {"name": names} | dict(zip(FACTS, facts, strict=True)), exchange.packed))
+    summary = np.array([*_counts_of_counts(counts), len(keys), *_counts_of_counts(different), len(pairs)], np.int64)
     return rows.append_column("summary", pa.array([summary.tobytes()] + [b""] * (rows.num_rows - 1), pa.binary()))
 
 
-def _summed(table: pa.Table) -> np.ndarray:
-    """The sum of the summaries that a bucket's rows carry."""
-    return np.sum([np.zeros(10, np.int64), *(np.frombuffer(v, np.int64) for v in table.column("summary").to_pylist() if v)], axis=0)
-
-
-def _merge_trigrams(table: pa.Table, folder: str, buckets: int) -> pa.Table:
-    """Write a bucket's trigrams; return what they say about pairs, dealt out by pair."""
-    first, before, word = (exchange.column(table, n, np.uint64) for n in ("first", "before", "word"))
-    keys, at, group = np.unique(_join(_join(first, before), word), return_index=True, return_inverse=True)
-    counts = np.bincount(group, exchange.column(table, "copies", np.uint32)).astype(np.int64)
-    _write(folder, f"trigrams-{table.column('bucket')[0].as_py()}", {"keys": keys, "counts": counts.astype(np.uint32)})
-    first, before, word = first[at], before[at], word[at]
-    names, at, facts = _facts(_join(before, word), _join(first, before), counts, counts)
-    columns = {"previous": np.concatenate([before, first])[at], "word": np.concatenate([word, before])[at]} | facts
-    return _dealt(names, buckets, columns, np.array([*_counts_of_counts(counts), len(keys), *[0] * 5], np.int64))
-
-
-def _merge_pairs(table: pa.Table, folder: str, buckets: int) -> pa.Table:
-    """Write a bucket's pairs; return what they say about words, dealt out by word."""
-    before, word = (exchange.column(table, n, np.uint64) for n in ("previous", "word"))
-    keys, at, group = np.unique(_join(before, word), return_index=True, return_inverse=True)
-    pairs = {f: np.bincount(group, exchange.column(table, f, np.uint32)).astype(np.int64) for f in FACTS}
-    _write(folder, f"pairs-{table.column('bucket')[0].as_py()}", {"keys": keys} | {f: pairs[f].astype(np.uint32) for f in FACTS[1:]})
-    counts = pairs["before"]  # none for the two marks of a text's start, which are only ever a context
-    names, _, facts = _facts(word[at], before[at], pairs["count"], counts)
-    own = np.array([*[0] * 5, *_counts_of_counts(counts), int((counts > 0).sum())], np.int64)
-    return _dealt(names, buckets, {"word": names} | facts, _summed(table) + own)
-
-
-def _merge_words(table: pa.Table, folder: str) -> pa.Table:
-    words, group = np.unique(exchange.column(table, "word", np.uint64), return_inverse=True)
-    facts = {f: np.bincount(group, exchange.column(table, f, np.uint32)).astype(np.int64) for f in FACTS}
-    _write(folder, f"words-{table.column('bucket')[0].as_py()}", {"keys": words} | facts)
-    seen = facts["count"] > 0  # the mark for a text's start is only ever a context
-    totals = [int(facts["count"].sum()), int(seen.sum()), *_counts_of_counts(facts["before"][seen]), *_summed(table).tolist()]
+def _worth_storing(names: np.ndarray, followed: np.ndarray) -> np.ndarray:
+    """Words, and pairs that something follows more than once.
+
+    Any other pair that ends a trigram is followed once. Only the two marks before a text end none; they are equal.
+    """
+    return (followed > 1) | (names >> HALF == 0) | (names >> HALF == names & LOW)
+
+
+def _merge_facts(table: pa.Table, folder: str) -> pa.Table:
+    """Write the facts of a bucket's words and contexts; return its sums."""
+    names, group = np.unique(exchange.unpacked(table, "name", np.uint64), return_inverse=True)
+    facts = {f: np.bincount(group, exchange.unpacked(table, f, np.uint32)).astype(np.int64) for f in FACTS}
+    before = facts["before"]
+    stored = np.flatnonzero(_worth_storing(names, facts["followed"]))
+    keys = mix(names[stored])
+    order = np.argsort(keys)
+    columns = {"keys": keys[order]}
+    for f in FACTS:
+        columns |= _short(f, facts[f][stored][order])
+    _write(folder, f"facts-{table.column('bucket')[0].as_py()}", columns)
+    summaries = [np.frombuffer(v, np.int64) for v in table.column("summary").to_pylist() if v]
+    totals = [*_counts_of_counts(before), int((before > 2).sum()), *np.sum([np.zeros(10, np.int64), *summaries], axis=0).tolist()]
     return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
 
 
@@ -172,50 +222,111 @@ def train_ngram_model(docs: DataFrame, text_column: str = "text") -> NgramModel:
     texts = docs.where(F.col(text_column).isNotNull()).select(F.col(text_column).alias("text"))
     bytes_of_text = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = exchange.bucket_count(bytes_of_text // 3, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counted = texts.mapInArrow(partial(_count, buckets=buckets), exchange.schema_of(["first", "before", "word", "copies"]))
-    pairs = counted.groupBy("bucket").applyInArrow(
-        lambda table: _merge_trigrams(table, folder, buckets), exchange.schema_of(["previous", "word", *FACTS, "summary"]))
-    facts = pairs.groupBy("bucket").applyInArrow(
-        lambda table: _merge_pairs(table, folder, buckets), exchange.schema_of(["word", *FACTS, "summary"]))
+    most = bytes_of_text // (16 * buckets)  # about a third of a bucket's share
+    words = texts.mapInArrow(partial(_count_words, buckets=buckets), exchange.schema_of(["word", "copies"]))
+    numbered = words.groupBy("bucket").applyInArrow(
+        lambda table: _number_words(table, folder, buckets, most), "totals array<bigint>, frequent array<bigint>").collect()
+    tokens, distinct = np.sum([np.zeros(2, np.int64), *(r["totals"] for r in numbered)], axis=0).tolist()
+    frequent = tuple(sorted(n for r in numbered for n in r["frequent"]))
+    counted = texts.mapInArrow(partial(_count, folder=folder, buckets=buckets, frequent=frequent),
+                               exchange.schema_of(["before", "word", "first", "copies"]))
+    facts = counted.groupBy("bucket").applyInArrow(
+        lambda table: _merge_trigrams(table, folder, buckets, frequent), exchange.schema_of(["name", *FACTS, "summary"]))
     totals = [r[0] for r in facts.groupBy("bucket").applyInArrow(
-        lambda table: _merge_words(table, folder), "totals array<bigint>").collect()]
-    sums = np.sum([np.zeros(16, np.int64), *totals], axis=0).tolist()
-    return NgramModel(folder, buckets, tokens=sums[0], words=sums[1], bigrams=sums[15], trigrams=sums[10],
-                      discounts=_discounts(sums[6:10]), pair_discounts=_discounts(sums[11:15]), word_discounts=_discounts(sums[2:6]))
+        lambda table: _merge_facts(table, folder), "totals array<bigint>").collect()]
+    sums = np.sum([np.zeros(15, np.int64), *totals], axis=0).tolist()
+    word_discounts, bigrams = _discounts(sums[:4]), sums[14]
+    taken = sum(d * n for d, n in zip(word_discounts, (sums[0], sums[1], sums[4]), strict=True))
+    return NgramModel(folder, buckets, frequent, tokens=tokens, words=distinct, bigrams=bigrams, trigrams=sums[9],
+                      discounts=_discounts(sums[5:9]), pair_discounts=_discounts(sums[10:14]), word_discounts=word_discounts,
+                      spare=taken / bigrams if bigrams else 1.0)
 
 
 @cache
-def _mapped(folder: str, name: str, dtype: str) -> np.ndarray:
-    """A file of the model, mapped into memory; one in a remote store is copied to a nameless local file first."""
+def _mapped(folder: str, name: str) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped into memory; a file in a remote store is copied to a nameless local one first."""
     system, path = fs.FileSystem.from_uri(folder)
-    if system.get_file_info(f"{path}/{name}").size in (None, 0):
-        return np.zeros(0, dtype)
+    if not system.get_file_info(f"{path}/{name}").size:
+        return {}
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", dtype, "r")
-    with tempfile.TemporaryFile() as copy, system.open_input_stream(f"{path}/{name}") as source:
-        while part := source.read(1 << 24):
-            copy.write(part)
-        copy.flush()
-        return np.memmap(copy, dtype, "r")
-
-
-def _look_up(model: NgramModel, kind: str, keys: np.ndarray, columns: dict[str, str]) -> list[np.ndarray]:
-    """Values of sorted keys; 0 for a key that the model doesn't have."""
-    found = [np.zeros(len(keys), np.int64) for _ in columns]
-    bucket = (keys >> np.uint64(32)) * np.uint64(model.buckets) >> np.uint64(32)
-    bounds = np.searchsorted(bucket, np.arange(model.buckets + 1))
+        data = np.memmap(f"{path}/{name}", np.uint8, "r")
+    else:
+        with tempfile.TemporaryFile() as copy, system.open_input_stream(f"{path}/{name}") as source:
+            while part := source.read(1 << 24):
+                copy.write(part)
+            copy.flush()
+            data = np.memmap(copy, np.uint8, "r")
+    row = pa.ipc.open_file(pa.py_buffer(data)).get_batch(0)
+    return {n: row.column(n).values.to_numpy() for n in row.schema.names}
+
+
+def _values(file: dict[str, np.ndarray], name: str, places: np.ndarray) -> np.ndarray:
+    """Values of a column, with the large ones where it is short."""
+    found = file[name][places].astype(np.int64)
+    if f"{name}_at" in file:
+        large = np.flatnonzero(found == 255)
+        found[large] = file[f"{name}_large"][np.searchsorted(file[f"{name}_at"], places[large])]
+    return found
+
+
+def _by_bucket(keys: np.ndarray, buckets: int):
+    """Each bucket with the places of its keys."""
+    bucket = (keys >> HALF) * np.uint64(buckets) >> HALF
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for i in np.flatnonzero(np.diff(bounds)).tolist():
-        part = slice(bounds[i], bounds[i + 1])
-        stored = _mapped(model.folder, f"{kind}-{i}-keys", "<u8")
-        if not len(stored):
-            continue
-        place = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
-        known = stored[place] == keys[part]
-        for values, (column, dtype) in zip(found, columns.items(), strict=True):
-            values[part] = np.where(known, _mapped(model.folder, f"{kind}-{i}-{column}", dtype)[place], 0)
+        yield i, order[bounds[i]:bounds[i + 1]]
+
+
+def _look_up(folder: str, buckets: int, kind: str, keys: np.ndarray, columns: list[str]) -> np.ndarray:
+    """A row of values for each column; 0 for a key that the model doesn't have."""
+    found = np.zeros((len(columns), len(keys)), np.int64)
+    for i, part in _by_bucket(keys, buckets):
+        if file := _mapped(folder, f"{kind}-{i}"):
+            part = part[np.argsort(keys[part])]  # neighbours share pages
+            place = np.minimum(np.searchsorted(file["keys"], keys[part]), len(file["keys"]) - 1)
+            known = file["keys"][place] == keys[part]
+            for values, column in zip(found, columns, strict=True):
+                values[part[known]] = _values(file, column, place[known])
     return found
 
 
+def _find(column: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Search each wanted value in its own sorted run of a narrow column: which are there, and their places."""
+    at, end = low.astype(np.int64), high.astype(np.int64)
+    left = np.flatnonzero(at < end)
+    while len(left):
+        middle = (at[left] + end[left]) // 2
+        less = _take(column, middle) < wanted[left]
+        at[left[less]], end[left[~less]] = middle[less] + 1, middle[~less]
+        left = left[at[left] < end[left]]
+    there = np.flatnonzero(at < high)
+    there = there[_take(column, at[there]) == wanted[there]]
+    return there, at[there]
+
+
+def _ends(model: NgramModel, pairs: np.ndarray, pair: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different words stand before each pair, and how often ``first`` before ``pair`` (a place in ``pairs``)."""
+    different, together = np.zeros(len(pairs), np.int64), np.zeros(len(pair), np.int64)
+    start = np.zeros(len(pairs), np.int64)
+    keys = _places_of_pairs(pairs, model.frequent)
+    for i, part in _by_bucket(keys, model.buckets):
+        if file := _mapped(model.folder, f"trigrams-{i}"):
+            middle = pairs[part] >> HALF
+            run = np.minimum(np.searchsorted(file["middles"], middle.astype(np.uint32)), len(file["middles"]) - 1)
+            known = file["middles"][run] == middle
+            part, run = part[known], run[known]
+            there, at = _find(file["words"], file["runs"][run], file["runs"][run + 1], (pairs[part] & LOW).astype(np.int64))
+            start[part[there]] = _take(file["starts"], at)
+            different[part[there]] = _take(file["starts"], at + 1) - start[part[there]]
+    for i, part in _by_bucket(keys[pair], model.buckets):
+        if file := _mapped(model.folder, f"trigrams-{i}"):
+            low = start[pair[part]]
+            there, at = _find(file["firsts"], low, low + different[pair[part]], first[part])
+            together[part[there]] = _values(file, "counts", at)
+    return different, together
+
+
 def _interpolated(n: np.ndarray, facts: dict[str, np.ndarray], context: np.ndarray, discounts: tuple[float, ...],
                   shorter: np.ndarray) -> np.ndarray:
     """Chances of n-grams counted ``n`` times after their contexts, interpolated with those of the shorter ones."""
@@ -228,44 +339,41 @@ def _interpolated(n: np.ndarray, facts: dict[str, np.ndarray], context: np.ndarr
 def _score(batches, model: NgramModel, keep: list[str]):
     word_discount = np.array([0.0, *model.word_discounts])
     for batch in text_slices(batches, "_text", 8 << 20):
-        first, before, tokens, counts = _trigrams(batch.column("_text"))
+        tokens, counts = _tokens(batch.column("_text"))
         words, which = np.unique(np.append(tokens, BEGIN), return_inverse=True)
-        facts = dict(zip(FACTS, _look_up(model, "words", words, dict.fromkeys(FACTS, "<i8")), strict=True))
-        starting = _join(first, before)
-        triples, at, triple = np.unique(_join(starting, tokens), return_index=True, return_inverse=True)
-        (together,) = _look_up(model, "trigrams", triples, {"counts": "<u4"})
-        pairs, pair = np.unique(np.concatenate([starting[at], _join(before[at], tokens[at])]), return_inverse=True)
-        pair_facts = dict(zip(FACTS[1:], _look_up(model, "pairs", pairs, dict.fromkeys(FACTS[1:], "<u4")), strict=True))
+        numbers, known = _look_up(model.folder, model.buckets, "words", words, ["numbers", "counts"])
+        facts = dict(zip(FACTS, _look_up(model.folder, model.buckets, "facts", mix(numbers.astype(np.uint64)), FACTS), strict=True))
+        ends = np.cumsum(counts)
+        begins = ends - counts
+        word, before = which[:-1], np.roll(which[:-1], 1)
+        before[begins] = which[-1]
+        # Every pair of neighbours, and the two marks before a text; each is the context of the next word.
+        pairs, pair = np.unique(_joined(np.append(before, which[-1]), which), return_inverse=True)
+        context = np.roll(pair[:-1], 1)
+        context[begins] = pair[-1]
+        triples, triple = np.unique(_joined(context, pair[:-1]), return_inverse=True)
+        context, pair = (triples >> HALF).astype(np.int64), (triples & LOW).astype(np.int64)
+        before, word = (pairs >> HALF).astype(np.int64), (pairs & LOW).astype(np.int64)
+        names = _joined(numbers[before], numbers[word])
+        different, together = _ends(model, names, pair, numbers[before[context]])
+        stored = mix(np.where(numbers[before] > 0, names, 0))  # a pair after an unknown word would look like a word
+        pair_facts = dict(zip(FACTS, _look_up(model.folder, model.buckets, "facts", stored, FACTS), strict=True))
+        once = (pair_facts["followed"] == 0) & (different > 0)
+        pair_facts["followed"][once] = pair_facts["once"][once] = 1
         # Single words by the number of different words before them, interpolated with an even distribution
         # over all words and one unknown word.
         n = facts["before"]
-        taken = word_discount[np.minimum(n, 3)]
-        spare = 1.0 if not model.bigrams else (model.bigrams - _kept(model)) / model.bigrams
-        single = (n - taken) / max(model.bigrams, 1) + spare / (model.words + 1)
-        chance = _interpolated(pair_facts["before"][pair[len(at):]], facts, np.searchsorted(words, before[at]),
-                               model.pair_discounts, single[which[at]])
-        chance = _interpolated(together, pair_facts, pair[:len(at)], model.discounts, chance)
-        ends = np.cumsum(counts)
-        known = facts["count"][which[:-1]]
-        base = np.log10((known + 1) / (model.tokens + model.words + 1))
-        columns = [pa.array(counts), pa.array(np.add.reduceat((known > 0).astype(np.int64), ends - counts)),
-                   pa.array(np.add.reduceat(base, ends - counts)),
-                   pa.array(np.add.reduceat(np.log10(chance)[triple], ends - counts))]
+        single = (n - word_discount[np.minimum(n, 3)]) / max(model.bigrams, 1) + model.spare / (model.words + 1)
+        chance = _interpolated(different, facts, before, model.pair_discounts, single[word])
+        chance = _interpolated(together, pair_facts, context, model.discounts, chance[pair])
+        seen = known[which[:-1]]
+        base = np.log10((seen + 1) / (model.tokens + model.words + 1))
+        columns = [pa.array(counts), pa.array(np.add.reduceat((seen > 0).astype(np.int64), begins)),
+                   pa.array(np.add.reduceat(base, begins)), pa.array(np.add.reduceat(np.log10(chance)[triple], begins))]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *columns],
                                          [*keep, "n_tokens", "n_known", "base_score", "score"])
 
 
-@cache
-def _kept(model: NgramModel) -> float:
-    """What the discounts leave of all different bigrams, counted by their second word."""
-    total = 0.0
-    taken = np.array([0.0, *model.word_discounts])
-    for i in range(model.buckets):
-        n = _mapped(model.folder, f"words-{i}-before", "<i8")
-        total += float((n - taken[np.minimum(n, 3)]).sum())
-    return total
-
-
 def score_texts(docs: DataFrame, model: NgramModel, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Score every whole text. Adds to the columns ``keep`` (default: all):
 

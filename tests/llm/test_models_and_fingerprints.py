@@ -1,8 +1,10 @@
 """The bigram model against a plain one, and sketches against whole shingle sets."""
 
 import math
+import random
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -44,6 +46,15 @@ def test_model_equals_a_plain_one(spark, odd_docs, no_docs):
     assert score_texts(no_docs, model).count() == 0
 
 
+def test_model_takes_few_bytes_for_each_trigram(spark):
+    """Nearly all trigrams of these made-up texts differ, so the model is as large as it gets."""
+    draw = random.Random(1)
+    texts = [" ".join(f"w{draw.randrange(50_000)}" for _ in range(3000)) for _ in range(100)]
+    model = train_ngram_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    size = sum(f.stat().st_size for f in Path(model.folder.removeprefix("file:")).iterdir())
+    assert model.trigrams > 200_000 and size < 20 * model.trigrams
+
+
 def test_fitting_on_words_takes_little_memory():
     """The machine is fitted where the job is started, next to Spark's own memory. The words are made up."""
     words = ["".join(chr(97 + (i * k + k) % 26) for k in range(3, 11)) for i in range(1000)]
