@@ -1,6 +1,7 @@
 """Edited copies of benchmark items, made up from numbered words."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -45,3 +46,19 @@ def test_search_equals_alignment_of_whole_texts(monkeypatch, common):
     scores = {(d, str(i)): align(words.hashes[bounds[i]:bounds[i + 1]], h)[0] for d, h in enumerate(hashes) for i in range(len(items))}
     expected = {k: s / len(items[int(k[1])]) for k, s in scores.items() if s >= wanted[int(k[1])]}
     assert len(expected) > 100 and {(r["doc_id"], r["item_id"]): r["score"] for r in found} == expected
+
+
+def test_search_takes_little_memory_at_a_time():
+    words = word_hashes(pa.array([" ".join(ITEM)]), ALPHANUMERIC)
+    values, item, _ = decontamination._pairs(words.hashes, words.counts)
+    order = np.argsort(values)
+    text = " ".join(f"v{i}" for i in range(1000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500)), "text": [text] * 2500})
+    tracemalloc.start()
+    try:
+        found = decontamination._matches([batch], [1], words.hashes, np.array([0, 24]), values[order], item[order],
+                                         np.array([12]), np.array([11]))
+        assert sum(b.num_rows for b in found) == 0
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
