@@ -49,7 +49,7 @@ class WordIds:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; words that are new to the worker are encoded once for all texts."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*(set(words).difference(self.known) for words in split))
+        new = set().union(*split).difference(self.known)
         if self.characters > REMEMBERED_CHARACTERS:
             self.known.clear()
             self.characters, new = 0, set().union(*split)
